@@ -5,27 +5,43 @@ They stay inside whole-stage code generation: no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Till export format of the sale time: month/day/year hour:minute, where month,
 # day and hour may have one digit and the clock runs 0-23.
-SALE_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+SALE_TIME_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
+
+
+def sale_time_parts(text: Column | str) -> Column:
+    """The sale time text split once into [month, day, year, hour, minute] strings."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.when(c.rlike(SALE_TIME_SHAPE), F.split(c, "[/ :]"))
+
+
+def sale_ts_from_parts(parts: Column | str) -> Column:
+    """Assemble a TIMESTAMP_NTZ from :func:`sale_time_parts`; null for impossible dates."""
+    p = F.col(parts) if isinstance(parts, str) else parts
+    month, day, year, hour, minute = (F.element_at(p, i).try_cast("int") for i in range(1, 6))
+    return F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
 
 
 def parse_sale_ts(text: Column | str) -> Column:
     """Read ``M/d/yyyy H:mm`` text as a TIMESTAMP_NTZ; null when it does not parse.
 
-    The fields are pulled out with a regular expression and assembled with
-    ``try_make_timestamp_ntz``, so an impossible date (30 February) or text in
-    another shape yields null instead of failing the job, and no session time
-    zone is involved.
+    The text is split at '/', ' ' and ':' and the five numbers are assembled
+    with ``try_make_timestamp_ntz``, so an impossible date (30 February) or
+    text in another shape yields null instead of failing the job, and no
+    session time zone is involved. On a DataFrame, prefer
+    :func:`with_sale_ts`, which splits each value only once.
     """
-    c = F.col(text) if isinstance(text, str) else text
-    part = [F.regexp_extract(c, SALE_TIME_PATTERN, i) for i in range(1, 6)]
-    matched = c.rlike(SALE_TIME_PATTERN)
-    month, day, year, hour, minute = (p.try_cast("int") for p in part)
-    return F.when(matched, F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)))
+    return sale_ts_from_parts(sale_time_parts(text))
+
+
+def with_sale_ts(df: DataFrame, text_col: str = "invoice_date", out_col: str = "sale_ts") -> DataFrame:
+    """Add the parsed sale time, splitting the text once in its own projection."""
+    return (df.withColumn("_sale_parts", sale_time_parts(text_col))
+            .withColumn(out_col, sale_ts_from_parts("_sale_parts")).drop("_sale_parts"))
 
 
 def nan_to_null(c: Column | str) -> Column:

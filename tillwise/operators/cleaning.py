@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions import columns as cols
 from tillwise.functions.columns import parse_sale_ts
 
 # The reporting window ends at this time; all customer lines are shifted onto it.
@@ -42,13 +43,13 @@ def drop_null_keys(lines: DataFrame, key: str = "customer_id") -> DataFrame:
 
 def with_sale_ts(lines: DataFrame, text_col: str = "invoice_date", out_col: str = "sale_ts") -> DataFrame:
     """Add the parsed sale time (null where the text does not parse)."""
-    return lines.withColumn(out_col, parse_sale_ts(text_col))
+    return cols.with_sale_ts(lines, text_col, out_col)
 
 
 def coerce_types(lines: DataFrame) -> DataFrame:
     """Parsed sale time and an integer customer number for every line."""
-    return lines.select("line_no", parse_sale_ts("invoice_date").alias("sale_ts"),
-                        F.col("customer_id").cast("bigint").alias("customer_id"))
+    return with_sale_ts(lines).select("line_no", "sale_ts",
+                                      F.col("customer_id").cast("bigint").alias("customer_id"))
 
 
 def line_total(lines: DataFrame, out_col: str = "total_sales") -> DataFrame:

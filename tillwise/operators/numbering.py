@@ -40,13 +40,19 @@ def default_bucket_count(df: DataFrame) -> int:
 
 def gapless_number(df: DataFrame, order_cols: Sequence[str | Column], out_col: str,
                    partition_cols: Sequence[str] = (), proxy: Column | None = None,
-                   n_buckets: int | None = None, relative_error: float = 1e-3) -> DataFrame:
+                   n_buckets: int | None = None, relative_error: float = 1e-3,
+                   boundaries_from: DataFrame | None = None) -> DataFrame:
     """Add ``out_col`` = 1, 2, ... n in ``order_cols`` order, per ``partition_cols`` group.
 
     ``order_cols`` must order the rows of a group completely (ties get
     arbitrary but distinct numbers otherwise) and hold no nulls. ``proxy`` is a
     numeric column that never decreases along that order; by default it is the
     first ordering column (numbers) or :func:`string_order_proxy` (text).
+
+    Bucket boundaries only balance the work; any boundaries give the same
+    numbers. ``boundaries_from`` may therefore name a cheaper DataFrame with the
+    same ordering column (for example the raw column before an expensive
+    cleaning step) to sample them from.
     """
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     if proxy is None:
@@ -60,8 +66,9 @@ def gapless_number(df: DataFrame, order_cols: Sequence[str | Column], out_col: s
     n_buckets = n_buckets or default_bucket_count(df)
 
     with_proxy = df.withColumn(_PROXY, proxy)
+    sampled = with_proxy if boundaries_from is None else boundaries_from.select(proxy.alias(_PROXY))
     probabilities = [i / n_buckets for i in range(1, n_buckets)]
-    cut_points = with_proxy.approxQuantile(_PROXY, probabilities, relative_error) if probabilities else []
+    cut_points = sampled.approxQuantile(_PROXY, probabilities, relative_error) if probabilities else []
     splits = [float("-inf"), *sorted(set(cut_points)), float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol=_PROXY, outputCol=_BUCKET,
                           handleInvalid="keep").transform(with_proxy)

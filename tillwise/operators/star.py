@@ -39,17 +39,19 @@ def customer_dim(clean: DataFrame) -> DataFrame:
                     F.lit(None).cast("string").alias("city")))
 
 
-def surrogate_keys(clean: DataFrame, code_col: str = "stock_code", key_col: str = "product_id") -> DataFrame:
+def surrogate_keys(clean: DataFrame, code_col: str = "stock_code", key_col: str = "product_id",
+                   boundaries_from: DataFrame | None = None) -> DataFrame:
     """Number the distinct non-null codes 1..n in binary (code-point) order."""
     codes = clean.where(F.col(code_col).isNotNull()).select(code_col).distinct()
-    return gapless_number(codes, [code_col], key_col).select(code_col, key_col)
+    return gapless_number(codes, [code_col], key_col,
+                          boundaries_from=boundaries_from).select(code_col, key_col)
 
 
-def product_dim(clean: DataFrame) -> DataFrame:
+def product_dim(clean: DataFrame, boundaries_from: DataFrame | None = None) -> DataFrame:
     """One row per stock code with its first present description and its surrogate key."""
     products = (clean.where(F.col("stock_code").isNotNull()).groupBy("stock_code")
                 .agg(first_present("description").alias("description")))
-    return (gapless_number(products, ["stock_code"], "product_id")
+    return (gapless_number(products, ["stock_code"], "product_id", boundaries_from=boundaries_from)
             .select("product_id", "stock_code", "description", F.lit("General").alias("category")))
 
 
@@ -80,17 +82,25 @@ def fact_columns(lines_with_product: DataFrame) -> DataFrame:
         F.col("total_sales").cast("decimal(18,4)").alias("total_sales"))
 
 
-def sales_fact(clean: DataFrame, products: DataFrame) -> DataFrame:
+def sales_fact(clean: DataFrame, products: DataFrame,
+               boundaries_from: DataFrame | None = None) -> DataFrame:
     """One fact per clean line; ``sale_id`` numbers clean lines 1..n by ``line_no``."""
     keyed = fact_columns(key_lookup(clean, products))
-    return gapless_number(keyed, ["line_no"], "sale_id").select(*SALES_FACT_COLUMNS)
+    return gapless_number(keyed, ["line_no"], "sale_id",
+                          boundaries_from=boundaries_from).select(*SALES_FACT_COLUMNS)
 
 
 @dataclass
 class StarSchema:
-    """The four star tables built lazily from one set of clean lines."""
+    """The four star tables built lazily from one set of clean lines.
+
+    ``raw``, when given, is the uncleaned line table; key numbering samples its
+    bucket boundaries from it, which costs one narrow column scan instead of a
+    pass over the cleaning steps.
+    """
 
     clean: DataFrame
+    raw: DataFrame | None = None
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -98,7 +108,8 @@ class StarSchema:
 
     @cached_property
     def products(self) -> DataFrame:
-        return product_dim(self.clean)
+        codes = None if self.raw is None else self.raw.where(F.col("stock_code").isNotNull())
+        return product_dim(self.clean, boundaries_from=codes)
 
     @cached_property
     def days(self) -> DataFrame:
@@ -106,7 +117,7 @@ class StarSchema:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return sales_fact(self.clean, self.products)
+        return sales_fact(self.clean, self.products, boundaries_from=self.raw)
 
     @cached_property
     def unnumbered_facts(self) -> DataFrame:

@@ -18,7 +18,8 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_schema(spark: SparkSession, data_dir: str) -> star.StarSchema:
-    return star.StarSchema(clean_lines(spark, data_dir))
+    raw = read_invoice_lines(spark, data_dir)
+    return star.StarSchema(cleaning.valid_sales(raw), raw=raw)
 
 
 def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,9 @@ def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free product keys of the clean lines' stock codes, in code-point order."""
-    return star.surrogate_keys(clean_lines(spark, data_dir))
+    raw = read_invoice_lines(spark, data_dir)
+    return star.surrogate_keys(cleaning.valid_sales(raw),
+                               boundaries_from=raw.where(F.col("stock_code").isNotNull()))
 
 
 def key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,8 +140,3 @@ def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_country_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     return olap.top_country_quarters(star_schema(spark, data_dir))
-
-
-def sales_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total of all clean sales: a quick reconciliation figure."""
-    return clean_lines(spark, data_dir).agg(F.sum("total_sales").alias("total_sales"))
