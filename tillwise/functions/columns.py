@@ -10,38 +10,27 @@ from pyspark.sql import functions as F
 
 # Till export format of the sale time: month/day/year hour:minute, where month,
 # day and hour may have one digit and the clock runs 0-23.
-SALE_TIME_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
+SALE_TIME_FORMAT = "M/d/yyyy H:mm"
 
 
-def sale_time_parts(text: Column | str) -> Column:
-    """The sale time text split once into [month, day, year, hour, minute] strings."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.when(c.rlike(SALE_TIME_SHAPE), F.split(c, "[/ :]"))
-
-
-def sale_ts_from_parts(parts: Column | str) -> Column:
-    """Assemble a TIMESTAMP_NTZ from :func:`sale_time_parts`; null for impossible dates."""
-    p = F.col(parts) if isinstance(parts, str) else parts
-    month, day, year, hour, minute = (F.element_at(p, i).try_cast("int") for i in range(1, 6))
-    return F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
-
-
-def parse_sale_ts(text: Column | str) -> Column:
+def parse_sale_ts(text: Column | str, fmt: str = SALE_TIME_FORMAT) -> Column:
     """Read ``M/d/yyyy H:mm`` text as a TIMESTAMP_NTZ; null when it does not parse.
 
-    The text is split at '/', ' ' and ':' and the five numbers are assembled
-    with ``try_make_timestamp_ntz``, so an impossible date (30 February) or
-    text in another shape yields null instead of failing the job, and no
-    session time zone is involved. On a DataFrame, prefer
-    :func:`with_sale_ts`, which splits each value only once.
+    ``to_timestamp_ntz`` reads the wall-clock time exactly, with no time zone,
+    but under ANSI mode one bad value would fail the job. ``try_to_timestamp``
+    uses the same formatter and returns null instead, so it guards the exact
+    parse: impossible dates (30 February) and text in another shape give null.
+    Both are single native expressions, cheap to repeat when a filter on the
+    parsed time is pushed below the projection that computes it.
     """
-    return sale_ts_from_parts(sale_time_parts(text))
+    c = F.col(text) if isinstance(text, str) else text
+    pattern = F.lit(fmt)
+    return F.when(F.try_to_timestamp(c, pattern).isNotNull(), F.to_timestamp_ntz(c, pattern))
 
 
 def with_sale_ts(df: DataFrame, text_col: str = "invoice_date", out_col: str = "sale_ts") -> DataFrame:
-    """Add the parsed sale time, splitting the text once in its own projection."""
-    return (df.withColumn("_sale_parts", sale_time_parts(text_col))
-            .withColumn(out_col, sale_ts_from_parts("_sale_parts")).drop("_sale_parts"))
+    """Add the parsed sale time as ``out_col``."""
+    return df.withColumn(out_col, parse_sale_ts(text_col))
 
 
 def nan_to_null(c: Column | str) -> Column:

@@ -16,6 +16,8 @@ copies last, which keeps the only shuffle (on ``line_no``) as small as possible.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,24 +59,54 @@ def line_total(lines: DataFrame, out_col: str = "total_sales") -> DataFrame:
     return lines.withColumn(out_col, F.col("quantity") * F.col("unit_price"))
 
 
+def shift_offset(lines: DataFrame, target: str = DEFAULT_TARGET, ts_col: str = "sale_ts") -> Column:
+    """The exact duration from the latest ``ts_col`` to ``target``, as a literal.
+
+    The maximum is one global aggregate (partial maxima per task, one value to
+    the driver). Using it as a literal keeps the shift and the window filter
+    inside generated code instead of a per-row nested-loop join condition.
+    """
+    latest = lines.agg(F.max(ts_col)).first()[0]
+    if latest is None:
+        return F.lit(None).cast("interval day to second")
+    target_ts = dt.datetime.fromisoformat(target)
+    return F.lit(target_ts - latest)
+
+
 def rebase_dates(lines: DataFrame, target: str = DEFAULT_TARGET, ts_col: str = "sale_ts",
                  out_col: str = "shifted_ts") -> DataFrame:
     """Shift ``ts_col`` by one exact duration so its maximum becomes ``target``.
 
-    The maximum is a single global aggregate joined back as one broadcast row;
-    the duration keeps the time of day, so one source day can span two dates.
+    The duration keeps the time of day, so one source day can span two dates.
+    """
+    return lines.withColumn(out_col, F.col(ts_col) + shift_offset(lines, target, ts_col))
+
+
+def year_before(target: str) -> str:
+    """The same wall-clock time one calendar year earlier (29 February becomes 28 February)."""
+    end = dt.datetime.fromisoformat(target)
+    try:
+        start = end.replace(year=end.year - 1)
+    except ValueError:
+        start = end.replace(year=end.year - 1, day=28)
+    return start.isoformat(sep=" ")
+
+
+def in_window(ts: Column, start: str, end: str) -> Column:
+    """start <= ts <= end on full timestamps, with ``ts`` referenced once.
+
+    The predicate is written as |2d - span| <= span over exact microsecond
+    differences, so when Spark pushes it below the projection that computes
+    ``ts`` the (costly) expression is inlined once rather than once per bound.
     """
-    latest = lines.agg(F.max(ts_col).alias("_source_max"))
-    return (lines.crossJoin(F.broadcast(latest))
-            .withColumn(out_col, F.col(ts_col) + (ts_literal(target) - F.col("_source_max")))
-            .drop("_source_max"))
+    span = int((dt.datetime.fromisoformat(end) - dt.datetime.fromisoformat(start)) / dt.timedelta(microseconds=1))
+    d = F.timestamp_diff("MICROSECOND", ts_literal(start), ts)
+    return F.abs(d * 2 - F.lit(span)) <= F.lit(span)
 
 
 def trailing_window(lines: DataFrame, target: str = DEFAULT_TARGET, ts_col: str = "shifted_ts") -> DataFrame:
     """Keep rows whose full timestamp lies in the calendar year up to ``target``, both ends included."""
-    end = ts_literal(target)
-    start = end - F.expr("INTERVAL 1 YEAR")
-    return lines.where((F.col(ts_col) >= start) & (F.col(ts_col) <= end))
+    return lines.where(in_window(F.col(ts_col), year_before(target), target))
 
 
 def valid_sales_filter(lines: DataFrame) -> DataFrame:
@@ -111,20 +143,17 @@ def etl_audit(raw: DataFrame, target: str = DEFAULT_TARGET) -> DataFrame:
         F.first("invoice_date").alias("invoice_date"),
         F.first("quantity").alias("quantity"),
         F.first("unit_price").alias("unit_price")))
-    latest = raw.where(F.col("customer_id").isNotNull()).agg(
-        F.max(parse_sale_ts("invoice_date")).alias("_source_max"))
-    end = ts_literal(target)
-    start = end - F.expr("INTERVAL 1 YEAR")
-    shifted = F.col("sale_ts") + (end - F.col("_source_max"))
+    offset = shift_offset(with_sale_ts(drop_null_keys(raw.select("customer_id", "invoice_date"))), target)
+    shifted = F.col("sale_ts") + offset
     has_customer = F.col("customer_id").isNotNull()
-    in_window = has_customer & (shifted >= start) & (shifted <= end)
-    valid = in_window & (F.col("quantity") > 0) & (F.col("unit_price") > 0)
-    return (lines.crossJoin(F.broadcast(latest)).agg(
+    windowed = has_customer & in_window(shifted, year_before(target), target)
+    valid = windowed & (F.col("quantity") > 0) & (F.col("unit_price") > 0)
+    return (lines.agg(
         F.sum("_copies").cast("bigint").alias("rows_read"),
         (F.sum("_copies") - F.count(F.lit(1))).cast("bigint").alias("redelivered_rows"),
         F.count_if(~has_customer).cast("bigint").alias("null_customer_lines"),
-        F.count_if(has_customer & ~F.coalesce(in_window, F.lit(False))).cast("bigint").alias("outside_window_lines"),
-        F.count_if(in_window & ~valid).cast("bigint").alias("invalid_lines"),
+        F.count_if(has_customer & ~F.coalesce(windowed, F.lit(False))).cast("bigint").alias("outside_window_lines"),
+        F.count_if(windowed & ~valid).cast("bigint").alias("invalid_lines"),
         F.count_if(valid).cast("bigint").alias("lines_kept")))
 
 

@@ -9,7 +9,7 @@ one. The day dimension is bounded by the days of the window and is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.star import StarSchema
@@ -96,3 +96,110 @@ def olap_slice(star: StarSchema, pattern: str = "%heart%") -> DataFrame:
     return (per_customer.join(star.customers.select("customer_id", "country"), "customer_id")
             .groupBy("country").agg(F.sum("total_sales").cast(MONEY).alias("heart_items_sales"))
             .orderBy(F.desc("heart_items_sales"), "country"))
+
+
+# -- Reports straight from clean lines -----------------------------------------
+#
+# The same reports, computed from the clean lines in one aggregation at the
+# report's grain. Each grain cell also carries the country of its first line
+# and the first present description, so the customer's country (country of its
+# first clean line) and the product's description (first present description)
+# come from the cells themselves: no dimension is rebuilt, the cleaning steps
+# run once, and a customer holding a third of all lines is a handful of cells
+# before anything is joined. The results equal the star-schema versions above.
+
+def _first(value: str):
+    present = F.col(value).isNotNull()
+    return (F.min(F.when(present, F.col("line_no"))).alias(f"_{value}_line"),
+            F.min_by(F.col(value), F.when(present, F.col("line_no"))).alias(f"_{value}_first"))
+
+
+def report_cells(clean: DataFrame, *keys, with_description: bool = False) -> DataFrame:
+    """Sums per grain cell, plus each cell's first country (and first description)."""
+    aggs = [F.sum("total_sales").alias("total_sales"), F.sum("quantity").alias("quantity"),
+            F.count(F.lit(1)).alias("n_facts"), *_first("country")]
+    if with_description:
+        aggs += [*_first("description")]
+    return clean.groupBy(*keys).agg(*aggs)
+
+
+def customer_countries(cells: DataFrame) -> DataFrame:
+    """Each customer's country: that of its first clean line."""
+    return cells.groupBy("customer_id").agg(F.min_by("_country_first", "_country_line").alias("country"))
+
+
+def product_descriptions(cells: DataFrame) -> DataFrame:
+    """Each stock code's first present description."""
+    return (cells.where(F.col("stock_code").isNotNull()).groupBy("stock_code")
+            .agg(F.min_by("_description_first", "_description_line").alias("description")))
+
+
+def _day(clean: DataFrame) -> DataFrame:
+    return clean.withColumn("day", F.to_date("shifted_ts"))
+
+
+def with_customer_country(cells: DataFrame) -> DataFrame:
+    """Attach each customer's first country with a window over that customer's cells.
+
+    Used where a customer has a bounded number of cells (one per day of the
+    window, or per product of the catalogue), so the window partition stays
+    small even for the largest customer, and the cells need no second branch.
+    """
+    first = F.min(F.when(F.col("_country_line").isNotNull(),
+                         F.struct("_country_line", "_country_first"))).over(Window.partitionBy("customer_id"))
+    return cells.withColumn("country", first["_country_first"])
+
+
+def country_quarter_sales_from_lines(clean: DataFrame) -> DataFrame:
+    cells = report_cells(_day(clean), "customer_id", "day")
+    return (with_customer_country(cells)
+            .groupBy("country", F.year("day").alias("year"), F.quarter("day").alias("quarter"))
+            .agg(F.sum("n_facts").cast("bigint").alias("num_transactions"),
+                 F.sum("total_sales").cast(MONEY).alias("total_sales")))
+
+
+def rollup_from_lines(clean: DataFrame) -> DataFrame:
+    """Sales per customer country, year and quarter; no subtotal rows."""
+    return (country_quarter_sales_from_lines(clean).select("country", "year", "quarter", "total_sales")
+            .orderBy("country", "year", "quarter"))
+
+
+def top_country_quarters_from_lines(clean: DataFrame, n: int = 10) -> DataFrame:
+    return (country_quarter_sales_from_lines(clean)
+            .orderBy(F.desc("total_sales"), "country", "year", "quarter").limit(n))
+
+
+def top_countries_from_lines(clean: DataFrame, n: int = 10) -> DataFrame:
+    """Per customer, the sum and the first country come from one cell, so one join-free pass."""
+    cells = report_cells(clean, "customer_id")
+    return (cells.groupBy(F.col("_country_first").alias("country"))
+            .agg(F.sum("total_sales").cast(MONEY).alias("total_sales"))
+            .orderBy(F.desc("total_sales"), "country").limit(n))
+
+
+def slice_from_lines(clean: DataFrame, pattern: str = "%heart%") -> DataFrame:
+    # Cells feed two branches (product descriptions and sums), so they are
+    # checkpointed once instead of repeating the cleaning steps per branch.
+    cells = report_cells(clean, "customer_id", "stock_code", with_description=True).checkpoint()
+    matching = product_descriptions(cells).where(F.col("description").ilike(pattern)).select("stock_code")
+    per_customer = (cells.join(matching, "stock_code", "left_semi").groupBy("customer_id")
+                    .agg(F.sum("total_sales").alias("total_sales")))
+    return (per_customer.join(customer_countries(cells), "customer_id")
+            .groupBy("country").agg(F.sum("total_sales").cast(MONEY).alias("heart_items_sales"))
+            .orderBy(F.desc("heart_items_sales"), "country"))
+
+
+def drilldown_from_lines(clean: DataFrame, country: str = "United Kingdom", year: int = 2025,
+                         n: int = 50) -> DataFrame:
+    cells = report_cells(_day(clean), "customer_id", "day", "stock_code", with_description=True).checkpoint()
+    customers = customer_countries(cells).where(F.col("country") == country).select("customer_id")
+    picked = (cells.where(F.col("stock_code").isNotNull() & (F.year("day") == year))
+              .join(customers, "customer_id", "left_semi")
+              .groupBy("day", "stock_code")
+              .agg(F.sum("quantity").alias("quantity"), F.sum("total_sales").alias("total_sales")))
+    return (picked.join(product_descriptions(cells), "stock_code")
+            .groupBy(F.month("day").alias("month"), F.dayofmonth("day").alias("day"), "description")
+            .agg(F.sum("quantity").cast("bigint").alias("total_quantity"),
+                 F.sum("total_sales").cast(MONEY).alias("monthly_sales"))
+            .orderBy("month", "day", F.desc("total_quantity"), F.asc_nulls_first("description"))
+            .limit(n))

@@ -121,22 +121,25 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.table_preview(star_schema(spark, data_dir).facts)
 
 
+# The reports read the clean lines once; see tillwise.operators.olap for why
+# they equal the same reports over the star tables.
+
 def olap_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return olap.olap_rollup(star_schema(spark, data_dir))
+    return olap.rollup_from_lines(clean_lines(spark, data_dir))
 
 
 def olap_drilldown(spark: SparkSession, data_dir: str, country: str = "United Kingdom",
                    year: int = 2025) -> DataFrame:
-    return olap.olap_drilldown(star_schema(spark, data_dir), country, year)
+    return olap.drilldown_from_lines(clean_lines(spark, data_dir), country, year)
 
 
 def olap_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    return olap.olap_slice(star_schema(spark, data_dir))
+    return olap.slice_from_lines(clean_lines(spark, data_dir))
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return olap.top_countries(star_schema(spark, data_dir))
+    return olap.top_countries_from_lines(clean_lines(spark, data_dir))
 
 
 def top_country_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return olap.top_country_quarters(star_schema(spark, data_dir))
+    return olap.top_country_quarters_from_lines(clean_lines(spark, data_dir))
