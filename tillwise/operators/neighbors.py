@@ -43,11 +43,23 @@ def reduce_training(train: DataFrame, features: Sequence[str], k: int, id_col: s
             .where(F.col("_r") <= k).drop("_r"))
 
 
-def _grid_scale(train: DataFrame, features: Sequence[str], cells_per_range: int) -> float:
+def _grid_scale(train: DataFrame, features: Sequence[str], k: int, per_block: int) -> tuple[float, int]:
+    """Cell side so that a block of 3^d cells holds about ``per_block * k`` training points.
+
+    Density is estimated over the central 90% range of each feature, so a few
+    far outliers do not inflate the cells.
+    """
     probes = train.approxQuantile(list(features), [0.05, 0.95], 0.01)
-    spreads = [hi - lo for lo, hi in probes if lo is not None and hi is not None]
-    spread = max(spreads) if spreads else 0.0
-    return spread / cells_per_range if spread > 0 else 1.0
+    n = train.count()
+    spreads = [hi - lo for lo, hi in probes if lo is not None and hi is not None and hi > lo]
+    if n == 0 or not spreads:
+        return 1.0, n
+    volume = 1.0
+    for spread in spreads:
+        volume *= spread
+    density = n / volume
+    d = len(features)
+    return max((per_block * k / density) ** (1.0 / d) / 3.0, 1e-9), n
 
 
 def _span(train: DataFrame, queries: DataFrame, features: Sequence[str]) -> float:
@@ -95,14 +107,17 @@ def _margin2(features: Sequence[str], h: float) -> Column:
 
 def knn_neighbours(train: DataFrame, queries: DataFrame, features: Sequence[str], k: int = 5,
                    id_col: str = "sample_id", label_col: str = "target", group_col: str | None = None,
-                   exact: bool = True, cells_per_range: int = 8, max_levels: int = 64,
-                   growth: float = 4.0) -> DataFrame:
+                   exact: bool = True, per_block: int = 10, max_levels: int = 64,
+                   growth: float = 2.0, final_pairs: int = 4_000_000) -> DataFrame:
     """The k nearest training rows of each distinct query point.
 
     Returns the query point's features (and group), the neighbour's id, label
     and squared distance. With ``group_col``, a query of group g only sees
     training rows of other groups (cross-validation folds in one pass).
     ``exact=False`` stops as soon as a point has k candidates in its block.
+    Once the points still open times the training points is at most
+    ``final_pairs``, the next level uses cells wider than the spread of all
+    points, which settles every remaining point exactly in one step.
     """
     keys = [*features] + ([group_col] if group_col else [])
     # Each level reads the previous one, so every level's state is checkpointed
@@ -111,7 +126,7 @@ def knn_neighbours(train: DataFrame, queries: DataFrame, features: Sequence[str]
     reduced = (reduce_training(train, features, k, id_col, label_col, group_col)
                .withColumnsRenamed({id_col: "_tid", label_col: "_tlabel"}).checkpoint())
     pending = queries.select(*keys).distinct().checkpoint()
-    h = _grid_scale(reduced, features, cells_per_range)
+    h, n_train = _grid_scale(reduced, features, k, per_block)
     span = _span(reduced, pending, features)
     q_keys = [f"q_{f}" for f in features] + (["q_group"] if group_col else [])
     rank = Window.partitionBy(*q_keys).orderBy("_d2", "_tid")
@@ -141,10 +156,11 @@ def knn_neighbours(train: DataFrame, queries: DataFrame, features: Sequence[str]
         nxt = nxt.select(*[F.col(f"q_{f}").alias(f) for f in features],
                          *([F.col("q_group").alias(group_col)] if group_col else []))
         nxt = nxt.checkpoint()
-        if covers_all or nxt.isEmpty():
+        open_points = 0 if covers_all else nxt.count()
+        if open_points == 0:
             break
         pending = nxt
-        h *= growth
+        h = span * 1.01 + 1e-9 if open_points * n_train <= final_pairs else h * growth
     result = found[0]
     for part in found[1:]:
         result = result.unionByName(part)
