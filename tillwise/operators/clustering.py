@@ -72,23 +72,38 @@ def _fit_one(vectors: DataFrame, k: int, seed: int, max_iter: int) -> tuple[floa
     return model.summary.trainingCost, [list(map(float, c)) for c in model.clusterCenters()]
 
 
-def best_kmeans(points: DataFrame, features: Sequence[str], k: int, n_starts: int = 10,
-                first_seed: int = 0, max_iter: int = 300, parallelism: int = 4
-                ) -> tuple[list[list[float]], float]:
-    """Centres of the best of ``n_starts`` seeded fits, refined to a stable partition.
+def _vectors(points: DataFrame, features: Sequence[str]) -> DataFrame:
+    return (VectorAssembler(inputCols=list(features), outputCol="_vec").transform(points)
+            .select("_vec").persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def best_kmeans_for(points: DataFrame, features: Sequence[str], ks: Sequence[int], n_starts: int = 10,
+                    first_seed: int = 0, max_iter: int = 300, parallelism: int = 8
+                    ) -> dict[int, tuple[list[list[float]], float]]:
+    """For each k: centres of the best of ``n_starts`` seeded fits, refined to a stable partition.
 
-    Centres are returned in sorted order, so cluster numbers do not depend on
-    which start won.
+    All (k, seed) fits share one pool of threads, and so do the refinements;
+    each fit is a chain of small jobs, so running them side by side keeps the
+    cluster busy. Centres are returned sorted, so cluster numbers do not
+    depend on which start won.
     """
-    vectors = (VectorAssembler(inputCols=list(features), outputCol="_vec").transform(points)
-               .select("_vec").persist(StorageLevel.MEMORY_AND_DISK))
-    seeds = range(first_seed, first_seed + n_starts)
+    vectors = _vectors(points, features)
+    jobs = [(k, seed) for k in ks for seed in range(first_seed, first_seed + n_starts)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fits = list(pool.map(lambda s: _fit_one(vectors, k, s, max_iter), seeds))
-    vectors.unpersist()
-    _, centres = min(fits, key=lambda f: f[0])
-    centres, cost = refine(points, features, centres)
-    return sorted(centres), cost
+        fits = list(pool.map(lambda job: (job[0], *_fit_one(vectors, job[0], job[1], max_iter)), jobs))
+        vectors.unpersist()
+        best = {}
+        for k, cost, centres in fits:
+            if k not in best or cost < best[k][0]:
+                best[k] = (cost, centres)
+        refined = dict(zip(best, pool.map(lambda k: refine(points, features, best[k][1]), list(best))))
+    return {k: (sorted(centres), cost) for k, (centres, cost) in refined.items()}
+
+
+def best_kmeans(points: DataFrame, features: Sequence[str], k: int, n_starts: int = 10,
+                first_seed: int = 0, max_iter: int = 300) -> tuple[list[list[float]], float]:
+    """Centres and cost of the best of ``n_starts`` starts for one k."""
+    return best_kmeans_for(points, features, [k], n_starts, first_seed, max_iter)[k]
 
 
 def kmeans_assign(points: DataFrame, features: Sequence[str], k: int = 3, n_starts: int = 10,
@@ -111,9 +126,9 @@ def elbow(points: DataFrame, features: Sequence[str], ks: Sequence[int] = range(
           n_starts: int = 10) -> list[tuple[int, float]]:
     """Within-cluster sum of squares of the best stable partition for each k."""
     cached = points.persist(StorageLevel.MEMORY_AND_DISK)
-    out = [(k, best_kmeans(cached, features, k, n_starts)[1]) for k in ks]
+    best = best_kmeans_for(cached, features, list(ks), n_starts)
     cached.unpersist()
-    return out
+    return [(k, best[k][1]) for k in ks]
 
 
 def adjusted_rand_index(pairs: DataFrame, a: str = "target", b: str = "cluster") -> DataFrame:

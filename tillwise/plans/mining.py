@@ -254,12 +254,19 @@ def feature_preprocessing_report(spark, data_dir):
 
 
 def feature_clustering_report(spark, data_dir):
-    """k-means assignment, with agreement, elbow curve and centres logged."""
-    assigned, centres, cost = _clusters(spark, data_dir)
+    """k-means assignment, with agreement, elbow curve and centres logged.
+
+    One pool of seeded fits serves every k of the elbow, including the k used
+    for the assignment.
+    """
+    points = scaled_complete(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    best = clustering.best_kmeans_for(points, FEATURE_COLUMNS, list(range(2, 11)), N_STARTS)
+    centres, cost = best[N_CLUSTERS]
+    assigned = clustering.assign(points, FEATURE_COLUMNS, centres).drop("_distance2")
     assigned = assigned.persist(StorageLevel.MEMORY_AND_DISK)
     ari = clustering.adjusted_rand_index(assigned).first()
     log.info("adjusted Rand index %.4f (%s); cost %.4f", ari.ari, ari.band, cost)
-    log.info("elbow: %s", clustering.elbow(scaled_complete(spark, data_dir), FEATURE_COLUMNS))
+    log.info("elbow: %s", [(k, best[k][1]) for k in sorted(best)])
     log.info("centres: %s", clustering.centroid_table(assigned, FEATURE_COLUMNS).collect())
     log.info("cluster vs class: %s", clustering.cluster_vs_label(assigned).collect())
     return assigned.select("sample_id", "target", "cluster")
