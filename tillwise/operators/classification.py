@@ -46,7 +46,7 @@ def tree_nodes(spark: SparkSession, model: DecisionTreeClassificationModel, feat
     class counts, row count, split, children); saving the model to ``path``
     and reading that table keeps the nodes on the cluster.
     """
-    model.write().overwrite().save(path)
+    model.write().save(path)
     names = F.array(*[F.lit(f) for f in features])
     data = spark.read.parquet(f"{path}/data")
     is_leaf = F.col("leftChild") < 0

@@ -37,8 +37,8 @@ def complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete samples with their seeded 'train' or 'test' mark, kept for reuse."""
-    return features.train_test_split(complete(spark, data_dir), SEED).persist(StorageLevel.MEMORY_AND_DISK)
+    """Complete samples with their seeded 'train' or 'test' mark, checkpointed for reuse."""
+    return features.train_test_split(complete(spark, data_dir), SEED).checkpoint()
 
 
 # -- profiling ---------------------------------------------------------------
@@ -137,7 +137,7 @@ def classification_report(spark, data_dir):
 
 
 def folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.stratified_folds(complete(spark, data_dir), N_FOLDS).persist(StorageLevel.MEMORY_AND_DISK)
+    return features.stratified_folds(complete(spark, data_dir), N_FOLDS).checkpoint()
 
 
 def knn_fold_predictions(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ new folder per batch, of which readers take the newest complete one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,7 +63,9 @@ def start_country_day_sales(spark: SparkSession, source: str, sink: str, checkpo
     totals = country_day_totals(read_line_stream(spark, source, max_files_per_trigger, file_glob))
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:012d}")
+        # A re-run of a batch after a restart writes a new attempt beside the
+        # old one; nothing already written is replaced or removed.
+        batch.write.parquet(f"{sink}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}")
 
     writer = (totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(write_snapshot))
@@ -70,7 +74,12 @@ def start_country_day_sales(spark: SparkSession, source: str, sink: str, checkpo
 
 
 def read_latest_totals(spark: SparkSession, sink: str) -> DataFrame:
-    """The newest snapshot written by :func:`start_country_day_sales`."""
+    """The newest snapshot written by :func:`start_country_day_sales`.
+
+    Every completed attempt of a batch holds the same totals; one is taken.
+    An attempt that failed before committing left no data files, so it is not seen.
+    """
     snapshots = spark.read.parquet(sink)
-    latest = snapshots.agg(F.max("batch").alias("batch"))
-    return snapshots.join(F.broadcast(latest), "batch").drop("batch")
+    latest = snapshots.groupBy("batch").agg(F.min("attempt").alias("attempt")) \
+        .orderBy(F.desc("batch")).limit(1)
+    return snapshots.join(F.broadcast(latest), ["batch", "attempt"]).drop("batch", "attempt")
