@@ -18,8 +18,14 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_schema(spark: SparkSession, data_dir: str) -> star.StarSchema:
+    """The star tables over clean lines that are checkpointed once.
+
+    Dimensions, the fact and its numbering each read the clean lines; the
+    checkpoint in the shared checkpoint folder makes the cleaning steps run
+    once per job and cuts the lineage there.
+    """
     raw = read_invoice_lines(spark, data_dir)
-    return star.StarSchema(cleaning.valid_sales(raw), raw=raw)
+    return star.StarSchema(cleaning.valid_sales(raw).checkpoint(), raw=raw)
 
 
 def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
