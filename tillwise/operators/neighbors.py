@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.session import checkpointed
+
 
 def _dist2(features: Sequence[str], left: str, right: str) -> Column:
     total = None
@@ -123,9 +125,9 @@ def knn_neighbours(train: DataFrame, queries: DataFrame, features: Sequence[str]
     # Each level reads the previous one, so every level's state is checkpointed
     # to the shared checkpoint folder: plans stay small and a lost executor
     # does not replay earlier levels.
-    reduced = (reduce_training(train, features, k, id_col, label_col, group_col)
-               .withColumnsRenamed({id_col: "_tid", label_col: "_tlabel"}).checkpoint())
-    pending = queries.select(*keys).distinct().checkpoint()
+    reduced = checkpointed(reduce_training(train, features, k, id_col, label_col, group_col)
+                           .withColumnsRenamed({id_col: "_tid", label_col: "_tlabel"}))
+    pending = checkpointed(queries.select(*keys).distinct())
     h, n_train = _grid_scale(reduced, features, k, per_block)
     span = _span(reduced, pending, features)
     q_keys = [f"q_{f}" for f in features] + (["q_group"] if group_col else [])
@@ -145,7 +147,7 @@ def knn_neighbours(train: DataFrame, queries: DataFrame, features: Sequence[str]
             done = (F.col("_n") >= k) & (F.col("_kth") < F.col("_m2"))
         else:
             done = F.col("_n") >= k
-        top = top.withColumn("_done", done).checkpoint()
+        top = checkpointed(top.withColumn("_done", done))
         found.append(top.where("_done"))
         unresolved = (top.where(~F.col("_done")).select(*q_keys).distinct())
         answered = top.select(*q_keys).distinct()
@@ -155,7 +157,7 @@ def knn_neighbours(train: DataFrame, queries: DataFrame, features: Sequence[str]
         nxt = unresolved.unionByName(missing)
         nxt = nxt.select(*[F.col(f"q_{f}").alias(f) for f in features],
                          *([F.col("q_group").alias(group_col)] if group_col else []))
-        nxt = nxt.checkpoint()
+        nxt = checkpointed(nxt)
         open_points = 0 if covers_all else nxt.count()
         if open_points == 0:
             break

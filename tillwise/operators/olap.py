@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.star import StarSchema
+from tillwise.session import checkpointed
 
 # Sums of money are exact decimals with four places.
 MONEY = "decimal(38,4)"
@@ -180,7 +181,7 @@ def top_countries_from_lines(clean: DataFrame, n: int = 10) -> DataFrame:
 def slice_from_lines(clean: DataFrame, pattern: str = "%heart%") -> DataFrame:
     # Cells feed two branches (product descriptions and sums), so they are
     # checkpointed once instead of repeating the cleaning steps per branch.
-    cells = report_cells(clean, "customer_id", "stock_code", with_description=True).checkpoint()
+    cells = checkpointed(report_cells(clean, "customer_id", "stock_code", with_description=True))
     matching = product_descriptions(cells).where(F.col("description").ilike(pattern)).select("stock_code")
     per_customer = (cells.join(matching, "stock_code", "left_semi").groupBy("customer_id")
                     .agg(F.sum("total_sales").alias("total_sales")))
@@ -191,7 +192,7 @@ def slice_from_lines(clean: DataFrame, pattern: str = "%heart%") -> DataFrame:
 
 def drilldown_from_lines(clean: DataFrame, country: str = "United Kingdom", year: int = 2025,
                          n: int = 50) -> DataFrame:
-    cells = report_cells(_day(clean), "customer_id", "day", "stock_code", with_description=True).checkpoint()
+    cells = checkpointed(report_cells(_day(clean), "customer_id", "day", "stock_code", with_description=True))
     customers = customer_countries(cells).where(F.col("country") == country).select("customer_id")
     picked = (cells.where(F.col("stock_code").isNotNull() & (F.year("day") == year))
               .join(customers, "customer_id", "left_semi")

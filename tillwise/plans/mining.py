@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import classification, clustering, evaluation, features, neighbors, profiling
-from tillwise.session import fresh_work_dir
+from tillwise.session import checkpointed, fresh_work_dir
 from tillwise.sources.tables import FEATURE_COLUMNS, read_flower_samples
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ def complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete samples with their seeded 'train' or 'test' mark, checkpointed for reuse."""
-    return features.train_test_split(complete(spark, data_dir), SEED).checkpoint()
+    return checkpointed(features.train_test_split(complete(spark, data_dir), SEED))
 
 
 # -- profiling ---------------------------------------------------------------
@@ -137,7 +137,7 @@ def classification_report(spark, data_dir):
 
 
 def folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.stratified_folds(complete(spark, data_dir), N_FOLDS).checkpoint()
+    return checkpointed(features.stratified_folds(complete(spark, data_dir), N_FOLDS))
 
 
 def knn_fold_predictions(rows: DataFrame) -> DataFrame:

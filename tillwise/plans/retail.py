@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import cleaning, olap, star
+from tillwise.session import checkpointed
 from tillwise.sources.tables import read_invoice_lines
 
 
@@ -25,7 +26,7 @@ def star_schema(spark: SparkSession, data_dir: str) -> star.StarSchema:
     once per job and cuts the lineage there.
     """
     raw = read_invoice_lines(spark, data_dir)
-    return star.StarSchema(cleaning.valid_sales(raw).checkpoint(), raw=raw)
+    return star.StarSchema(checkpointed(cleaning.valid_sales(raw)), raw=raw)
 
 
 def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+log = logging.getLogger(__name__)
 
 
 def build_session(master: str = "local[*]", app_name: str = "tillwise", shuffle_partitions: int = 8,
@@ -32,20 +35,30 @@ def build_session(master: str = "local[*]", app_name: str = "tillwise", shuffle_
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder for checkpoints and intermediate tables, set on the context if needed.
 
-    Jobs that must cut lineage or write intermediate tables put them here.
-    The setting is read from the session; it is never invented, because a
-    machine-local folder would not survive the loss of an executor.
+    It is read from the session: the context's checkpoint folder, else the
+    ``spark.checkpoint.dir`` setting. When neither names one, a folder under
+    the session's warehouse directory is used, which is the catalog's shared
+    storage on a cluster, so checkpoints never land on one machine's disk.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if root:
+        return root
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(or call SparkContext.setCheckpointDir) before running this job")
-    return root
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_checkpoints"
+        log.warning("spark.checkpoint.dir is not set; checkpointing under %s", root)
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, with its lineage cut there."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -19,7 +19,8 @@ RULES_CSV_SCHEMA = ", ".join(
 def write_rules_csv(metrics: DataFrame, path: str) -> str:
     """Write every rule as one CSV file with a header, in descending lift order.
 
-    Item lists become JSON array text; ties in lift are ordered by the
+    Item lists become JSON array text, quoted with quotes doubled as CSV
+    requires; infinite conviction is written as Infinity. Ties in lift are ordered by the
     antecedent text, then the consequent text. The rule table is bounded by
     the frequent itemsets, and one file is the point, so it is written by a
     single task. Returns the folder written.
@@ -28,10 +29,12 @@ def write_rules_csv(metrics: DataFrame, path: str) -> str:
         F.to_json("antecedents").alias("antecedents"), F.to_json("consequents").alias("consequents"),
         *[F.col(name.replace(" ", "_")).alias(name) for name in RULES_CSV_HEADER[2:]])
     (text.repartition(1).sortWithinPartitions(F.desc("lift"), "antecedents", "consequents")
-     .write.mode("errorifexists").option("header", True).csv(path))
+     .write.mode("errorifexists").option("header", True).option("quote", '"').option("escape", '"')
+     .csv(path))
     return path
 
 
 def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a rules file back, with spaces in header names replaced by underscores."""
-    return spark.read.schema(RULES_CSV_SCHEMA).option("header", True).csv(path)
+    return (spark.read.schema(RULES_CSV_SCHEMA).option("header", True)
+            .option("quote", '"').option("escape", '"').csv(path))
