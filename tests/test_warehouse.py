@@ -116,3 +116,18 @@ def test_stream_restart_counts_each_line_once(spark, sf_small):
     assert_same_rows(rows_of_spark(invoice_streams.read_latest_totals(spark, totals)
                                    .select("country", "sale_date", "total_sales", "n_lines")),
                      rows_of_duck(con, warehouse_sql.COUNTRY_DAY_SALES_SQL))
+
+
+def test_history_order_ignores_session_time_zone(spark):
+    from tillwise.operators.customers import country_history
+    # Made-up lines every 10 minutes across a daylight-saving gap in New York.
+    start = dt.datetime(2024, 3, 10, 1, 0)
+    rows = [(5, i, start + dt.timedelta(minutes=10 * i), "A" if i % 4 < 2 else "B") for i in range(40)]
+    lines = spark.createDataFrame(rows, "customer_id bigint, line_no bigint, sale_ts timestamp_ntz, country string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = sorted((r.first_line_no, r.n_lines) for r in country_history(lines, n_chunks=8).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [(i, 2) for i in range(0, 40, 2)]

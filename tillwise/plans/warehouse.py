@@ -149,7 +149,8 @@ def invoice_line_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_cutoffs(lines: DataFrame, n_runs: int = 4) -> list[dt.datetime]:
     """Cutoffs that split arrivals into ``n_runs`` runs, the last at the latest arrival."""
-    seconds = lines.select(F.unix_micros(F.col("ingested_at").cast("timestamp")).cast("double").alias("t"))
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    seconds = lines.select(F.timestamp_diff("MICROSECOND", epoch, F.col("ingested_at")).cast("double").alias("t"))
     cuts = seconds.approxQuantile("t", [i / n_runs for i in range(1, n_runs)], 0.01)
     latest = lines.agg(F.max("ingested_at")).first()[0]
     stamps = [dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=int(c)) for c in cuts]
