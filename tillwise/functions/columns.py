@@ -33,6 +33,18 @@ def with_sale_ts(df: DataFrame, text_col: str = "invoice_date", out_col: str = "
     return df.withColumn(out_col, parse_sale_ts(text_col))
 
 
+def wall_clock_seconds(ts: Column | str) -> Column:
+    """Seconds since 1970-01-01 00:00 on the wall clock of a TIMESTAMP_NTZ, as a double.
+
+    Built from the date and the time of day, so no session time zone takes
+    part and the value never decreases as the timestamp grows.
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date"))
+    seconds = F.extract(F.lit("SECOND"), c).cast("double")  # with its fraction
+    return days.cast("double") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + seconds
+
+
 def nan_to_null(c: Column | str) -> Column:
     """Turn floating NaN into null; Spark otherwise treats NaN as a large value."""
     col = F.col(c) if isinstance(c, str) else c

@@ -93,15 +93,15 @@ def year_before(target: str) -> str:
 
 
 def in_window(ts: Column, start: str, end: str) -> Column:
-    """start <= ts <= end on full timestamps, with ``ts`` referenced once.
+    """start <= ts <= end on full TIMESTAMP_NTZ values, with ``ts`` referenced once.
 
-    The predicate is written as |2d - span| <= span over exact microsecond
-    differences, so when Spark pushes it below the projection that computes
-    ``ts`` the (costly) expression is inlined once rather than once per bound.
+    Written as |2(ts - start) - (end - start)| <= end - start in day-time
+    intervals, which are exact and involve no time zone. Referencing ``ts``
+    once matters because Spark pushes the filter below the projection that
+    computes ``ts`` and inlines that expression into it.
     """
-    span = int((dt.datetime.fromisoformat(end) - dt.datetime.fromisoformat(start)) / dt.timedelta(microseconds=1))
-    d = F.timestamp_diff("MICROSECOND", ts_literal(start), ts)
-    return F.abs(d * 2 - F.lit(span)) <= F.lit(span)
+    span = ts_literal(end) - ts_literal(start)
+    return F.abs((ts - ts_literal(start)) * 2 - span) <= span
 
 
 def trailing_window(lines: DataFrame, target: str = DEFAULT_TARGET, ts_col: str = "shifted_ts") -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import with_sale_ts
+from tillwise.functions.columns import wall_clock_seconds, with_sale_ts
 from tillwise.operators import cleaning, customers, olap
 from tillwise.operators.star import StarSchema, key_integrity, table_counts
 from tillwise.session import fresh_work_dir
@@ -149,11 +149,10 @@ def invoice_line_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_cutoffs(lines: DataFrame, n_runs: int = 4) -> list[dt.datetime]:
     """Cutoffs that split arrivals into ``n_runs`` runs, the last at the latest arrival."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    seconds = lines.select(F.timestamp_diff("MICROSECOND", epoch, F.col("ingested_at")).cast("double").alias("t"))
+    seconds = lines.select(wall_clock_seconds("ingested_at").alias("t"))
     cuts = seconds.approxQuantile("t", [i / n_runs for i in range(1, n_runs)], 0.01)
     latest = lines.agg(F.max("ingested_at")).first()[0]
-    stamps = [dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=int(c)) for c in cuts]
+    stamps = [dt.datetime(1970, 1, 1) + dt.timedelta(seconds=c) for c in cuts]
     return sorted(set(stamps)) + [latest]
 
 
