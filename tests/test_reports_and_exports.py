@@ -8,7 +8,6 @@ import math
 import os
 from fractions import Fraction
 
-from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tillwise.operators import cleaning
