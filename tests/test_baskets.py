@@ -66,3 +66,35 @@ def test_generated_baskets_follow_the_distribution(spark):
     again = ops.generate_baskets(ids.repartition(3), seed=7).collect()
     assert sorted((r.basket_id, tuple(r["items"])) for r in rows) == sorted(
         (r.basket_id, tuple(r["items"])) for r in again)
+
+
+# Fifty constructed baskets (repeat count, items) whose supports give a known set of 16 rules.
+GOLDEN_BASKETS = [
+    (3, "Apple"), (4, "Apple Banana"), (4, "Apple Banana Bread Butter Coffee"), (1, "Apple Banana Bread Coffee"),
+    (1, "Apple Banana Butter"), (3, "Apple Banana Butter Coffee"), (1, "Apple Banana Coffee"),
+    (3, "Apple Bread Butter"), (2, "Apple Bread Butter Coffee"), (1, "Apple Bread Coffee"), (2, "Apple Butter"),
+    (1, "Apple Coffee"), (2, "Banana"), (1, "Banana Bread Butter Coffee"), (1, "Banana Coffee"), (3, "Bread"),
+    (5, "Bread Butter"), (3, "Bread Butter Coffee"), (3, "Bread Coffee"), (1, "Butter"), (1, "Butter Coffee"),
+    (4, "Coffee"),
+]
+
+
+def test_golden_rules(spark):
+    rows = [items.split() for count, items in GOLDEN_BASKETS for _ in range(count)]
+    assert len(rows) == 50
+    result = ops.frequent_itemsets(_frame(spark, rows), 0.2)
+    metrics = {(tuple(r.antecedents), tuple(r.consequents)): r
+               for r in ops.rule_metrics(ops.association_rules(result, 0.5)).collect()}
+    assert result.itemsets.count() == 14
+    assert len(metrics) == 16
+    for pair in ((("Apple",), ("Banana",)), (("Banana",), ("Apple",))):
+        assert math.isclose(metrics[pair].lift, 1.495726495726496, rel_tol=1e-12)
+    r = metrics[(("Bread",), ("Butter",))]
+    assert (math.isclose(r.support, 0.36, rel_tol=1e-12) and math.isclose(r.confidence, 18 / 26, rel_tol=1e-12)
+            and math.isclose(r.lift, 1.331360946745562, rel_tol=1e-12))
+    r = metrics[(("Apple",), ("Banana",))]
+    assert math.isclose(r.leverage, 0.0928, rel_tol=1e-9) and math.isclose(r.conviction, 1.386666666666667, rel_tol=1e-12)
+    assert math.isclose(r.zhangs_metric, 0.6904761904761906, rel_tol=1e-12)
+    assert math.isclose(r.jaccard, 0.46666666666666673, rel_tol=1e-12)
+    assert math.isclose(r.certainty, 0.278846153846154, rel_tol=1e-12)
+    assert math.isclose(r.kulczynski, 0.6581196581196582, rel_tol=1e-12)
