@@ -12,7 +12,7 @@ import json
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import wall_clock_seconds, with_sale_ts
@@ -114,25 +114,32 @@ def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_query_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five reports over the loaded warehouse, as (report, rank, row as JSON)."""
+    """The five reports over the loaded warehouse, as (report, rank, row as JSON).
+
+    ``rank`` numbers each report's rows in that report's own order; every
+    report is small (countries x quarters at most), so numbering it in one
+    task is cheap.
+    """
     build_warehouse(spark, read_invoice_lines(spark, data_dir))
     star = stored_star(warehouse.stored_tables(spark, DATABASE))
     reports = {
-        "olap_rollup": olap.olap_rollup(star),
-        "olap_drilldown": olap.olap_drilldown(star),
-        "olap_slice": olap.olap_slice(star),
-        "top_countries": olap.top_countries(star),
-        "top_country_quarters": olap.top_country_quarters(star),
+        "olap_rollup": (olap.olap_rollup(star), ["country", "year", "quarter"]),
+        "olap_drilldown": (olap.olap_drilldown(star), ["month", "day", F.desc("total_quantity"),
+                                                       F.asc_nulls_first("description")]),
+        "olap_slice": (olap.olap_slice(star), [F.desc("heart_items_sales"), "country"]),
+        "top_countries": (olap.top_countries(star), [F.desc("total_sales"), "country"]),
+        "top_country_quarters": (olap.top_country_quarters(star),
+                                 [F.desc("total_sales"), "country", "year", "quarter"]),
     }
     parts = []
-    for name, df in reports.items():
-        ordered = df.withColumn("_row", F.to_json(F.struct(*df.columns)))
-        parts.append(ordered.select(F.lit(name).alias("report"), "_row")
-                     .withColumn("rank", F.monotonically_increasing_id()))
+    for name, (df, order) in reports.items():
+        parts.append(df.select(F.lit(name).alias("report"),
+                               F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"),
+                               F.to_json(F.struct(*df.columns)).alias("row")))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
-    return result.select("report", "rank", F.col("_row").alias("row"))
+    return result
 
 
 def stored_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
