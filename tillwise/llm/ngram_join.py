@@ -137,13 +137,22 @@ def _verified(left: list[np.ndarray], right: list[np.ndarray], pairs: np.ndarray
     return pairs[np.concatenate(keep)]
 
 
-def _link_block(threshold: float, tolerance: float):
+def _content(ngrams: np.ndarray) -> int:
+    """A 64-bit hash of a whole set."""
+    return int(np.uint64(xxhash.xxh64_intdigest(ngrams.tobytes())).astype(np.int64))
+
+
+def _link_block(threshold: float, tolerance: float, n: int):
     def link(docs: pd.DataFrame) -> pd.DataFrame:
-        docs = docs.sort_values(["side", "doc"], ignore_index=True)
+        words = WordHashes()
+        docs["ngrams"] = [ngram_set(text, n, words) for text in docs["text"]]
+        # Another text under the same id is not the one looked for, and a repeated row counts once.
+        docs = docs[[_content(s) == c for s, c in zip(docs["ngrams"], docs["content"])]]
+        docs = docs.drop_duplicates("content").sort_values(["side", "content"], ignore_index=True)
         signatures = np.stack([np.frombuffer(s, dtype=np.uint32) for s in docs["signature"]])
-        sets = [np.frombuffer(s, dtype=np.uint64) for s in docs["ngrams"]]
+        sets = docs["ngrams"].tolist()
         one, two = np.flatnonzero(docs["side"] == 0), np.flatnonzero(docs["side"] == 1)
-        within = not len(two)  # a block paired with itself
+        within = docs["one"].iloc[0] == docs["two"].iloc[0]  # a block paired with itself
         two = one if within else two
         pairs = _live_pairs(signatures[one], signatures[two], threshold, tolerance)
         if within:
@@ -160,9 +169,9 @@ def _link_block(threshold: float, tolerance: float):
             root = root[root]
             if (root == before).all():
                 break
-        ids = docs["doc"].to_numpy()
+        ids = docs["content"].to_numpy()
         found = np.flatnonzero(links > 0)
-        return pd.DataFrame({"doc": ids[found], "leader": ids[root[found]], "links": links[found].astype(np.int64)})
+        return pd.DataFrame({"content": ids[found], "leader": ids[root[found]], "links": links[found].astype(np.int64)})
 
     return link
 
@@ -183,51 +192,52 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, toleran
     shorter than ``n`` words is a single run. Rows repeated with one id count as
     copies of each other and give a row each. Other columns are ignored.
     """
-    def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    given = docs.select(F.col(id_col).cast("long").alias("doc_id"),
+                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+
+    @F.pandas_udf("content long, signature binary")
+    def signed(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         words = WordHashes()
-        for batch in batches:
-            sets = [ngram_set(text, n, words) if WORD.search(text) else None for text in batch["text"]]
+        for batch in texts:
+            sets = [ngram_set(text, n, words) if WORD.search(text) else None for text in batch]
             yield pd.DataFrame({
-                "ngrams": [None if s is None else s.tobytes() for s in sets],
+                "content": pd.array([None if s is None else _content(s) for s in sets], dtype="Int64"),
                 "signature": [None if s is None else min_hashes(s).tobytes() for s in sets]})
 
-    @F.pandas_udf("ngrams binary, signature binary")
-    def prepared(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        yield from prepare(pd.DataFrame({"text": t}) for t in texts)
-
-    given = docs.select(F.col(id_col).cast("long").alias("doc_id"), prepared(
-        F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("p"))
-    sets = stored(given.select("doc_id", "p.ngrams", "p.signature", F.when(
-        F.col("p.ngrams").isNotNull(), F.sha2("p.ngrams", 256)).alias("content")), "ngram-sets")
-
-    # Copies go on as their smallest id.
-    members = sets.where("content is not null").groupBy("content").agg(
-        F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("copies"))
-    members = stored(members, "copies")
+    # Copies go on as one: a set of n-grams is known by its hash from here on.
+    signatures = stored(given.select("doc_id", signed("text").alias("s")).select("doc_id", "s.*"), "signatures")
+    members = stored(signatures.where("content is not null").groupBy("content").agg(
+        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
+        F.any_value("signature").alias("signature")), "distinct-sets")
     values = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(
         b, F.substring("signature", b * 4 * BAND_ROWS + 1, F.lit(4 * BAND_ROWS))))
-    firsts = sets.join(members, (sets["content"] == members["content"]) & (sets["doc_id"] == members["doc"])).select(
-        "doc", "copies", "signature", "ngrams").dropDuplicates(["doc"])
-    bands = firsts.select("doc", F.explode(values).alias("band"))
-    meetings = bands.groupBy("band").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("met")).where("met > 1")
-    near = connected_components(bands.join(meetings, "band").select(F.col("doc").alias("a"), F.col("first").alias("b")))
+    bands = members.select("content", F.explode(values).alias("band"))
+    meetings = bands.groupBy("band").agg(F.min("content").alias("first"), F.count(F.lit(1)).alias("met")).where("met > 1")
+    near = connected_components(bands.join(meetings, "band").select(
+        F.col("content").alias("a"), F.col("first").alias("b")))
 
     # Neighbourhoods are cut into blocks, and every two blocks meet once.
     size = near.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = near.join(size, "component").select(F.col("node").alias("doc"), "component", "blocks", block.alias("own"))
-    paired = placed.select("doc", "component", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    dealt = paired.select("doc", "component", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"),
+    placed = near.join(size, "component").select(F.col("node").alias("content"), "component", "blocks", block.alias("own"))
+    paired = placed.select("content", "component", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    dealt = paired.select("content", "component", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"),
                           (F.col("own") > F.col("other")).cast("int").alias("side"))
-    found = stored(dealt.join(firsts, "doc").groupBy("component", "one", "two").applyInPandas(
-        _link_block(threshold, tolerance), "doc long, leader long, links long"), "links")
-
-    classes = connected_components(found.select(F.col("doc").alias("a"), F.col("leader").alias("b")))
-    links = found.groupBy("doc").agg(F.sum("links").alias("links"))
-    judged = members.join(links, "doc", "left").join(classes, F.col("doc") == F.col("node"), "left").select(
-        "content", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
-        F.coalesce("component", "doc").alias("class_id"))
-    return sets.select("doc_id", "content").join(judged, "content", "left").select(
+    # Only texts with neighbours are read once more, for their full sets.
+    texts = given.join(members.join(placed, "content", "left_semi").select("doc_id", "content"), "doc_id")
+    found = stored(dealt.join(texts.join(members.select("content", "copies", "signature"), "content"), "content")
+                   .groupBy("component", "one", "two").applyInPandas(
+        _link_block(threshold, tolerance, n), "content long, leader long, links long"), "links")
+
+    edges = found.select(F.col("content").alias("a"), F.col("leader").alias("b"))
+    in_class = members.select("content", "doc_id", "copies").join(
+        connected_components(edges), F.col("content") == F.col("node"), "left").withColumn(
+        "component", F.coalesce("component", "content"))
+    classes = in_class.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    links = found.groupBy("content").agg(F.sum("links").alias("links"))
+    judged = in_class.join(classes, "component").join(links, "content", "left").select(
+        "content", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    return signatures.select("doc_id", "content").join(judged, "content", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
 
 
