@@ -33,7 +33,7 @@ SCRIPTS = (
 )
 _SCRIPT_STARTS = [start for start, _ in SCRIPTS]
 #: Words whose scores a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 
 
 def script_of(word: str) -> str:
@@ -52,18 +52,23 @@ class LanguageModel:
     """What is known of each language: log-probabilities of letter triples, and its scripts."""
 
     languages: list[str]
-    triples: dict[str, np.ndarray]
-    unseen: np.ndarray
+    rows: dict[str, int]
+    triples: np.ndarray  # one row for each triple, the last one for triples never seen
     scripts: dict[str, np.ndarray]
 
-    def word_scores(self, word: str) -> np.ndarray:
-        """Log-likelihood of one lower-case word in every language, the best one being 0."""
-        allowed = self.scripts.get(script_of(word))
-        if allowed is None:  # no learned language is written like this: the word says nothing
-            return np.zeros(len(self.languages))
-        scores = sum(self.triples.get(t, self.unseen) for t in letter_triples(word))
-        scores = np.where(allowed, scores, -np.inf)
-        return np.maximum(scores - scores.max(), -20.0)
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """Log-likelihood of lower-case words in every language, each word's best one being 0."""
+        row, unseen = self.rows.get, len(self.triples) - 1
+        found = [row(triple, unseen) for word in words for triple in letter_triples(word)]
+        lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        scores = np.add.reduceat(self.triples[found], np.cumsum(lengths) - lengths)  # a triple for each letter
+        # A word in a script that no learned language uses says nothing.
+        anywhere = np.ones(len(self.languages), dtype=bool)
+        allowed = np.array([self.scripts.get(script_of(word), anywhere) for word in words])
+        scores[~allowed] = -np.inf
+        scores = np.maximum(scores - scores.max(axis=1, keepdims=True), -20.0)
+        scores[[script_of(word) not in self.scripts for word in words]] = 0.0
+        return scores
 
 
 def learn_languages(docs: DataFrame, is_training: Column, per_language: int = 2000, id_col: str = "doc_id",
@@ -79,7 +84,7 @@ def learn_languages(docs: DataFrame, is_training: Column, per_language: int = 20
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], {}, np.zeros(0), {})
+        return LanguageModel([], {}, np.zeros((1, 0)), {})
     share = F.element_at(F.create_map(*[F.lit(x) for lang in languages for x in (
         lang, min(1.0, per_language / sizes[lang]))]), F.col("lang"))
     sample = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
@@ -97,32 +102,34 @@ def learn_languages(docs: DataFrame, is_training: Column, per_language: int = 20
     counts = sample.select("text", "lang").mapInPandas(
         count, "lang string, kind string, item string, n long").groupBy("lang", "kind", "item").agg(
         F.sum("n").alias("n")).toPandas()  # bounded by the sample
-    number = {lang: i for i, lang in enumerate(languages)}
     table = {kind: part.pivot_table(index="item", columns="lang", values="n", aggfunc="sum", fill_value=0).reindex(
         columns=languages, fill_value=0) for kind, part in counts.groupby("kind")}
     if "triple" not in table:
-        return LanguageModel([], {}, np.zeros(0), {})
+        return LanguageModel([], {}, np.zeros((1, 0)), {})
     triples = table["triple"].to_numpy(dtype=float)
     totals = triples.sum(axis=0) + 0.5 * (len(triples) + 1)
     known = np.log((triples + 0.5) / totals)
     scripts = table["script"].to_numpy(dtype=float)
     used = scripts / np.maximum(scripts.sum(axis=0), 1) >= 0.01
     return LanguageModel(
-        sorted(number), dict(zip(table["triple"].index, known)), np.log(0.5 / totals),
+        languages, {triple: i for i, triple in enumerate(table["triple"].index)},
+        np.vstack([known, np.log(0.5 / totals)]),
         {script: row for script, row in zip(table["script"].index, used) if row.any()})
 
 
 def viterbi(scores: np.ndarray, penalty: float) -> np.ndarray:
     """The language of each word on the best path, where each switch costs ``penalty``.
 
-    When no stretch of words favours another language over the best single one
-    by more than half a penalty, no path with a switch can win, and that single
-    language is the answer at once.
+    Most texts need no search: every stretch in another language than the best
+    single one costs a switch, but for one stretch when the path never uses the
+    best language. So that language wins at once when no stretch gains more than
+    a penalty over it, and the best start and end of the text together don't either.
     """
     totals = scores.sum(axis=0)
     best = int(totals.argmax())
     gain = np.vstack([np.zeros(scores.shape[1]), np.cumsum(scores - scores[:, [best]], axis=0)])
-    if (gain - np.minimum.accumulate(gain, axis=0)).max() <= penalty / 2:
+    if (gain - np.minimum.accumulate(gain, axis=0)).max() <= penalty and \
+            gain.max() + (gain[-1] - gain).max() <= penalty:
         return np.full(len(scores), best)
     n_languages = scores.shape[1]
     back = np.empty(scores.shape, dtype=np.int16)
@@ -152,12 +159,13 @@ class SpanLabeler:
     def _numbers(self, words: list[str]) -> np.ndarray:
         if len(self.number) > REMEMBERED_WORDS:
             self.number.clear()
-        for word in dict.fromkeys(words):
-            if word not in self.number:
-                at = self.number[word] = len(self.number)
-                if at == len(self.scores):
-                    self.scores = np.vstack([self.scores, np.zeros_like(self.scores)])
-                self.scores[at] = self.model.word_scores(word)
+        new = [word for word in dict.fromkeys(words) if word not in self.number]
+        if new:
+            at = len(self.number)
+            while at + len(new) > len(self.scores):
+                self.scores = np.vstack([self.scores, np.zeros_like(self.scores)])
+            self.scores[at:at + len(new)] = self.model.word_scores(new)
+            self.number.update(zip(new, range(at, at + len(new))))
         return np.fromiter(map(self.number.__getitem__, words), dtype=np.int64, count=len(words))
 
     def label(self, text: str) -> tuple[str, float, list[tuple[int, int, str]]]:
