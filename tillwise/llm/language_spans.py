@@ -33,7 +33,7 @@ SCRIPTS = (
 )
 _SCRIPT_STARTS = [start for start, _ in SCRIPTS]
 #: Words whose scores a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 200_000
 
 
 def script_of(word: str) -> str:

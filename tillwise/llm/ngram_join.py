@@ -35,7 +35,7 @@ STEP = 16
 #: Documents of a neighbourhood that one side of a block of pairs holds.
 BLOCK_DOCS = 512
 #: Words whose hashes a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 _draw = np.random.default_rng(20240229)
 _FACTORS = (_draw.integers(1, 1 << 32, HASHES, dtype=np.uint64) | np.uint64(1)).astype(np.uint32)[:, None]

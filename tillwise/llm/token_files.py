@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,7 @@ REMEMBERED_WORDS = 400_000
 #: A lower-case word before an ASCII sign or the end; else whatever stands up to the next space.
 #: The tokeniser never joins characters across these places.
 UNIT = re.compile(r"[a-zß-öø-ÿ]++(?=[\x00-@\[-`{-\x7f]|$)|[^ \n]+")
+PLAIN = re.compile(r"[a-zß-öø-ÿ]+")
 
 BLOCK_SCHEMA = ("part int, block int, n_ids long, doc_ids array<long>, doc_sizes array<long>, "
                 "checkpoints array<long>, payload binary")
@@ -50,34 +52,67 @@ def _tokenizer(file_name: str):
     return tokenizer
 
 
+def _byte_letters() -> dict[int, str]:
+    """The printable character that byte-level vocabularies write for each byte."""
+    printable = [b for b in range(256) if 33 <= b <= 126 or (b >= 161 and b != 173)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class WordIds(dict):
-    """Ids of the words seen so far, as bytes; new words are tokenised together."""
+    """Ids of the words seen so far, as bytes, and of the units they consist of."""
 
-    def __init__(self, tokenizer):
+    def __init__(self, tokenizer, width: str):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.width, self.letters = tokenizer, width, _byte_letters()
+        self.units: dict[str, bytes] = {}
+
+    def _learn(self, new: list[str]) -> None:
+        """Plain words go straight to the vocabulary's merges; the library prepares all others first."""
+        merge, letters = self.tokenizer.model.tokenize, self.letters
+        plain = [u for u in new if PLAIN.fullmatch(u)]
+        others = [u for u in new if not PLAIN.fullmatch(u)]
+        ids = [[t.id for t in merge(u if u.isascii() else u.encode().decode("latin-1").translate(letters))]
+               for u in plain]
+        ids += [e.ids for e in self.tokenizer.encode_batch(others, add_special_tokens=False)]
+        joined = np.array([i for one in ids for i in one], dtype=self.width).tobytes()
+        end = 0
+        for unit, one in zip(plain + others, ids):
+            start, end = end, end + len(one) * int(self.width[-1])
+            self.units[unit] = joined[start:end]
 
     def encode(self, text: str) -> bytes:
         # Lower-casing is what the tokeniser does itself; Python alone treats a final sigma apart.
-        units = UNIT.findall(text if "Σ" in text else text.lower())
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        new = [u for u in dict.fromkeys(units) if u not in self]
-        for unit, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self[unit] = np.array(found.ids, dtype="<u4").tobytes()
-        return b"".join(map(self.__getitem__, units))
+        words = (text if "Σ" in text else text.lower()).split(" ")
+        for remembered in (self, self.units):
+            if len(remembered) > REMEMBERED_WORDS:
+                remembered.clear()
+        new = [w for w in dict.fromkeys(words) if w not in self]
+        parts = [UNIT.findall(w) for w in new]
+        self._learn([u for u in dict.fromkeys(chain.from_iterable(parts)) if u not in self.units])
+        self.update(zip(new, [b"".join(map(self.units.__getitem__, part)) for part in parts]))
+        return b"".join(map(self.__getitem__, words))
+
+
+def id_width(tokenizer_file: str, end_id: int) -> str:
+    """The narrower of two number formats that holds all ids of a vocabulary."""
+    from tokenizers import Tokenizer
+
+    top = max(end_id, *Tokenizer.from_file(tokenizer_file).get_vocab(with_added_tokens=True).values())
+    return "<u2" if top < 1 << 16 else "<u4"
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id",
              text_col: str = "text") -> DataFrame:
-    """``doc_id, ids``: the ids of every whole text and the end id, as little-endian 32-bit integers."""
+    """``doc_id, ids``: the ids of every whole text and the end id, as little-endian integers of :func:`id_width`."""
+    width = id_width(tokenizer_file, end_id)
     docs.sparkSession.sparkContext.addFile(tokenizer_file)
     file_name = tokenizer_file.rstrip("/").rpartition("/")[2]
-    end = np.array([end_id], dtype="<u4").tobytes()
+    end = np.array([end_id], dtype=width).tobytes()
 
     @F.pandas_udf("binary")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = WordIds(_tokenizer(file_name))
+        words = WordIds(_tokenizer(file_name), width)
         for batch in texts:
             yield pd.Series([words.encode(text) + end for text in batch], dtype=object)
 
@@ -85,14 +120,14 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "d
                        encode(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("ids"))
 
 
-def count_ids(encoded: DataFrame) -> DataFrame:
+def count_ids(encoded: DataFrame, width: str) -> DataFrame:
     """``id, n``: how often each id occurs; every partition counts before anything is shuffled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_py(), dtype="<u4"))
+                found = np.bincount(np.frombuffer(ids.as_py(), dtype=width))
                 if len(found) > len(total):
                     total = np.pad(total, (0, len(found) - len(total)))
                 total[:len(found)] += found
@@ -178,10 +213,13 @@ class CanonicalCode:
         return out.T.reshape(-1)[:n_ids]
 
 
-def write_token_files(encoded: DataFrame, path: str, longest_code: int = 20) -> None:
-    """Writes ``doc_id, ids`` rows in ascending ``doc_id`` order as a coded folder at ``path``."""
+def write_token_files(encoded: DataFrame, path: str, width: str, longest_code: int = 20) -> None:
+    """Writes ``doc_id, ids`` rows in ascending ``doc_id`` order as a coded folder at ``path``.
+
+    ``width`` is the number format of the given ids.
+    """
     spark = encoded.sparkSession
-    counts = count_ids(encoded).toPandas()  # one row per id of the vocabulary
+    counts = count_ids(encoded, width).toPandas()  # one row per id of the vocabulary
     ids, n = counts["id"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)
     lengths = code_lengths(n, longest_code)
     spark.createDataFrame(pd.DataFrame({"id": ids, "length": lengths}), "id long, length int").coalesce(
@@ -205,7 +243,7 @@ def write_token_files(encoded: DataFrame, path: str, longest_code: int = 20) ->
         for batch in batches:
             for own_part, doc, one in zip(batch.column(2), batch.column(0), batch.column(1)):
                 part = own_part.as_py()
-                docs.append((doc.as_py(), np.frombuffer(one.as_py(), dtype="<u4")))
+                docs.append((doc.as_py(), np.frombuffer(one.as_py(), dtype=width)))
                 held += len(docs[-1][1])
                 if held >= BLOCK_IDS:
                     yield closed()
@@ -219,7 +257,7 @@ def write_token_files(encoded: DataFrame, path: str, longest_code: int = 20) ->
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of a coded folder: ``doc_id, start, ids``; ``start`` counts all ids before it."""
+    """The documents of a coded folder: ``doc_id, start, ids`` (32 bits each); ``start`` counts all ids before it."""
     lengths = spark.read.parquet(f"{path}/lengths").toPandas()  # one row per id of the vocabulary
     shared = spark.sparkContext.broadcast((lengths["id"].to_numpy(np.int64), lengths["length"].to_numpy(np.int64)))
     blocks = spark.read.parquet(f"{path}/blocks")
@@ -259,5 +297,5 @@ def token_file_round_trip(docs: DataFrame, tokenizer_file: str, end_id: int, pat
     are ignored.
     """
     encoded = stored(tokenize(docs, tokenizer_file, end_id), "token-ids")
-    write_token_files(encoded, path)
+    write_token_files(encoded, path, id_width(tokenizer_file, end_id))
     return read_token_files(docs.sparkSession, path)
