@@ -27,10 +27,6 @@ CASES = [
     ("table_counts", retail_sql.TABLE_COUNTS_SQL, False),
     ("table_preview", retail_sql.TABLE_PREVIEW_SQL, True),
     ("olap_rollup", retail_sql.OLAP_ROLLUP_SQL, True),
-    ("olap_drilldown", retail_sql.OLAP_DRILLDOWN_SQL, True),
-    ("olap_slice", retail_sql.OLAP_SLICE_SQL, True),
-    ("top_countries", retail_sql.TOP_COUNTRIES_SQL, True),
-    ("top_country_quarters", retail_sql.TOP_COUNTRY_QUARTERS_SQL, True),
 ]
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
-from tillwise.plans import retail_sql, warehouse, warehouse_sql
+from tillwise.plans import warehouse, warehouse_sql
 from tillwise.sources import staging
 from tillwise.sources.tables import read_invoice_lines
 from tillwise.streaming import invoice_streams
@@ -135,9 +135,13 @@ def test_history_order_ignores_session_time_zone(spark):
 
 def test_query_suite_ranks_follow_each_report(spark, sf_small):
     import json
+
+    from tillwise.sources import warehouse as wh
     rows = warehouse.warehouse_query_suite(spark, sf_small).collect()
     top = sorted((r.rank, json.loads(r.row)["country"]) for r in rows if r.report == "top_countries")
-    expected = [(i + 1, r[0]) for i, r in enumerate(rows_of_duck(duck(sf_small), retail_sql.TOP_COUNTRIES_SQL))]
+    stored = wh.stored_tables(spark, warehouse.DATABASE)
+    sales = stored["SalesFact"].join(stored["CustomerDim"], "customer_id").toPandas().groupby("country").total_sales.sum()
+    expected = [(i + 1, c) for i, (_, c) in enumerate(sorted((-v, c) for c, v in sales.items())[:10])]
     assert top == expected
     assert {r.report for r in rows} == {"olap_rollup", "olap_drilldown", "olap_slice", "top_countries",
                                         "top_country_quarters"}

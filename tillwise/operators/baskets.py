@@ -78,24 +78,18 @@ def _split(items: str, mask: str, keep: int) -> Column:
     return F.expr(f"filter({items}, (x, i) -> (shiftright({mask}, i) & 1) = {keep})")
 
 
-def association_rules(result: ItemsetResult, min_confidence: float = 0.5,
-                      max_itemset_size: int = 20) -> DataFrame:
+def association_rules(result: ItemsetResult, min_confidence: float = 0.5) -> DataFrame:
     """Every split of a frequent itemset into antecedents and consequents with enough confidence.
 
-    An itemset of m items has 2^m - 2 splits; itemsets longer than
-    ``max_itemset_size`` raise instead of being cut short. Confidence is
-    compared exactly as integers: freq * q >= p * antecedent_freq for the
+    An itemset of m items has 2^m - 2 splits, about as many as the subsets that
+    the itemset table already lists for it. Confidence is compared exactly as integers: freq * q >= p * antecedent_freq for the
     threshold p / q.
     """
     itemsets = result.itemsets
     multi = itemsets.where(F.size("items") >= 2)
-    longest = multi.agg(F.max(F.size("items"))).first()[0] or 0
-    if longest > max_itemset_size:
-        raise ValueError(f"an itemset has {longest} items; raise max_itemset_size to enumerate its "
-                         f"{2 ** longest - 2} splits")
     threshold = Fraction(str(min_confidence))
     splits = (multi.select("items", "freq",
-                           F.explode(F.expr("sequence(1, shiftleft(1, size(items)) - 2)")).alias("mask"))
+                           F.explode(F.expr("sequence(1L, shiftleft(1L, size(items)) - 2L)")).alias("mask"))
               .select(_split("items", "mask", 1).alias("antecedents"),
                       _split("items", "mask", 0).alias("consequents"), "freq"))
     counts = itemsets.select("items", "freq")
@@ -147,20 +141,28 @@ def top_rules(metrics: DataFrame, n: int = 10) -> DataFrame:
             .select("antecedents", "consequents", "support", "confidence", "lift"))
 
 
-def one_hot(baskets: DataFrame, items_col: str = "items", max_items: int = 1000) -> DataFrame:
+def one_hot(baskets: DataFrame, items_col: str = "items") -> DataFrame:
     """One boolean column per distinct item (sorted by code point), true when the basket holds it.
 
-    The vocabulary becomes the column list, so it is collected; it is checked
-    against ``max_items`` first instead of being cut short.
+    The vocabulary becomes the column list, so it is collected. Column names are
+    the items; where names differ only in letter case, from each other or from an
+    id column, all but the first in code-point order get a numbered suffix. The
+    exact item is in the column's metadata under ``item``.
     """
     clean = clean_baskets(baskets, items_col)
     vocabulary = clean.select(F.explode(items_col).alias("item")).distinct()
-    size = vocabulary.count()
-    if size > max_items:
-        raise ValueError(f"{size} distinct items exceed max_items={max_items}")
-    names = sorted(r.item for r in vocabulary.collect())
+    items = sorted(r.item for r in vocabulary.collect())
     id_cols = [c for c in clean.columns if c != items_col]
-    return clean.select(*id_cols, *[F.array_contains(items_col, F.lit(x)).alias(x) for x in names])
+    taken, columns = {c.lower() for c in id_cols}, []
+    reserved = {x.lower() for x in items}
+    for item in items:
+        name, number = item, 1
+        while name.lower() in taken or (number > 1 and name.lower() in reserved):
+            number += 1
+            name = f"{item}_{number}"
+        taken.add(name.lower())
+        columns.append(F.array_contains(items_col, F.lit(item)).alias(name, metadata={"item": item}))
+    return clean.select(*[F.col(c) for c in id_cols], *columns)
 
 
 def _uniform(seed: int, basket_id: Column, tag: str) -> Column:

@@ -10,6 +10,7 @@ other mean. Only the k centres travel to the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -48,20 +49,24 @@ def _means(assigned: DataFrame, features: Sequence[str], k: int) -> tuple[list[l
             sum(r.cost for r in rows))
 
 
-def refine(points: DataFrame, features: Sequence[str], centres: Sequence[Sequence[float]],
-           max_steps: int = 100) -> tuple[list[list[float]], float]:
+def refine(points: DataFrame, features: Sequence[str],
+           centres: Sequence[Sequence[float]]) -> tuple[list[list[float]], float]:
     """Lloyd steps until the centres equal the means of their own members.
 
-    Returns the final centres (means of a stable partition) and its cost.
+    Returns the final centres (means of a stable partition) and its cost. Each
+    step lowers the cost, so the loop ends; centres count as equal up to the
+    rounding of sums that were added in another order.
     """
     centres = [list(c) for c in centres]
     cost = float("inf")
-    for _ in range(max_steps):
+    while True:
         means, sizes, _ = _means(assign(points, features, centres), features, len(centres))
         updated = [m if m is not None else c for m, c in zip(means, centres)]
-        if updated == centres:
-            break
+        settled = all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
+                      for old, new in zip(centres, updated) for a, b in zip(old, new))
         centres = updated
+        if settled:
+            break
     _, _, cost = _means(assign(points, features, centres), features, len(centres))
     return centres, cost
 

@@ -40,7 +40,7 @@ def default_bucket_count(df: DataFrame) -> int:
 
 def gapless_number(df: DataFrame, order_cols: Sequence[str | Column], out_col: str,
                    partition_cols: Sequence[str] = (), proxy: Column | None = None,
-                   n_buckets: int | None = None, relative_error: float = 1e-3,
+                   n_buckets: int | None = None, relative_error: float | None = None,
                    boundaries_from: DataFrame | None = None) -> DataFrame:
     """Add ``out_col`` = 1, 2, ... n in ``order_cols`` order, per ``partition_cols`` group.
 
@@ -65,6 +65,8 @@ def gapless_number(df: DataFrame, order_cols: Sequence[str | Column], out_col: s
             proxy = F.col(first).cast("double")
     n_buckets = n_buckets or default_bucket_count(df)
 
+    if relative_error is None:
+        relative_error = 0.25 / n_buckets  # buckets shrink as their number grows
     with_proxy = df.withColumn(_PROXY, proxy)
     sampled = with_proxy if boundaries_from is None else boundaries_from.select(proxy.alias(_PROXY))
     probabilities = [i / n_buckets for i in range(1, n_buckets)]

@@ -204,3 +204,33 @@ def drilldown_from_lines(clean: DataFrame, country: str = "United Kingdom", year
                  F.sum("total_sales").cast(MONEY).alias("monthly_sales"))
             .orderBy("month", "day", F.desc("total_quantity"), F.asc_nulls_first("description"))
             .limit(n))
+
+
+def sales_cube(star: StarSchema) -> DataFrame:
+    """Totals for all eight subsets of country, year and quarter; a null column means all its values.
+
+    Lines are summed per invoice first, so the eightfold expansion works on
+    invoices and not on lines.
+    """
+    facts = star.facts.groupBy("customer_id", "time_id", "invoice_no").agg(F.sum("total_sales").alias("sales"))
+    invoices = (facts.join(star.customers.select("customer_id", "country"), "customer_id")
+                .join(star.days.select("time_id", "year", "quarter"), "time_id"))
+    return invoices.cube("country", "year", "quarter").agg(
+        F.sum("sales").cast("decimal(38,4)").alias("total_sales"),
+        F.count_distinct("customer_id").alias("n_customers"), F.count_distinct("invoice_no").alias("n_invoices"))
+
+
+def product_quarter_sales(tables: dict[str, DataFrame]) -> DataFrame:
+    """Units and sales per product, country and quarter, with the product's sales in all countries beside them."""
+    cells = tables["SalesFact"].groupBy("product_id", "customer_id", "time_id").agg(
+        F.sum("quantity").alias("quantity"), F.sum("total_sales").alias("sales"))
+    sold = (cells.join(tables["CustomerDim"].select("customer_id", "country"), "customer_id")
+            .join(tables["TimeDim"].select("time_id", "year", "quarter"), "time_id")
+            .groupBy("product_id", "country", "year", "quarter")
+            .agg(F.sum("quantity").cast("bigint").alias("total_quantity"),
+                 F.sum("sales").cast("decimal(38,4)").alias("total_sales")))
+    everywhere = F.sum("total_sales").over(Window.partitionBy("product_id", "year", "quarter"))
+    return sold.withColumn("all_countries_sales", everywhere.cast("decimal(38,4)")).join(
+        tables["ProductDim"].select("product_id", "stock_code", "description"), "product_id").select(
+        "product_id", "stock_code", "description", "country", "year", "quarter", "total_quantity",
+        "total_sales", "all_countries_sales")

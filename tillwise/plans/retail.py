@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import cleaning, olap, star
+from tillwise.functions.columns import with_sale_ts
+from tillwise.operators import cleaning, customers, olap, star
 from tillwise.session import checkpointed
 from tillwise.sources.tables import read_invoice_lines
 
@@ -108,8 +109,23 @@ def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retail_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales fact of the in-memory star; the dimensions are on the same StarSchema object."""
-    return star_schema(spark, data_dir).facts
+    """The sales fact of :func:`retail_star`."""
+    return retail_star(spark, data_dir)["SalesFact"]
+
+
+def retail_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The four star tables, each built and kept in the shared checkpoint folder, by warehouse name."""
+    return {name: checkpointed(table) for name, table in star_schema(spark, data_dir).tables().items()}
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, customers and invoices for every combination of country, year and quarter, with subtotals."""
+    return olap.sales_cube(star_schema(spark, data_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the customers who first bought in a month, how many bought again in each later month."""
+    return customers.cohort_retention(with_sale_ts(read_invoice_lines(spark, data_dir)))
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:

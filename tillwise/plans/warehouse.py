@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import wall_clock_seconds, with_sale_ts
 from tillwise.operators import cleaning, customers, olap
-from tillwise.operators.star import StarSchema, key_integrity, table_counts
+from tillwise.operators.star import StarSchema, key_integrity
 from tillwise.session import fresh_work_dir
 from tillwise.sources import staging, warehouse
-from tillwise.sources.tables import read_invoice_lines
+from tillwise.sources.tables import read_invoice_lines, table_path
 from tillwise.streaming import invoice_streams
 
 log = logging.getLogger(__name__)
@@ -143,8 +143,22 @@ def warehouse_query_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows found in each stored table after a load, against the rows built for it; raises if they differ."""
+    built = staged_star(spark, read_invoice_lines(spark, data_dir)).tables()
+    warehouse.init_warehouse(spark, DATABASE)
+    warehouse.load_warehouse(spark, built, DATABASE)
+    stored = warehouse.stored_tables(spark, DATABASE)
+    rows = [(name, built[name].count(), stored[name].count()) for name in warehouse.LOAD_ORDER]
+    wrong = [row for row in rows if row[1] != row[2]]
+    if wrong:
+        raise RuntimeError(f"stored tables differ from what was built (table, built, stored): {wrong}")
+    return spark.createDataFrame(rows, "table_name string, built_rows long, stored_rows long")
+
+
+def product_quarter_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's units and sales per country and quarter, next to all countries, from the stored star."""
     build_warehouse(spark, read_invoice_lines(spark, data_dir))
-    return table_counts(warehouse.stored_tables(spark, DATABASE))
+    return olap.product_quarter_sales(warehouse.stored_tables(spark, DATABASE))
 
 
 def invoice_line_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,11 +188,16 @@ def incremental_line_load(spark: SparkSession, data_dir: str, n_runs: int = 4) -
     return spark.read.parquet(f"{root}/staging")
 
 
+def _line_files(data_dir: str) -> str:
+    """The invoice table as a pattern, which a stream accepts for a single file and for a folder of parts alike."""
+    return f"{table_path(data_dir, 'invoice_lines')[:-1]}[t]"
+
+
 def stream_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the table once to a staging sink and return the sink's rows."""
     root = fresh_work_dir(spark, "line-stream")
-    query = invoice_streams.start_line_dedup(spark, data_dir, f"{root}/sink", f"{root}/checkpoint",
-                                             file_glob="invoice_lines.parquet")
+    query = invoice_streams.start_line_dedup(spark, _line_files(data_dir), f"{root}/sink",
+                                             f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/sink")
 
@@ -186,8 +205,8 @@ def stream_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_country_day_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the table once and return the final running totals per country and sale date."""
     root = fresh_work_dir(spark, "country-day-stream")
-    query = invoice_streams.start_country_day_sales(spark, data_dir, f"{root}/totals", f"{root}/checkpoint",
-                                                    file_glob="invoice_lines.parquet")
+    query = invoice_streams.start_country_day_sales(spark, _line_files(data_dir), f"{root}/totals",
+                                                    f"{root}/checkpoint")
     query.awaitTermination()
     return invoice_streams.read_latest_totals(spark, f"{root}/totals").select(
         "country", "sale_date", "total_sales", "n_lines")

@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw invoice lines, re-delivered copies included."""
-    return read_table(spark, data_dir, "invoice_lines").select(*INVOICE_COLUMNS)
+    return spark.read.schema(INVOICE_SCHEMA).parquet(table_path(data_dir, "invoice_lines")).select(*INVOICE_COLUMNS)
 
 
 def read_flower_samples(spark: SparkSession, data_dir: str) -> DataFrame:
