@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from tillwise.operators import neighbors
 from tillwise.plans import mining, mining_sql
 
 SQL_CASES = [
@@ -62,3 +65,34 @@ def test_kmeans_partition_is_stable(spark, sf_small):
     for r in assigned:
         d = {c: sum((r[f] - m[i]) ** 2 for i, f in enumerate(feats)) for c, m in centres.items()}
         assert d[r.cluster] <= min(d.values()) + 1e-9
+
+
+def test_neighbours_with_outliers_and_a_dense_cluster(spark):
+    """A dense cluster, repeated points and far outliers: exact answers from few comparisons."""
+    features = ["x", "y"]
+    rng = random.Random(7)
+    dense = [(rng.gauss(0, 0.01), rng.gauss(0, 0.01)) for _ in range(3000)]
+    repeated = [(0.5, 0.5)] * 300
+    far = [(rng.uniform(-1e6, 1e6), rng.uniform(-1e6, 1e6)) for _ in range(40)]
+    train = [(i, x, y, i % 3) for i, (x, y) in enumerate(dense + repeated + far)]
+    asked = dense[:40] + [(0.5, 0.5)] + [(x + 1.0, y) for x, y in far]
+    rows = spark.createDataFrame(train, "sample_id long, x double, y double, target int")
+    queries = spark.createDataFrame(asked, "x double, y double")
+    found = {}
+    for r in neighbors.knn_neighbours(rows, queries, features).collect():
+        found.setdefault((r.x, r.y), []).append((r.distance2, r.neighbour_id))
+    for x, y in asked:
+        nearest = sorted(((x - a) * (x - a) + (y - b) * (y - b), i) for i, a, b, _ in train)[:5]
+        assert sorted(found[x, y]) == nearest
+
+    cells, levels = neighbors.split_into_cells(rows.withColumn("_tid", rows.sample_id), features)
+    points = queries.toDF("q_x", "q_y").distinct()
+    pairs = neighbors.cells_in_reach(points, levels, features, k=5).join(cells.where("x <> 0.5"), "_cell").count()
+    assert pairs < 0.1 * len(asked) * len(train)
+
+
+def test_neighbours_when_fewer_than_k_rows_are_eligible(spark):
+    rows = spark.createDataFrame([(1, 0.0, 0, 1), (2, 1.0, 0, 2), (3, 2.0, 1, 2)],
+                                 "sample_id long, x double, target int, fold int")
+    found = neighbors.knn_neighbours(rows, rows, ["x"], group_col="fold").collect()
+    assert sorted((r.x, r.neighbour_id) for r in found) == [(0.0, 2), (0.0, 3), (1.0, 1), (2.0, 1)]

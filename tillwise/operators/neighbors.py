@@ -8,18 +8,19 @@ Work is cut down before any pairing:
   map-side before shuffling, so a point repeated a million times costs k rows).
 * Queries are answered once per distinct test point and joined back.
 
-Pairs then come from an equi-join on a grid: every training point sits in one
-cell of side h, every test point asks for the 3^d cells around its own. Those
-candidates hold every training point closer than the distance from the test
-point to the outside of that block, so a test point whose k-th candidate is
-strictly closer than that margin has its exact answer. The rest move to a grid
-with cells ``growth`` times as wide, until a cell is wider than the spread of all points,
-where the block holds every training point and the answer is exact.
+Training rows are then cut into cells, level by level: a cell with more than
+``CELL_ROWS`` rows is split at the quantiles of its widest feature, so dense
+regions get small cells and outliers share large ones. Every level keeps one
+row per cell: its tight bounding box and its number of rows.
+
+A query walks down these levels by equi-joins on the parent cell. The farthest
+corners of the boxes it has reached bound the distance of its k-th neighbour,
+and cells whose box starts beyond that bound are left out. Only the rows of the
+last cells that remain are compared with the query.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +28,13 @@ from pyspark.sql import functions as F
 
 from tillwise.session import checkpointed
 
+# Cells with more training rows than this are split further.
+CELL_ROWS = 32
+# Shares of a cell's rows at which it is cut.
+CUT_SHARES = [i / 8 for i in range(1, 8)]
+# Nearest cells that an approximate search follows at each level.
+BEAM_CELLS = 8
+
 
 def _dist2(features: Sequence[str], left: str, right: str) -> Column:
     total = None
@@ -45,131 +53,136 @@ def reduce_training(train: DataFrame, features: Sequence[str], k: int, id_col: s
             .where(F.col("_r") <= k).drop("_r"))
 
 
-def _grid_scale(train: DataFrame, features: Sequence[str], k: int, per_block: int) -> tuple[float, int]:
-    """Cell side so that a block of 3^d cells holds about ``per_block * k`` training points.
+def _slab(value: Column, cuts: Column) -> Column:
+    """Number of the slab between ``cuts`` that holds ``value``.
 
-    Density is estimated over the central 90% range of each feature, so a few
-    far outliers do not inflate the cells.
+    A cut value that several quantiles share gets a slab of its own, so a cell
+    with two different values always splits, however often one of them repeats.
+    """
+    below = F.size(F.filter(cuts, lambda c: c < value))
+    up_to = F.size(F.filter(cuts, lambda c: c <= value))
+    return F.floor((below + up_to) / 2)
+
+
+def _cells(rows: DataFrame, features: Sequence[str], group_col: str | None) -> DataFrame:
+    """One row per cell: parent, rows (and rows of each group), bounding box, and how to split it."""
+    boxes = rows.groupBy("_parent", "_cell").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.min(f).alias(f"lo_{f}") for f in features], *[F.max(f).alias(f"hi_{f}") for f in features],
+        *[F.percentile_approx(f, CUT_SHARES, 1000).alias(f"cuts_{f}") for f in features])
+    widths = [F.col(f"hi_{f}") - F.col(f"lo_{f}") for f in features]
+    widest = F.greatest(*widths) if len(widths) > 1 else widths[0]
+    axis = F.coalesce(*[F.when(w == widest, F.lit(i)) for i, w in enumerate(widths)])
+    cuts = F.coalesce(*[F.when(w == widest, F.col(f"cuts_{f}")) for f, w in zip(features, widths)])
+    boxes = boxes.withColumns({"_axis": axis, "_cuts": cuts}).drop(*[f"cuts_{f}" for f in features])
+    if not group_col:
+        return boxes
+    sizes = rows.groupBy("_cell", group_col).agg(F.count(F.lit(1)).alias("_size"))
+    by_group = sizes.groupBy("_cell").agg(
+        F.map_from_entries(F.collect_list(F.struct(group_col, "_size"))).alias("_group_rows"))
+    return boxes.join(by_group, "_cell")
+
+
+def split_into_cells(train: DataFrame, features: Sequence[str],
+                     group_col: str | None = None) -> tuple[DataFrame, list[DataFrame]]:
+    """Training rows with their last cell, and the cells of every level from the top.
+
+    A cell splits while it holds more than ``CELL_ROWS`` rows and two different
+    points; the loop ends when no such cell is left.
+    """
+    rows = train.select("*", F.lit("").alias("_parent"), F.lit("all").alias("_cell"))
+    levels = []
+    while True:
+        # Each level reads the one before, so both tables are checkpointed to
+        # shared storage: a lost executor does not replay earlier levels.
+        rows = checkpointed(rows)
+        level = checkpointed(_cells(rows, features, group_col))
+        levels.append(level.drop("_axis", "_cuts"))
+        several_points = F.greatest(*[F.col(f"hi_{f}") > F.col(f"lo_{f}") for f in features], F.lit(False))
+        crowded = level.where((F.col("_rows") > CELL_ROWS) & several_points).select("_cell", "_axis", "_cuts")
+        if crowded.isEmpty():
+            return rows.drop("_parent"), levels
+        value = F.coalesce(*[F.when(F.col("_axis") == i, F.col(f)) for i, f in enumerate(features)])
+        child = F.concat_ws(".", "_cell", _slab(value, F.col("_cuts")).cast("string"))
+        rows = rows.join(crowded, "_cell", "left").select(
+            *train.columns, F.col("_cell").alias("_parent"),
+            F.when(F.col("_axis").isNull(), F.col("_cell")).otherwise(child).alias("_cell"))
+
+
+def _box_distances(features: Sequence[str]) -> tuple[Column, Column]:
+    """Squared distances from a query to the nearest and the farthest place of a cell's box.
+
+    Terms are summed in the order of :func:`_dist2`, so rounding can't put a
+    row nearer than its box.
     """
-    probes = train.approxQuantile(list(features), [0.05, 0.95], 0.01)
-    n = train.count()
-    spreads = [hi - lo for lo, hi in probes if lo is not None and hi is not None and hi > lo]
-    if n == 0 or not spreads:
-        return 1.0, n
-    volume = 1.0
-    for spread in spreads:
-        volume *= spread
-    density = n / volume
-    d = len(features)
-    return max((per_block * k / density) ** (1.0 / d) / 3.0, 1e-9), n
-
-
-def _span(train: DataFrame, queries: DataFrame, features: Sequence[str]) -> float:
-    aggs = [agg(f).alias(f"{f}_{name}") for f in features for name, agg in (("lo", F.min), ("hi", F.max))]
-    a, b = train.agg(*aggs).first(), queries.agg(*aggs).first()
-    spans = []
+    near = far = None
     for f in features:
-        lows = [v for v in (a[f"{f}_lo"], b[f"{f}_lo"]) if v is not None]
-        highs = [v for v in (a[f"{f}_hi"], b[f"{f}_hi"]) if v is not None]
-        if lows and highs:
-            spans.append(max(highs) - min(lows))
-    return max(spans) if spans else 0.0
-
-
-def _candidates(points: DataFrame, train: DataFrame, features: Sequence[str], h: float,
-                group_col: str | None) -> DataFrame:
-    """Training rows in the 3^d cells around each query point, with squared distances."""
-    d = len(features)
-    offsets = F.array(*[F.array(*[F.lit(o) for o in off])
-                        for off in itertools.product((-1, 0, 1), repeat=d)])
-    q = points.select(*[F.col(f).alias(f"q_{f}") for f in features],
-                      *([F.col(group_col).alias("q_group")] if group_col else []),
-                      F.explode(offsets).alias("_off"))
-    q = q.select("*", *[(F.floor(F.col(f"q_{f}") / h) + F.col("_off")[i]).alias(f"c{i}")
-                        for i, f in enumerate(features)]).drop("_off")
-    t = train.select(*[F.col(f).alias(f"t_{f}") for f in features], "_tid", "_tlabel",
-                     *([F.col(group_col).alias("t_group")] if group_col else []),
-                     *[F.floor(F.col(f) / h).alias(f"c{i}") for i, f in enumerate(features)])
-    pairs = q.join(t, [f"c{i}" for i in range(d)])
-    if group_col:
-        pairs = pairs.where(F.col("q_group") != F.col("t_group"))
-    return pairs.withColumn("_d2", _dist2(features, "q_", "t_"))
+        q, lo, hi = F.col(f"q_{f}"), F.col(f"lo_{f}"), F.col(f"hi_{f}")
+        gap, reach = F.greatest(lo - q, q - hi, F.lit(0.0)), F.greatest(F.abs(q - lo), F.abs(q - hi))
+        near = gap * gap if near is None else near + gap * gap
+        far = reach * reach if far is None else far + reach * reach
+    return near, far
 
 
-def _margin2(features: Sequence[str], h: float) -> Column:
-    """Squared distance from a query point to the outside of its 3^d block of cells."""
-    gaps = []
-    for f in features:
-        x = F.col(f"q_{f}")
-        cell = F.floor(x / h)
-        gaps.append(F.least(x - (cell - 1) * h, (cell + 2) * h - x))
-    m = F.least(*gaps) if len(gaps) > 1 else gaps[0]
-    return m * m
+def cells_in_reach(queries: DataFrame, levels: Sequence[DataFrame], features: Sequence[str], k: int,
+                   group_col: str | None = None, exact: bool = True) -> DataFrame:
+    """The last cells that can hold one of the k nearest rows of each query point.
+
+    ``queries`` has columns ``q_<feature>`` (and ``q_group``). ``exact=False``
+    follows only the nearest few cells of each level that hold k rows together.
+    """
+    keys = [f"q_{f}" for f in features] + (["q_group"] if group_col else [])
+    near, far = _box_distances(features)
+    by_query = Window.partitionBy(*keys)
+    so_far = by_query.orderBy("_far", "_cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nearest_first = by_query.orderBy("_near", "_far", "_cell")
+    reached = queries.withColumn("_parent", F.lit(""))
+    rows = F.col("_rows")
+    if group_col:
+        rows = rows - F.coalesce(F.try_element_at("_group_rows", F.col("q_group")), F.lit(0))
+    for level in levels:
+        found = reached.join(level, "_parent").select(
+            *keys, "_cell", rows.alias("_rows"), near.alias("_near"), far.alias("_far")).where("_rows > 0")
+        enough = F.when(F.sum("_rows").over(so_far) >= k, F.col("_far"))
+        found = (found.withColumn("_enough", enough).withColumn("_bound", F.min("_enough").over(by_query))
+                 .where(F.col("_bound").isNull() | (F.col("_near") <= F.col("_bound"))))
+        if not exact:
+            before = nearest_first.rowsBetween(Window.unboundedPreceding, -1)
+            found = (found.withColumn("_place", F.row_number().over(nearest_first))
+                     .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+                     .where((F.col("_place") <= BEAM_CELLS) | (F.col("_before") < k)))
+        reached = found.select(*keys, F.col("_cell").alias("_parent"))
+    return reached.withColumnRenamed("_parent", "_cell")
 
 
 def knn_neighbours(train: DataFrame, queries: DataFrame, features: Sequence[str], k: int = 5,
                    id_col: str = "sample_id", label_col: str = "target", group_col: str | None = None,
-                   exact: bool = True, per_block: int = 10, max_levels: int = 64,
-                   growth: float = 2.0, final_pairs: int = 4_000_000) -> DataFrame:
+                   exact: bool = True) -> DataFrame:
     """The k nearest training rows of each distinct query point.
 
     Returns the query point's features (and group), the neighbour's id, label
     and squared distance. With ``group_col``, a query of group g only sees
     training rows of other groups (cross-validation folds in one pass).
-    ``exact=False`` stops as soon as a point has k candidates in its block.
-    Once the points still open times the training points is at most
-    ``final_pairs``, the next level uses cells wider than the spread of all
-    points, which settles every remaining point exactly in one step.
+    ``exact=False`` searches only the nearest cells. Features must be present
+    in every row.
     """
-    keys = [*features] + ([group_col] if group_col else [])
-    # Each level reads the previous one, so every level's state is checkpointed
-    # to the shared checkpoint folder: plans stay small and a lost executor
-    # does not replay earlier levels.
-    reduced = checkpointed(reduce_training(train, features, k, id_col, label_col, group_col)
-                           .withColumnsRenamed({id_col: "_tid", label_col: "_tlabel"}))
-    pending = checkpointed(queries.select(*keys).distinct())
-    h, n_train = _grid_scale(reduced, features, k, per_block)
-    span = _span(reduced, pending, features)
-    q_keys = [f"q_{f}" for f in features] + (["q_group"] if group_col else [])
-    rank = Window.partitionBy(*q_keys).orderBy("_d2", "_tid")
-    found = []
-    for level in range(max_levels):
-        covers_all = h > span
-        cand = _candidates(pending, reduced, features, h, group_col)
-        top = (cand.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= k)
-               .withColumn("_m2", _margin2(features, h)))
-        summary = Window.partitionBy(*q_keys)
-        top = (top.withColumn("_n", F.count(F.lit(1)).over(summary))
-               .withColumn("_kth", F.max("_d2").over(summary)))
-        if covers_all:
-            done = F.lit(True)
-        elif exact:
-            done = (F.col("_n") >= k) & (F.col("_kth") < F.col("_m2"))
-        else:
-            done = F.col("_n") >= k
-        top = checkpointed(top.withColumn("_done", done))
-        found.append(top.where("_done"))
-        unresolved = (top.where(~F.col("_done")).select(*q_keys).distinct())
-        answered = top.select(*q_keys).distinct()
-        # Query points with no candidate at all are unresolved too.
-        missing = pending.select(*[F.col(c).alias(f"q_{c}" if c != group_col else "q_group") for c in keys]) \
-            .join(answered, q_keys, "left_anti")
-        nxt = unresolved.unionByName(missing)
-        nxt = nxt.select(*[F.col(f"q_{f}").alias(f) for f in features],
-                         *([F.col("q_group").alias(group_col)] if group_col else []))
-        nxt = checkpointed(nxt)
-        open_points = 0 if covers_all else nxt.count()
-        if open_points == 0:
-            break
-        pending = nxt
-        h = span * 1.01 + 1e-9 if open_points * n_train <= final_pairs else h * growth
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    return result.select(*[F.col(f"q_{f}").alias(f) for f in features],
-                         *([F.col("q_group").alias(group_col)] if group_col else []),
-                         F.col("_tid").alias("neighbour_id"), F.col("_tlabel").alias("neighbour_label"),
-                         F.col("_d2").alias("distance2"))
+    reduced = (reduce_training(train, features, k, id_col, label_col, group_col)
+               .withColumnsRenamed({id_col: "_tid", label_col: "_tlabel"}))
+    rows, levels = split_into_cells(reduced, features, group_col)
+    points = queries.select(*[F.col(f).alias(f"q_{f}") for f in features],
+                            *([F.col(group_col).alias("q_group")] if group_col else [])).distinct()
+    keys = points.columns
+    members = rows.select("_cell", "_tid", "_tlabel", *[F.col(f).alias(f"t_{f}") for f in features],
+                          *([F.col(group_col).alias("t_group")] if group_col else []))
+    pairs = (cells_in_reach(checkpointed(points), levels, features, k, group_col, exact)
+             .join(members, "_cell").where(F.col("q_group") != F.col("t_group") if group_col else F.lit(True))
+             .select(*keys, "_tid", "_tlabel", _dist2(features, "q_", "t_").alias("_d2")))
+    rank = Window.partitionBy(*keys).orderBy("_d2", "_tid")
+    nearest = pairs.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= k)
+    return nearest.select(*[F.col(f"q_{f}").alias(f) for f in features],
+                          *([F.col("q_group").alias(group_col)] if group_col else []),
+                          F.col("_tid").alias("neighbour_id"), F.col("_tlabel").alias("neighbour_label"),
+                          F.col("_d2").alias("distance2"))
 
 
 def majority_vote(neighbours: DataFrame, keys: Sequence[str]) -> DataFrame:
