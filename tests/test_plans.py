@@ -37,3 +37,8 @@ def test_rollup_scan_is_pruned_and_filtered(spark, sf_small, capsys):
 def test_day_dimension_is_broadcast_in_star_join(spark, sf_small, capsys):
     plan = _plan(retail.star_join(spark, sf_small), capsys)
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_copies_are_removed_by_hashing(spark, sf_small, capsys):
+    plan = _plan(retail.valid_sales(spark, sf_small), capsys)
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from tillwise.operators import numbering
 from tillwise.plans import warehouse, warehouse_sql
 from tillwise.sources import staging
 from tillwise.sources.tables import read_invoice_lines
@@ -145,3 +146,24 @@ def test_query_suite_ranks_follow_each_report(spark, sf_small):
     assert top == expected
     assert {r.report for r in rows} == {"olap_rollup", "olap_drilldown", "olap_slice", "top_countries",
                                         "top_country_quarters"}
+
+
+def test_failed_refresh_keeps_the_previous_tables(spark, sf_small):
+    from tillwise.sources import warehouse as store
+    tables = warehouse.staged_star(spark, read_invoice_lines(spark, sf_small)).tables()
+    store.refresh_warehouse(spark, tables, "retail_dw_refresh")
+    before = rows_of_spark(spark.table("retail_dw_refresh.SalesFact"))
+    tables["TimeDim"] = tables["TimeDim"].withColumn("time_id", F.lit(10 ** 12))
+    with pytest.raises(Exception):
+        store.refresh_warehouse(spark, tables, "retail_dw_refresh")
+    assert_same_rows(rows_of_spark(spark.table("retail_dw_refresh.SalesFact")), before)
+    assert before and spark.sql("SHOW TABLES IN retail_dw_refresh").where("not isTemporary").count() == 4
+
+
+def test_codes_with_a_long_common_prefix_spread_over_buckets(spark):
+    codes = spark.range(2000).select(F.format_string("gift_0000_%05d", "id").alias("stock_code"))
+    bucket = numbering.text_bucket(codes, "stock_code", 10)
+    sizes = [r["count"] for r in codes.groupBy(bucket.alias("bucket")).count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 600
+    numbered = numbering.gapless_number(codes, ["stock_code"], "n", n_buckets=10).orderBy("stock_code").collect()
+    assert [r.n for r in numbered] == list(range(1, 2001))

@@ -34,8 +34,12 @@ def ts_literal(text: str) -> Column:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``line_no``; re-delivered copies count once."""
-    return lines.dropDuplicates(["line_no"])
+    """One row per line; re-delivered copies count once.
+
+    Copies are equal in every column, so whole rows are compared: that is a hash
+    aggregation, where keeping the first row of each ``line_no`` would sort.
+    """
+    return lines.distinct()
 
 
 def drop_null_keys(lines: DataFrame, key: str = "customer_id") -> DataFrame:
@@ -128,7 +132,7 @@ def shifted_customer_lines(raw: DataFrame, target: str = DEFAULT_TARGET) -> Data
 def valid_sales(raw: DataFrame, target: str = DEFAULT_TARGET) -> DataFrame:
     """The clean sales lines, one per ``line_no``, with their shifted time and line total."""
     kept = valid_sales_filter(trailing_window(shifted_customer_lines(raw, target), target))
-    return distinct_lines(line_total(kept)).select(*VALID_SALES_COLUMNS)
+    return distinct_lines(line_total(kept).select(*VALID_SALES_COLUMNS))
 
 
 def etl_audit(raw: DataFrame, target: str = DEFAULT_TARGET) -> DataFrame:

@@ -19,34 +19,36 @@ def classification_report(predictions: DataFrame, label_col: str = "target") ->
     """Precision, recall, F1 and support per class, plus macro and weighted averages.
 
     Classes are the union of true and predicted labels; an undefined ratio is
-    0; weighted means use true support. The per-class table is small (one row
-    per class), so the averages are computed from it directly.
+    0; weighted means use true support. Predictions are counted once per (true,
+    predicted) pair, and every row comes from that small table.
     """
-    truth = predictions.groupBy(F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("support"))
-    guessed = predictions.groupBy(F.col("prediction").alias("label")).agg(F.count(F.lit(1)).alias("predicted"))
-    hits = (predictions.where(F.col("prediction") == F.col(label_col))
-            .groupBy(F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("correct")))
-    per = (truth.join(guessed, "label", "full").join(hits, "label", "left")
-           .fillna(0, ["support", "predicted", "correct"]))
-    p = F.coalesce(F.try_divide(F.col("correct"), F.col("predicted")), F.lit(0.0)).cast("double")
-    r = F.coalesce(F.try_divide(F.col("correct"), F.col("support")), F.lit(0.0)).cast("double")
-    per = per.select(F.col("label").cast("string").alias("label"), p.alias("precision"), r.alias("recall"),
-                     F.col("support").cast("bigint"))
-    per = per.withColumn("f1", F.coalesce(F.try_divide(2 * F.col("precision") * F.col("recall"),
-                                                       F.col("precision") + F.col("recall")), F.lit(0.0)))
+    truth, guess, n = F.col(label_col), F.col("prediction"), F.col("n")
+    none = F.lit(0).cast("bigint")
+    pairs = predictions.groupBy(truth, guess).agg(F.count(F.lit(1)).alias("n"))
+    sides = pairs.select(F.explode(F.array(
+        F.struct(truth.cast("string").alias("label"), n.alias("support"), none.alias("predicted"),
+                 F.when(truth == guess, n).otherwise(none).alias("correct")),
+        F.struct(guess.cast("string").alias("label"), none.alias("support"), n.alias("predicted"),
+                 none.alias("correct")))).alias("side")).select("side.*")
+    counts = sides.groupBy("label").agg(*[F.sum(c).alias(c) for c in ("support", "predicted", "correct")])
+
+    def ratio(part, whole):
+        return F.coalesce(F.try_divide(part, whole), F.lit(0.0)).cast("double")
+
+    p, r = F.col("precision"), F.col("recall")
+    scores = ["precision", "recall", "f1"]
+    per_class = (counts.withColumn("precision", ratio(F.col("correct"), F.col("predicted")))
+                 .withColumn("recall", ratio(F.col("correct"), F.col("support")))
+                 .withColumn("f1", ratio(2 * p * r, p + r)))
     total = F.sum("support")
-    averages = per.agg(
-        F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),
-        F.try_divide(F.sum(F.col("precision") * F.col("support")), total).alias("wp"),
-        F.try_divide(F.sum(F.col("recall") * F.col("support")), total).alias("wr"),
-        F.try_divide(F.sum(F.col("f1") * F.col("support")), total).alias("wf"),
-        total.cast("bigint").alias("n"))
-    macro = averages.select(F.lit("macro avg").alias("label"), F.col("mp").alias("precision"),
-                            F.col("mr").alias("recall"), F.col("mf").alias("f1"), F.col("n").alias("support"))
-    weighted = averages.select(F.lit("weighted avg").alias("label"), F.col("wp").alias("precision"),
-                               F.col("wr").alias("recall"), F.col("wf").alias("f1"), F.col("n").alias("support"))
-    cols = ["label", "precision", "recall", "f1", "support"]
-    return per.select(*cols).unionByName(macro.select(*cols)).unionByName(weighted.select(*cols))
+    summary = per_class.agg(
+        F.collect_list(F.struct("label", *scores, "support")).alias("classes"),
+        F.struct(F.lit("macro avg").alias("label"), *[F.avg(s).alias(s) for s in scores],
+                 total.alias("support")).alias("macro"),
+        F.struct(F.lit("weighted avg").alias("label"),
+                 *[F.try_divide(F.sum(F.col(s) * F.col("support")), total).alias(s) for s in scores],
+                 total.alias("support")).alias("weighted"))
+    return summary.select(F.explode(F.concat("classes", F.array("macro", "weighted"))).alias("row")).select("row.*")
 
 
 def model_comparison(tree_accuracy: DataFrame, knn_accuracy: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Keys sampled for each bucket when text keys are cut into buckets.
+SAMPLED_PER_BUCKET = 50
+
 _PROXY = "_order_proxy"
 _BUCKET = "_order_bucket"
 _LOCAL = "_local_number"
@@ -24,13 +27,19 @@ _COUNT = "_bucket_rows"
 _OFFSET = "_bucket_offset"
 
 
-def string_order_proxy(c: Column) -> Column:
-    """A double that never decreases as the string grows in binary (code-point) order.
+def text_bucket(keys: DataFrame, column: str, n_buckets: int) -> Column:
+    """The bucket of a text key: how many cut points lie before it.
 
-    It reads the first six UTF-8 bytes as a big-endian number, so strings that
-    share those bytes tie and fall into the same bucket.
+    Cut points are whole keys from a random sample of about ``SAMPLED_PER_BUCKET``
+    distinct keys a bucket, so keys that share a long prefix still spread over all buckets.
     """
-    return F.conv(F.rpad(F.substring(F.hex(c), 1, 12), 12, "0"), 16, 10).cast("double")
+    keys = keys.select(column).where(F.col(column).isNotNull()).distinct()
+    share = min(1.0, SAMPLED_PER_BUCKET * n_buckets / max(keys.count(), 1))
+    sample = sorted(r[0] for r in keys.sample(share, seed=1).collect())
+    cuts = sorted({sample[i * len(sample) // n_buckets] for i in range(1, n_buckets)}) if sample else []
+    if not cuts:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda cut: cut < F.col(column)))
 
 
 def default_bucket_count(df: DataFrame) -> int:
@@ -47,7 +56,7 @@ def gapless_number(df: DataFrame, order_cols: Sequence[str | Column], out_col: s
     ``order_cols`` must order the rows of a group completely (ties get
     arbitrary but distinct numbers otherwise) and hold no nulls. ``proxy`` is a
     numeric column that never decreases along that order; by default it is the
-    first ordering column (numbers) or :func:`string_order_proxy` (text).
+    first ordering column. Text is cut at sampled keys instead (:func:`text_bucket`).
 
     Bucket boundaries only balance the work; any boundaries give the same
     numbers. ``boundaries_from`` may therefore name a cheaper DataFrame with the
@@ -55,25 +64,23 @@ def gapless_number(df: DataFrame, order_cols: Sequence[str | Column], out_col: s
     cleaning step) to sample them from.
     """
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    if proxy is None:
-        first = order_cols[0]
-        if not isinstance(first, str):
-            raise ValueError("give a proxy column when the first ordering key is an expression")
-        if isinstance(df.schema[first].dataType, T.StringType):
-            proxy = string_order_proxy(F.col(first))
-        else:
-            proxy = F.col(first).cast("double")
     n_buckets = n_buckets or default_bucket_count(df)
-
-    if relative_error is None:
-        relative_error = 0.25 / n_buckets  # buckets shrink as their number grows
-    with_proxy = df.withColumn(_PROXY, proxy)
-    sampled = with_proxy if boundaries_from is None else boundaries_from.select(proxy.alias(_PROXY))
-    probabilities = [i / n_buckets for i in range(1, n_buckets)]
-    cut_points = sampled.approxQuantile(_PROXY, probabilities, relative_error) if probabilities else []
-    splits = [float("-inf"), *sorted(set(cut_points)), float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol=_PROXY, outputCol=_BUCKET,
-                          handleInvalid="keep").transform(with_proxy)
+    first = order_cols[0]
+    if proxy is None and not isinstance(first, str):
+        raise ValueError("give a proxy column when the first ordering key is an expression")
+    if proxy is None and isinstance(df.schema[first].dataType, T.StringType):
+        sampled = df if boundaries_from is None else boundaries_from
+        bucketed = df.withColumn(_BUCKET, text_bucket(sampled, first, n_buckets))
+    else:
+        proxy = F.col(first).cast("double") if proxy is None else proxy
+        if relative_error is None:
+            relative_error = 0.25 / n_buckets  # buckets shrink as their number grows
+        sampled = (df if boundaries_from is None else boundaries_from).select(proxy.alias(_PROXY))
+        probabilities = [i / n_buckets for i in range(1, n_buckets)]
+        cut_points = sampled.approxQuantile(_PROXY, probabilities, relative_error) if probabilities else []
+        splits = [float("-inf"), *sorted(set(cut_points)), float("inf")]
+        bucketed = Bucketizer(splits=splits, inputCol=_PROXY, outputCol=_BUCKET,
+                              handleInvalid="keep").transform(df.withColumn(_PROXY, proxy)).drop(_PROXY)
 
     keys = [*partition_cols, _BUCKET]
     local = bucketed.withColumn(
@@ -87,4 +94,4 @@ def gapless_number(df: DataFrame, order_cols: Sequence[str | Column], out_col: s
         offsets = F.broadcast(offsets)
     return (local.join(offsets, keys)
             .withColumn(out_col, (F.col(_OFFSET) + F.col(_LOCAL)).cast("long"))
-            .drop(_PROXY, _BUCKET, _LOCAL, _OFFSET))
+            .drop(_BUCKET, _LOCAL, _OFFSET))

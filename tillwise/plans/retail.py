@@ -33,8 +33,8 @@ def star_schema(spark: SparkSession, data_dir: str) -> star.StarSchema:
 def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct lines that name a customer; nothing else is filtered."""
     raw = read_invoice_lines(spark, data_dir)
-    return cleaning.distinct_lines(cleaning.drop_null_keys(raw)).select(
-        "line_no", "invoice_no", "customer_id", "quantity", "unit_price")
+    return cleaning.distinct_lines(cleaning.drop_null_keys(raw).select(
+        "line_no", "invoice_no", "customer_id", "quantity", "unit_price"))
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,8 +77,7 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, database: str = DATABAS
     star = staged_star(spark, raw)
     tables = star.tables()
     check_keys(tables)
-    warehouse.init_warehouse(spark, database)
-    warehouse.load_warehouse(spark, tables, database)
+    warehouse.refresh_warehouse(spark, tables, database)
     stored = warehouse.stored_tables(spark, database)
     top = olap.top_countries(stored_star(stored)).collect()
     log.info("top countries after loading: %s", [(r.country, str(r.total_sales)) for r in top])
@@ -95,10 +94,9 @@ def stored_star(tables: dict[str, DataFrame]) -> StarSchema:
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reset, then append the built star; returns SalesFact as read back."""
+    """Replace the stored star by the one built; returns SalesFact as read back."""
     star = staged_star(spark, read_invoice_lines(spark, data_dir))
-    warehouse.init_warehouse(spark, DATABASE)
-    warehouse.load_warehouse(spark, star.tables(), DATABASE)
+    warehouse.refresh_warehouse(spark, star.tables(), DATABASE)
     return spark.table(f"{DATABASE}.SalesFact")
 
 
@@ -145,8 +143,7 @@ def warehouse_query_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows found in each stored table after a load, against the rows built for it; raises if they differ."""
     built = staged_star(spark, read_invoice_lines(spark, data_dir)).tables()
-    warehouse.init_warehouse(spark, DATABASE)
-    warehouse.load_warehouse(spark, built, DATABASE)
+    warehouse.refresh_warehouse(spark, built, DATABASE)
     stored = warehouse.stored_tables(spark, DATABASE)
     rows = [(name, built[name].count(), stored[name].count()) for name in warehouse.LOAD_ORDER]
     wrong = [row for row in rows if row[1] != row[2]]

@@ -38,9 +38,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables, set on the context if needed.
 
     It is read from the session: the context's checkpoint folder, else the
-    ``spark.checkpoint.dir`` setting. When neither names one, a folder under
-    the session's warehouse directory is used, which is the catalog's shared
-    storage on a cluster, so checkpoints never land on one machine's disk.
+    ``spark.checkpoint.dir`` setting. A local session that names neither uses a
+    folder under its warehouse directory. On a cluster that is an error, because
+    the default warehouse directory may lie on one machine's disk.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_checkpoints"
         log.warning("spark.checkpoint.dir is not set; checkpointing under %s", root)

@@ -30,17 +30,41 @@ def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def init_warehouse(spark: SparkSession, database: str = "retail_dw", root: str | None = None) -> None:
-    """Drop and recreate the four star tables, empty, in a new folder generation."""
+def _register(spark: SparkSession, database: str, generation: str, root: str | None, suffix: str = "") -> None:
+    """Point the four tables (named with ``suffix``) at the folders of one generation."""
     root = (root or f"{warehouse_root(spark)}/{database}_tables").rstrip("/")
-    generation = uuid.uuid4().hex[:12]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for table in LOAD_ORDER:
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
-        spark.sql(f"CREATE TABLE {database}.{table} ({WAREHOUSE_SCHEMAS[table]}) USING parquet "
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{table}{suffix}")
+        spark.sql(f"CREATE TABLE {database}.{table}{suffix} ({WAREHOUSE_SCHEMAS[table]}) USING parquet "
                   f"LOCATION '{root}/{table}/generation={generation}'")
 
 
+def init_warehouse(spark: SparkSession, database: str = "retail_dw", root: str | None = None) -> None:
+    """Drop and recreate the four star tables, empty, in a new folder generation."""
+    _register(spark, database, uuid.uuid4().hex[:12], root)
+
+
+def refresh_warehouse(spark: SparkSession, tables: dict[str, DataFrame], database: str = "retail_dw",
+                      root: str | None = None) -> None:
+    """Replace the contents of all four tables.
+
+    The new generation is loaded under names of its own and takes the tables'
+    names only when it is complete, so a load that fails leaves the previous
+    tables readable.
+    """
+    generation = uuid.uuid4().hex[:12]
+    suffix = f"_{generation}"
+    _register(spark, database, generation, root, suffix)
+    try:
+        load_warehouse(spark, tables, database, suffix)
+        _register(spark, database, generation, root)
+    finally:
+        for table in LOAD_ORDER:
+            # Only the temporary name goes; the files belong to an external table and stay.
+            spark.sql(f"DROP TABLE IF EXISTS {database}.{table}{suffix}")
+
+
 def column_listing(spark: SparkSession, database: str = "retail_dw") -> DataFrame:
     """One row per warehouse table and column: position from 1, name and SQL type."""
     rows = []
@@ -50,19 +74,21 @@ def column_listing(spark: SparkSession, database: str = "retail_dw") -> DataFram
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
 
 
-def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], database: str = "retail_dw") -> None:
+def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], database: str = "retail_dw",
+                   suffix: str = "") -> None:
     """Append each table, dimensions first, matching columns by name.
 
     Columns outside the declared schema are not stored; a missing column or a
     value that does not fit its type raises, and the error is not swallowed.
     """
     for table in LOAD_ORDER:
-        target = spark.table(f"{database}.{table}")
+        name = f"{database}.{table}{suffix}"
+        target = spark.table(name)
         df = tables[table]
         missing = [f.name for f in target.schema.fields if f.name not in df.columns]
         if missing:
             raise ValueError(f"{table} lacks columns {missing}")
-        df.select(*[F.col(f.name) for f in target.schema.fields]).write.insertInto(f"{database}.{table}")
+        df.select(*[F.col(f.name) for f in target.schema.fields]).write.insertInto(name)
 
 
 def stored_tables(spark: SparkSession, database: str = "retail_dw") -> dict[str, DataFrame]:

@@ -2,9 +2,9 @@
 
 Both jobs count each source line once, however late its copy arrives: a
 streaming de-duplication on ``line_no`` keeps the keys it has seen in the
-state store, which is saved with the query's checkpoint. On a cluster, use
-the RocksDB state store provider so that state larger than memory spills to
-local disk and is snapshotted to the checkpoint folder.
+state store, which is saved with the query's checkpoint. The streams keep it
+in RocksDB, so state larger than memory spills to local disk and is
+snapshotted to the checkpoint folder.
 
 Restarting a query from its checkpoint neither loses nor repeats a line: the
 file source records which files each micro-batch read, the file sink commits
@@ -25,9 +25,16 @@ from tillwise.sources.staging import STAGING_COLUMNS
 from tillwise.sources.tables import INVOICE_SCHEMA
 
 
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def read_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
                      file_glob: str = "*.parquet") -> DataFrame:
-    """Invoice lines as a stream of Parquet files in the folder ``source`` whose names match ``file_glob``."""
+    """Invoice lines as a stream of Parquet files in the folder ``source`` whose names match ``file_glob``.
+
+    Streams started in this session from here on keep their state on disk.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE_STORE)
     reader = spark.readStream.schema(INVOICE_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
