@@ -101,3 +101,58 @@ def test_one_hot_names_that_differ_in_case(spark, sf_small, tmp_path):
     assert out.columns == ["basket_id", "Basket_ID_2", "TEA", "Tea_2", "tea_3"]
     assert [f.metadata.get("item") for f in out.schema.fields[1:]] == ["Basket_ID", "TEA", "Tea", "tea"]
     assert baskets.basket_one_hot(spark, sf_small).count() > 0
+
+
+def test_customer_top_products(spark, sf_small, star, sales):
+    want = set()
+    for country, part in sales.groupby("country"):
+        totals = part.groupby("customer_id").total_sales.sum()
+        for rank, (spent, customer) in enumerate(sorted((-v, c) for c, v in totals.items())[:10], 1):
+            bought = part[part.customer_id == customer].dropna(subset="product_id").groupby("product_id").total_sales.sum()
+            want |= {(country, rank, customer, -spent, place, product, -value) for place, (value, product) in enumerate(
+                sorted((-v, p) for p, v in bought.items())[:10], 1)}
+    found = retail.customer_top_products(spark, sf_small).collect()
+    assert {(*r[:6], r.product_sales) for r in found} == want and len(found) == len(want)
+    codes = star["ProductDim"].set_index("product_id").stock_code
+    assert all(codes[r.product_id] == r.stock_code for r in found)
+
+
+def test_invoice_rules_at_work(spark, sf_small, star, sales):
+    """Coverage and recommendations against plain loops over all baskets, customers and rules."""
+    codes = sales.merge(star["ProductDim"][["product_id", "stock_code"]], how="left")
+    held = {key: set(part.stock_code.dropna()) for key, part in codes.groupby("invoice_no", dropna=False)}
+    rules = [(set(r.antecedents), set(r.consequents), r.confidence, r.lift)
+             for r in baskets.invoice_basket_rules(spark, sf_small).collect()]
+    assert rules
+
+    def count(items):
+        return sum(items <= basket for basket in held.values())
+
+    high = [a | c for a, c, _, _ in rules if count(a | c) * len(held) > count(a) * count(c)]
+    covered = sum(any(items <= basket for items in high) for basket in held.values())
+    assert rows(baskets.rule_basket_coverage(spark, sf_small)) == [
+        (len(high), len(held), covered, covered / len(held))]
+
+    want = {}
+    for customer, part in codes.groupby("customer_id"):
+        owned = set(part.stock_code.dropna())
+        for a, c, confidence, lift in rules:
+            if len(c) == 1 and a <= owned and not c & owned:
+                key = customer, *c
+                want[key] = tuple(map(max, want.get(key, (0, 0)), (confidence, lift)))
+    found = baskets.customer_recommendations(spark, sf_small).collect()
+    assert {(r.customer_id, r.stock_code): (r.confidence, r.lift) for r in found} == want and len(found) == len(want)
+
+
+def test_coverage_and_recommendations_of_made_up_baskets(spark):
+    # Made-up baskets: tea and milk go together, salt goes with everything (lift 1).
+    table = spark.createDataFrame([(1, ["milk", "salt", "tea"]), (2, ["milk", "salt", "tea"]), (3, ["salt"]), (4, ["salt"])],
+                                  "basket_id long, items array<string>")
+    rules = basket_ops.association_rules(basket_ops.frequent_itemsets(table, 0.5), 0.5)
+    n_rules, n_baskets, n_covered, coverage = basket_ops.rule_coverage(table, rules, 4).first()
+    assert (n_baskets, n_covered, coverage) == (4, 2, 0.5) and n_rules == 6
+    bought = spark.createDataFrame([(7, "tea"), (7, "salt"), (7, "tea"), (8, "Tea"), (9, None)],
+                                   "customer_id long, stock_code string")
+    assert rows(basket_ops.recommendations(bought, rules)) == [(7, "milk", 1.0, 2.0)]
+    none = basket_ops.frequent_itemsets(table.where("false"), 0.5)
+    assert rows(basket_ops.rule_coverage(table.where("false"), basket_ops.association_rules(none), 0)) == [(0, 0, 0, 0.0)]

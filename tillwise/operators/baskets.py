@@ -82,8 +82,8 @@ def association_rules(result: ItemsetResult, min_confidence: float = 0.5) -> Dat
     """Every split of a frequent itemset into antecedents and consequents with enough confidence.
 
     An itemset of m items has 2^m - 2 splits, about as many as the subsets that
-    the itemset table already lists for it. Confidence is compared exactly as integers: freq * q >= p * antecedent_freq for the
-    threshold p / q.
+    the itemset table already lists for it. Confidence is compared exactly as
+    integers: freq * q >= p * antecedent_freq for the threshold p / q.
     """
     itemsets = result.itemsets
     multi = itemsets.where(F.size("items") >= 2)
@@ -107,6 +107,11 @@ def association_rules(result: ItemsetResult, min_confidence: float = 0.5) -> Dat
                     (F.col("consequent_freq") / n).alias("consequent_support")))
 
 
+def lift() -> Column:
+    """A rule's confidence over the share of baskets that hold its consequents."""
+    return (F.col("confidence") / F.col("consequent_support")).alias("lift")
+
+
 def rule_metrics(rules: DataFrame) -> DataFrame:
     """The twelve numeric measures of each rule, from the three supports.
 
@@ -130,6 +135,50 @@ def rule_metrics(rules: DataFrame) -> DataFrame:
         ((s / a + s / c) / 2).alias("kulczynski"))
 
 
+def rule_coverage(baskets: DataFrame, rules: DataFrame, n_baskets: int, id_col: str = "basket_id",
+                  items_col: str = "items") -> DataFrame:
+    """One row: rules with a lift above 1, and the baskets that hold all items of at least one of them.
+
+    Lift is compared on counts, so that a rule at exactly 1 is never misjudged.
+    A basket meets only the rules whose first item it holds, and leaves the
+    semi-join at most once for each of its items.
+    """
+    exact = "decimal(19,0)"
+    lifted = rules.where(F.col("freq").cast(exact) * F.lit(n_baskets).cast(exact)
+                         > F.col("antecedent_freq").cast(exact) * F.col("consequent_freq").cast(exact))
+    needed = lifted.select(F.array_sort(F.concat("antecedents", "consequents")).alias("needed")).distinct()
+    held = baskets.select(id_col, items_col, F.explode(items_col).alias("item"))
+    covered = held.join(needed, (F.col("item") == F.col("needed")[0])
+                        & (F.size(F.array_except("needed", items_col)) == 0), "left_semi").select(id_col).distinct()
+    return (lifted.agg(F.count(F.lit(1)).alias("n_rules"))
+            .crossJoin(covered.agg(F.count(F.lit(1)).alias("n_covered")))
+            .select("n_rules", F.lit(n_baskets).cast("bigint").alias("n_baskets"), "n_covered",
+                    F.lit(0.0).alias("coverage") if n_baskets == 0
+                    else (F.col("n_covered") / F.lit(float(n_baskets))).alias("coverage")))
+
+
+def recommendations(purchases: DataFrame, rules: DataFrame, customer_col: str = "customer_id",
+                    item_col: str = "stock_code") -> DataFrame:
+    """Items that rules with one consequent suggest to customers who never bought them.
+
+    A rule applies to a customer who has bought all its antecedents, at any
+    time, and not its consequent. Each suggested item carries the highest
+    confidence and lift among the customer's applying rules. Only items that
+    rules mention are gathered per customer; they are frequent ones, whose
+    number is bounded by the support threshold, however much a customer buys.
+    """
+    single = rules.where(F.size("consequents") == 1).select(
+        "antecedents", F.col("consequents")[0].alias("suggested"), "confidence", lift())
+    mentioned = single.select(F.explode(F.concat("antecedents", F.array("suggested"))).alias(item_col)).distinct()
+    owned = (purchases.select(customer_col, item_col).join(mentioned, item_col, "left_semi")
+             .groupBy(customer_col).agg(F.collect_set(item_col).alias("owned")))
+    applying = owned.select(customer_col, "owned", F.explode("owned").alias("item")).join(
+        single, (F.col("item") == F.col("antecedents")[0])
+        & (F.size(F.array_except("antecedents", "owned")) == 0) & ~F.array_contains("owned", F.col("suggested")))
+    return applying.groupBy(customer_col, F.col("suggested").alias(item_col)).agg(
+        F.max("confidence").alias("confidence"), F.max("lift").alias("lift"))
+
+
 def top_itemsets(itemsets: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` itemsets with the highest support; ties by items, element by element."""
     return itemsets.orderBy(F.desc("support"), "items").limit(n).select("items", "support")

@@ -20,6 +20,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.session import checkpointed
+
 
 def _distance2(features: Sequence[str], centre: Sequence[float]) -> Column:
     total = None
@@ -114,9 +116,9 @@ def best_kmeans(points: DataFrame, features: Sequence[str], k: int, n_starts: in
 def kmeans_assign(points: DataFrame, features: Sequence[str], k: int = 3, n_starts: int = 10,
                   id_col: str = "sample_id") -> tuple[DataFrame, list[list[float]], float]:
     """Cluster per row for the best of ``n_starts`` starts; also returns centres and cost."""
-    cached = points.persist(StorageLevel.MEMORY_AND_DISK)
-    centres, cost = best_kmeans(cached, features, k, n_starts)
-    assigned = assign(cached, features, centres).drop("_distance2")
+    kept = checkpointed(points)
+    centres, cost = best_kmeans(kept, features, k, n_starts)
+    assigned = assign(kept, features, centres).drop("_distance2")
     return assigned, centres, cost
 
 

@@ -220,6 +220,29 @@ def sales_cube(star: StarSchema) -> DataFrame:
         F.count_distinct("customer_id").alias("n_customers"), F.count_distinct("invoice_no").alias("n_invoices"))
 
 
+def customer_top_products(star: StarSchema, n: int = 10) -> DataFrame:
+    """The ``n`` best customers of each country, with the ``n`` products each of them spends most on.
+
+    Facts are summed per customer and product first, and both rankings keep
+    only their first ``n`` rows before the shuffle, so neither a country with
+    most of the customers nor a customer with most of the sales fills a task.
+    A customer's total includes facts without a product; those are never ranked.
+    """
+    cells = checkpointed(star.unnumbered_facts.groupBy("customer_id", "product_id").agg(
+        F.sum("total_sales").cast(MONEY).alias("product_sales")))
+    totals = cells.groupBy("customer_id").agg(F.sum("product_sales").cast(MONEY).alias("customer_sales"))
+    in_country = Window.partitionBy("country").orderBy(F.desc("customer_sales"), "customer_id")
+    best = (totals.join(star.customers.select("customer_id", "country"), "customer_id")
+            .withColumn("customer_rank", F.row_number().over(in_country)).where(F.col("customer_rank") <= n))
+    of_customer = Window.partitionBy("customer_id").orderBy(F.desc("product_sales"), "product_id")
+    products = (cells.where(F.col("product_id").isNotNull()).join(best.select("customer_id"), "customer_id", "left_semi")
+                .withColumn("product_rank", F.row_number().over(of_customer)).where(F.col("product_rank") <= n))
+    return (best.join(products, "customer_id")
+            .join(star.products.select("product_id", "stock_code", "description"), "product_id")
+            .select("country", "customer_rank", "customer_id", "customer_sales", "product_rank", "product_id",
+                    "stock_code", "description", "product_sales"))
+
+
 def product_quarter_sales(tables: dict[str, DataFrame]) -> DataFrame:
     """Units and sales per product, country and quarter, with the product's sales in all countries beside them."""
     cells = tables["SalesFact"].groupBy("product_id", "customer_id", "time_id").agg(

@@ -5,13 +5,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import baskets as ops
 from tillwise.operators import cleaning
-from tillwise.session import fresh_work_dir
+from tillwise.session import checkpointed, fresh_work_dir
 from tillwise.sources.rules_export import read_rules_csv, write_rules_csv
 from tillwise.sources.tables import read_grocery_baskets, read_invoice_lines
 
@@ -19,12 +18,13 @@ log = logging.getLogger(__name__)
 
 MIN_SUPPORT = 0.2
 MIN_CONFIDENCE = 0.5
+INVOICE_MIN_SUPPORT = 0.01
 
 
 def mine(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> ops.ItemsetResult:
-    """Frequent itemsets, kept in memory because rule generation reads them three times."""
+    """Frequent itemsets, checkpointed because rule generation reads them three times."""
     result = ops.frequent_itemsets(baskets, min_support)
-    result.itemsets = result.itemsets.persist(StorageLevel.MEMORY_AND_DISK)
+    result.itemsets = checkpointed(result.itemsets)
     return result
 
 
@@ -81,8 +81,7 @@ def run_basket_rules_report(spark: SparkSession, baskets: DataFrame, out_dir: st
                             top_n: int = 5) -> BasketRulesReport:
     """The whole market-basket job: itemsets, rules, the CSV by lift and the best rules."""
     result = mine(baskets, min_support)
-    metrics = ops.rule_metrics(ops.association_rules(result, min_confidence))
-    metrics = metrics.persist(StorageLevel.MEMORY_AND_DISK)
+    metrics = checkpointed(ops.rule_metrics(ops.association_rules(result, min_confidence)))
     itemset_count = result.itemsets.count()
     csv_path = write_rules_csv(metrics, out_dir)
     best = ops.top_rules(metrics, top_n).collect()
@@ -107,11 +106,26 @@ def invoice_baskets(clean: DataFrame) -> DataFrame:
     return clean.groupBy("invoice_no").agg(F.collect_set("stock_code").alias("items"))
 
 
-def invoice_basket_rules(spark: SparkSession, data_dir: str, min_support: float = 0.01,
-                         min_confidence: float = 0.5) -> DataFrame:
+def invoice_basket_rules(spark: SparkSession, data_dir: str, min_support: float = INVOICE_MIN_SUPPORT,
+                         min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules between products bought on the same invoice of clean sales lines."""
-    clean = cleaning.valid_sales(read_invoice_lines(spark, data_dir))
-    result = mine(invoice_baskets(clean), min_support)
-    rules = ops.association_rules(result, min_confidence)
-    return rules.select("antecedents", "consequents", "support", "confidence",
-                        (F.col("confidence") / F.col("consequent_support")).alias("lift"))
+    baskets = checkpointed(invoice_baskets(cleaning.valid_sales(read_invoice_lines(spark, data_dir))))
+    rules = ops.association_rules(mine(baskets, min_support), min_confidence)
+    return rules.select("antecedents", "consequents", "support", "confidence", ops.lift())
+
+
+def rule_basket_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many invoices hold all products of at least one invoice rule with a lift above 1."""
+    baskets = checkpointed(invoice_baskets(cleaning.valid_sales(read_invoice_lines(spark, data_dir))))
+    found = mine(baskets, INVOICE_MIN_SUPPORT)
+    rules = checkpointed(ops.association_rules(found, MIN_CONFIDENCE))
+    return ops.rule_coverage(baskets, rules, found.n_baskets, id_col="invoice_no")
+
+
+def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that the invoice rules suggest to each customer and the customer never bought."""
+    lines = checkpointed(cleaning.valid_sales(read_invoice_lines(spark, data_dir)).select(
+        "invoice_no", "customer_id", "stock_code"))
+    found = mine(checkpointed(invoice_baskets(lines)), INVOICE_MIN_SUPPORT)
+    rules = checkpointed(ops.association_rules(found, MIN_CONFIDENCE))
+    return ops.recommendations(lines, rules)

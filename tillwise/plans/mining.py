@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -259,11 +258,11 @@ def feature_clustering_report(spark, data_dir):
     One pool of seeded fits serves every k of the elbow, including the k used
     for the assignment.
     """
-    points = scaled_complete(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    points = checkpointed(scaled_complete(spark, data_dir))
     best = clustering.best_kmeans_for(points, FEATURE_COLUMNS, list(range(2, 11)), N_STARTS)
     centres, cost = best[N_CLUSTERS]
     assigned = clustering.assign(points, FEATURE_COLUMNS, centres).drop("_distance2")
-    assigned = assigned.persist(StorageLevel.MEMORY_AND_DISK)
+    assigned = checkpointed(assigned)
     ari = clustering.adjusted_rand_index(assigned).first()
     log.info("adjusted Rand index %.4f (%s); cost %.4f", ari.ari, ari.band, cost)
     log.info("elbow: %s", [(k, best[k][1]) for k in sorted(best)])
@@ -283,11 +282,11 @@ class ClassifierComparison:
 
 def run_classifier_comparison(spark, data_dir) -> ClassifierComparison:
     rows = split_rows(spark, data_dir)
-    tree_pred = _tree_predictions(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    knn_pred = _knn(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    tree_pred = checkpointed(_tree_predictions(rows))
+    knn_pred = checkpointed(_knn(rows))
     fold_rows = folds(spark, data_dir)
-    tree_folds = evaluation.fold_accuracy(tree_fold_predictions(fold_rows)).persist(StorageLevel.MEMORY_AND_DISK)
-    knn_folds = evaluation.fold_accuracy(knn_fold_predictions(fold_rows)).persist(StorageLevel.MEMORY_AND_DISK)
+    tree_folds = checkpointed(evaluation.fold_accuracy(tree_fold_predictions(fold_rows)))
+    knn_folds = checkpointed(evaluation.fold_accuracy(knn_fold_predictions(fold_rows)))
     comparison = evaluation.model_comparison(evaluation.accuracy(tree_pred), evaluation.accuracy(knn_pred))
     t = evaluation.cv_summary(tree_folds).select(F.col("mean_accuracy").alias("tree_cv_mean"),
                                                  F.col("spread").alias("tree_cv_spread"))

@@ -123,6 +123,11 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return olap.sales_cube(star_schema(spark, data_dir))
 
 
+def customer_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each country its ten best customers, and the ten products each of them spends most on."""
+    return olap.customer_top_products(star_schema(spark, data_dir))
+
+
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the customers who first bought in a month, how many bought again in each later month."""
     return customers.cohort_retention(with_sale_ts(read_invoice_lines(spark, data_dir)))
