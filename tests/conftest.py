@@ -66,9 +66,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, decimal.Decimal):
-        return float(v)
-    if isinstance(v, float):
+    if isinstance(v, (float, decimal.Decimal)):
         return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
@@ -78,7 +76,7 @@ def _norm(v):
 
 
 def _sort_key(row):
-    return tuple("" if x is None else repr(x) for x in row)
+    return tuple("" if x is None else repr(float(x)) if isinstance(x, decimal.Decimal) else repr(x) for x in row)
 
 
 def _close(a, b, rel=1e-9, abs_tol=1e-9) -> bool:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
-from tillwise.operators import neighbors
+from tillwise.operators import clustering, evaluation, neighbors, profiling
 from tillwise.plans import mining, mining_sql
 
 SQL_CASES = [
@@ -96,3 +97,48 @@ def test_neighbours_when_fewer_than_k_rows_are_eligible(spark):
                                  "sample_id long, x double, target int, fold int")
     found = neighbors.knn_neighbours(rows, rows, ["x"], group_col="fold").collect()
     assert sorted((r.x, r.neighbour_id) for r in found) == [(0.0, 2), (0.0, 3), (1.0, 1), (2.0, 1)]
+
+
+def test_exact_quantiles_of_many_distinct_values(spark):
+    """Skewed, constant, short and infinite columns, against numpy's linear interpolation."""
+    rng = np.random.default_rng(3)
+    columns = {"wide": rng.lognormal(0, 5, 5001), "ties": rng.integers(0, 4, 3000).astype(float), "one": np.array([7.5]),
+               "two": np.array([-1.0, 2.0]), "constant": np.full(50, 3.25), "endless": np.array([-np.inf, 0.0, 1.0, 2.0, np.inf])}
+    table = spark.createDataFrame([(name, float(v)) for name, values in columns.items() for v in values],
+                                  "name string, value double")
+    wanted = {"q10": 0.1, "q25": 0.25, "q50": 0.5, "q75": 0.75}
+    spark_own = {r.name: r[1:] for r in profiling.exact_quantiles(table, "name", wanted, n_buckets=40).collect()}
+    assert spark_own.keys() == columns.keys()
+    for name in columns.keys() - {"endless"}:
+        assert spark_own[name] == pytest.approx(np.quantile(columns[name], list(wanted.values())), rel=1e-12)
+    assert spark_own["endless"][1:] == (0.0, 1.0, 2.0)
+    assert profiling.exact_quantiles(table.where("false"), "name", wanted).count() == 0
+
+
+def test_agreement_of_fixed_labellings(spark):
+    """Labellings whose agreement is worked out by hand."""
+    def agreement(pairs):
+        return tuple(clustering.adjusted_rand_index(spark.createDataFrame(pairs, "target int, cluster int")).first())
+
+    assert agreement([(0, 2), (0, 2), (1, 0), (1, 0)]) == (1.0, "excellent")
+    # Cells 2, 1, 1, 2: 2 pairs agree, 3 + 3 of each side, 15 in all: (2 - 36/15) / (6 - 36/15).
+    mixed = [(0, 0), (0, 0), (0, 1), (1, 0), (1, 1), (1, 1)]
+    value, band = agreement(mixed)
+    assert value == pytest.approx(-1 / 9) and band == "moderate"
+    counts = clustering.cluster_vs_label(spark.createDataFrame(mixed, "target int, cluster int")).collect()
+    assert {(r.cluster, r.target): r.n for r in counts} == {(0, 0): 2, (1, 0): 1, (0, 1): 1, (1, 1): 2}
+
+
+def test_centres_are_the_means_of_separate_groups(spark):
+    points = [(i, c + d, -c + d) for i, (c, d) in enumerate((c, d) for c in (0.0, 10.0, 50.0) for d in (-0.5, 0.0, 0.5))]
+    table = spark.createDataFrame(points, "sample_id long, x double, y double")
+    assigned, _, cost = clustering.kmeans_assign(table, ["x", "y"], k=3, n_starts=3)
+    centres = clustering.centroid_table(assigned, ["x", "y"]).orderBy("x").collect()
+    assert [tuple(r) for r in centres] == [(0, 0.0, 0.0, 3), (1, 10.0, -10.0, 3), (2, 50.0, -50.0, 3)]
+    assert cost == pytest.approx(3.0)
+
+
+@pytest.mark.parametrize("tree, knn, winner", [(0.9, 0.8, "Decision Tree"), (0.8, 0.9, "KNN"), (0.9, 0.9, "Tie")])
+def test_model_comparison_names_the_winner(spark, tree, knn, winner):
+    one, two = (spark.createDataFrame([(a,)], "accuracy double") for a in (tree, knn))
+    assert tuple(evaluation.model_comparison(one, two).first()) == (tree, knn, winner)

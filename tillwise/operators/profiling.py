@@ -2,19 +2,23 @@
 
 Statistics are computed over present values (null and NaN ignored) in long
 form, one group per feature, so a single shuffle with map-side partial
-aggregation serves every feature. Exact quartiles use Spark's ``percentile``
-(linear interpolation between order statistics); measurements are recorded to
-one decimal, so the per-group value maps it keeps stay small.
+aggregation serves every feature. Exact quartiles interpolate linearly between
+order statistics, which are found with running counts over ordered buckets of
+values: no task holds all values of a feature.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import nan_to_null
+from tillwise.operators.numbering import default_bucket_count
+from tillwise.session import checkpointed
 
 # Class code to class name of the flower measurement table.
 CLASS_NAMES = {0: "setosa", 1: "versicolor", 2: "virginica"}
@@ -77,13 +81,48 @@ def _long_values(samples: DataFrame, columns: Sequence[str], name: str = "column
     return long.where(F.col("value").isNotNull())
 
 
+def exact_quantiles(values: DataFrame, name: str, wanted: Mapping[str, float],
+                    n_buckets: int | None = None) -> DataFrame:
+    """One row per ``name`` with its exact quantiles of ``value``, one column for each of ``wanted``.
+
+    Equal values are counted together first. The distinct ones are cut into
+    ordered buckets of about equal size, counted up inside each bucket and
+    shifted by the rows of earlier buckets; the values at the two ranks around
+    each quantile are then picked and interpolated.
+    """
+    counts = checkpointed(values.groupBy(name, "value").agg(F.count(F.lit(1)).alias("n")))
+    n_buckets = n_buckets or default_bucket_count(values)
+    cuts = counts.approxQuantile("value", [i / n_buckets for i in range(1, n_buckets)], 0.25 / n_buckets)
+    splits = [-math.inf, *sorted({c for c in cuts if math.isfinite(c)} or {0.0}), math.inf]
+    placed = Bucketizer(splits=splits, inputCol="value", outputCol="bucket").transform(counts)
+    of_name = Window.partitionBy(name)
+    buckets = placed.groupBy(name, "bucket").agg(F.sum("n").alias("rows")).select(
+        name, "bucket", F.sum("rows").over(of_name).alias("total"),
+        (F.sum("rows").over(of_name.orderBy("bucket")) - F.col("rows")).alias("earlier"))
+    through = F.col("earlier") + F.sum("n").over(Window.partitionBy(name, "bucket").orderBy("value"))
+    ranked = placed.join(buckets, [name, "bucket"]).withColumn("through", through)
+
+    picks, columns = [], []
+    for column, share in wanted.items():
+        place = (F.col("total") - 1) * F.lit(float(share))
+        for side, rank in (("low", F.floor(place)), ("high", F.ceil(place))):
+            holds = (F.col("through") > rank) & (F.col("through") - F.col("n") <= rank)
+            picks.append(F.max(F.when(holds, F.col("value"))).alias(f"{column}_{side}"))
+        low, high = F.col(f"{column}_low"), F.col(f"{column}_high")
+        columns.append(F.when(low == high, low).otherwise(
+            (F.ceil(place) - place) * low + (place - F.floor(place)) * high).alias(column))
+    return ranked.groupBy(name, "total").agg(*picks).select(name, *columns)
+
+
 def summary_stats(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per column."""
-    return (_long_values(samples, columns).groupBy("column_name").agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.percentile("value", 0.25).alias("q25"), F.percentile("value", 0.5).alias("q50"),
-        F.percentile("value", 0.75).alias("q75"), F.max("value").alias("max")))
+    values = _long_values(samples, columns)
+    quartiles = exact_quantiles(values, "column_name", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
+    return (values.groupBy("column_name").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+        .join(F.broadcast(quartiles), "column_name")  # one row per column
+        .select("column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max"))
 
 
 def approx_summary_stats(samples: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:
@@ -129,9 +168,8 @@ def correlation_matrix(samples: DataFrame, features: Sequence[str]) -> DataFrame
 
 def fences(samples: DataFrame, features: Sequence[str], whisker: float = 1.5) -> DataFrame:
     """Per feature: exact quartiles, IQR and the fences whisker * IQR beyond the box."""
-    return (_long_values(samples, features, "feature").groupBy("feature").agg(
-        F.percentile("value", 0.25).alias("q1"), F.percentile("value", 0.5).alias("median"),
-        F.percentile("value", 0.75).alias("q3"))
+    return (exact_quantiles(_long_values(samples, features, "feature"), "feature",
+                            {"q1": 0.25, "median": 0.5, "q3": 0.75})
         .withColumn("iqr", F.col("q3") - F.col("q1"))
         .withColumn("lower_fence", F.col("q1") - whisker * F.col("iqr"))
         .withColumn("upper_fence", F.col("q3") + whisker * F.col("iqr")))
