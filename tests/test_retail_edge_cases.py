@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from tillwise.operators import cleaning, olap
 from tillwise.operators.star import StarSchema
-from tillwise.sources.tables import INVOICE_SCHEMA
+from tillwise.plans import baskets, retail, warehouse
+from tillwise.sources.tables import INVOICE_SCHEMA, read_invoice_lines
 
 ARRIVED = dt.datetime(2012, 1, 1)
 # Made-up lines: (line_no, invoice, code, description, qty, sale time, price, customer, country).
@@ -57,3 +60,14 @@ def test_a_return_still_sets_the_shift(spark):
     without_1009 = [line for line in LINES if line[1] != "1009"]
     star = StarSchema(cleaning.valid_sales(_raw(spark, without_1009)))
     assert sorted(r.time_id for r in star.facts.collect()) == [20240812, 20250201, 20250202, 20250505]
+
+
+@pytest.mark.parametrize("job", [
+    retail.sales_fact, retail.surrogate_keys, retail.olap_rollup, retail.etl_audit, retail.sales_cube,
+    retail.customer_top_products, retail.customer_cohort_retention, warehouse.customer_country_history,
+    baskets.invoice_basket_rules, baskets.rule_basket_coverage, baskets.customer_recommendations])
+def test_a_table_without_rows(spark, sf_small, tmp_path, job):
+    """Before the first sale arrives, jobs return no sales instead of failing."""
+    read_invoice_lines(spark, sf_small).where("false").write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    found = job(spark, str(tmp_path)).collect()
+    assert all(not value for row in found for value in row if isinstance(value, (int, float)))

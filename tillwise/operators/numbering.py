@@ -10,7 +10,8 @@ example after an executor is lost) gets exactly the same numbers.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -47,6 +48,11 @@ def default_bucket_count(df: DataFrame) -> int:
     return max(8, 4 * partitions)
 
 
+def bucket_splits(cut_points: Iterable[float]) -> list[float]:
+    """Limits of ordered buckets around the finite cut points; an empty table has none and is cut at 0."""
+    return [-math.inf, *sorted({c for c in cut_points if math.isfinite(c)} or {0.0}), math.inf]
+
+
 def gapless_number(df: DataFrame, order_cols: Sequence[str | Column], out_col: str,
                    partition_cols: Sequence[str] = (), proxy: Column | None = None,
                    n_buckets: int | None = None, relative_error: float | None = None,
@@ -78,8 +84,7 @@ def gapless_number(df: DataFrame, order_cols: Sequence[str | Column], out_col: s
         sampled = (df if boundaries_from is None else boundaries_from).select(proxy.alias(_PROXY))
         probabilities = [i / n_buckets for i in range(1, n_buckets)]
         cut_points = sampled.approxQuantile(_PROXY, probabilities, relative_error) if probabilities else []
-        splits = [float("-inf"), *sorted(set(cut_points)), float("inf")]
-        bucketed = Bucketizer(splits=splits, inputCol=_PROXY, outputCol=_BUCKET,
+        bucketed = Bucketizer(splits=bucket_splits(cut_points), inputCol=_PROXY, outputCol=_BUCKET,
                               handleInvalid="keep").transform(df.withColumn(_PROXY, proxy)).drop(_PROXY)
 
     keys = [*partition_cols, _BUCKET]

@@ -9,7 +9,6 @@ values: no task holds all values of a feature.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import nan_to_null
-from tillwise.operators.numbering import default_bucket_count
+from tillwise.operators.numbering import bucket_splits, default_bucket_count
 from tillwise.session import checkpointed
 
 # Class code to class name of the flower measurement table.
@@ -93,8 +92,7 @@ def exact_quantiles(values: DataFrame, name: str, wanted: Mapping[str, float],
     counts = checkpointed(values.groupBy(name, "value").agg(F.count(F.lit(1)).alias("n")))
     n_buckets = n_buckets or default_bucket_count(values)
     cuts = counts.approxQuantile("value", [i / n_buckets for i in range(1, n_buckets)], 0.25 / n_buckets)
-    splits = [-math.inf, *sorted({c for c in cuts if math.isfinite(c)} or {0.0}), math.inf]
-    placed = Bucketizer(splits=splits, inputCol="value", outputCol="bucket").transform(counts)
+    placed = Bucketizer(splits=bucket_splits(cuts), inputCol="value", outputCol="bucket").transform(counts)
     of_name = Window.partitionBy(name)
     buckets = placed.groupBy(name, "bucket").agg(F.sum("n").alias("rows")).select(
         name, "bucket", F.sum("rows").over(of_name).alias("total"),
