@@ -17,6 +17,7 @@ copies last, which keeps the only shuffle (on ``line_no``) as small as possible.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -129,10 +130,16 @@ def shifted_customer_lines(raw: DataFrame, target: str = DEFAULT_TARGET) -> Data
     return rebase_dates(with_sale_ts(drop_null_keys(raw)), target)
 
 
-def valid_sales(raw: DataFrame, target: str = DEFAULT_TARGET) -> DataFrame:
-    """The clean sales lines, one per ``line_no``, with their shifted time and line total."""
+def valid_sales(raw: DataFrame, target: str = DEFAULT_TARGET,
+                columns: Sequence[str] = VALID_SALES_COLUMNS) -> DataFrame:
+    """The clean sales lines, one per ``line_no``, with their shifted time and line total.
+
+    Removing copies compares every column that is kept, so all of them are read
+    and shuffled. A job that needs few names them in ``columns``; ``line_no``,
+    which tells lines apart, always stays.
+    """
     kept = valid_sales_filter(trailing_window(shifted_customer_lines(raw, target), target))
-    return distinct_lines(line_total(kept).select(*VALID_SALES_COLUMNS))
+    return distinct_lines(line_total(kept).select(*dict.fromkeys(["line_no", *columns])))
 
 
 def etl_audit(raw: DataFrame, target: str = DEFAULT_TARGET) -> DataFrame:

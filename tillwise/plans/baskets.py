@@ -97,6 +97,11 @@ def basket_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.metrics
 
 
+def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was bought by whom on which invoice, for every clean sales line."""
+    return cleaning.valid_sales(read_invoice_lines(spark, data_dir), columns=["invoice_no", "customer_id", "stock_code"])
+
+
 def invoice_baskets(clean: DataFrame) -> DataFrame:
     """One basket per invoice of clean lines: its distinct non-null stock codes.
 
@@ -109,14 +114,14 @@ def invoice_baskets(clean: DataFrame) -> DataFrame:
 def invoice_basket_rules(spark: SparkSession, data_dir: str, min_support: float = INVOICE_MIN_SUPPORT,
                          min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules between products bought on the same invoice of clean sales lines."""
-    baskets = checkpointed(invoice_baskets(cleaning.valid_sales(read_invoice_lines(spark, data_dir))))
+    baskets = checkpointed(invoice_baskets(purchases(spark, data_dir)))
     rules = ops.association_rules(mine(baskets, min_support), min_confidence)
     return rules.select("antecedents", "consequents", "support", "confidence", ops.lift())
 
 
 def rule_basket_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many invoices hold all products of at least one invoice rule with a lift above 1."""
-    baskets = checkpointed(invoice_baskets(cleaning.valid_sales(read_invoice_lines(spark, data_dir))))
+    baskets = checkpointed(invoice_baskets(purchases(spark, data_dir)))
     found = mine(baskets, INVOICE_MIN_SUPPORT)
     rules = checkpointed(ops.association_rules(found, MIN_CONFIDENCE))
     return ops.rule_coverage(baskets, rules, found.n_baskets, id_col="invoice_no")
@@ -124,8 +129,7 @@ def rule_basket_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that the invoice rules suggest to each customer and the customer never bought."""
-    lines = checkpointed(cleaning.valid_sales(read_invoice_lines(spark, data_dir)).select(
-        "invoice_no", "customer_id", "stock_code"))
+    lines = checkpointed(purchases(spark, data_dir))
     found = mine(checkpointed(invoice_baskets(lines)), INVOICE_MIN_SUPPORT)
     rules = checkpointed(ops.association_rules(found, MIN_CONFIDENCE))
     return ops.recommendations(lines, rules)

@@ -6,6 +6,8 @@ Every function takes ``(spark, data_dir)``, where ``data_dir`` holds
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,13 @@ from tillwise.session import checkpointed
 from tillwise.sources.tables import read_invoice_lines
 
 
-def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.valid_sales(read_invoice_lines(spark, data_dir))
+# What every report sums, and the country that it reports by.
+REPORT_COLUMNS = ["customer_id", "country", "quantity", "total_sales"]
+
+
+def clean_lines(spark: SparkSession, data_dir: str,
+                columns: Sequence[str] = cleaning.VALID_SALES_COLUMNS) -> DataFrame:
+    return cleaning.valid_sales(read_invoice_lines(spark, data_dir), columns=columns)
 
 
 def star_schema(spark: SparkSession, data_dir: str) -> star.StarSchema:
@@ -82,7 +89,7 @@ def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free product keys of the clean lines' stock codes, in code-point order."""
     raw = read_invoice_lines(spark, data_dir)
-    return star.surrogate_keys(cleaning.valid_sales(raw),
+    return star.surrogate_keys(cleaning.valid_sales(raw, columns=["stock_code"]),
                                boundaries_from=raw.where(F.col("stock_code").isNotNull()))
 
 
@@ -153,21 +160,22 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 # they equal the same reports over the star tables.
 
 def olap_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return olap.rollup_from_lines(clean_lines(spark, data_dir))
+    return olap.rollup_from_lines(clean_lines(spark, data_dir, [*REPORT_COLUMNS, "shifted_ts"]))
 
 
 def olap_drilldown(spark: SparkSession, data_dir: str, country: str = "United Kingdom",
                    year: int = 2025) -> DataFrame:
-    return olap.drilldown_from_lines(clean_lines(spark, data_dir), country, year)
+    return olap.drilldown_from_lines(clean_lines(
+        spark, data_dir, [*REPORT_COLUMNS, "shifted_ts", "stock_code", "description"]), country, year)
 
 
 def olap_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    return olap.slice_from_lines(clean_lines(spark, data_dir))
+    return olap.slice_from_lines(clean_lines(spark, data_dir, [*REPORT_COLUMNS, "stock_code", "description"]))
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return olap.top_countries_from_lines(clean_lines(spark, data_dir))
+    return olap.top_countries_from_lines(clean_lines(spark, data_dir, REPORT_COLUMNS))
 
 
 def top_country_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return olap.top_country_quarters_from_lines(clean_lines(spark, data_dir))
+    return olap.top_country_quarters_from_lines(clean_lines(spark, data_dir, [*REPORT_COLUMNS, "shifted_ts"]))
