@@ -172,7 +172,7 @@ def date_range(raw: DataFrame, target: str = DEFAULT_TARGET) -> DataFrame:
     """Latest original customer sale time, and first and last shifted dates of clean lines."""
     latest = raw.where(F.col("customer_id").isNotNull()).agg(
         F.max(parse_sale_ts("invoice_date")).alias("source_max"))
-    dates = valid_sales(raw, target).agg(
+    dates = valid_sales(raw, target, columns=["shifted_ts"]).agg(
         F.min(F.to_date("shifted_ts")).alias("first_date"),
         F.max(F.to_date("shifted_ts")).alias("last_date"))
     return latest.crossJoin(dates)

@@ -219,4 +219,5 @@ def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three customer segments by recency, frequency and spend of clean purchases."""
-    return customers.spend_segments(cleaning.valid_sales(read_invoice_lines(spark, data_dir)))
+    return customers.spend_segments(cleaning.valid_sales(
+        read_invoice_lines(spark, data_dir), columns=["customer_id", "invoice_no", "shifted_ts", "total_sales"]))
