@@ -139,6 +139,28 @@ def test_repeated_passages_go_from_later_documents(spark, odd_documents):
     assert line_alignment.drop_repeated_passages(odd_documents).columns == odd_documents.columns
 
 
+def test_passages_inside_lines_go_to_the_word(spark):
+    passage = prose(74, 50)
+    texts = [f"{prose(75, 40)} {passage} here ends", f"{prose(76, 30)} then\n{passage} and {prose(77, 20)}",
+             f"{prose(78, 30)} so {passage.rsplit(' ', 1)[0]} stays", f"{prose(75, 40)} {passage} here ends"]
+    got = {r.doc_id: (r.clean_text, r.removed_words) for r in line_alignment.cut_repeated_passages(documents(spark, texts)).collect()}
+    assert got == {0: (texts[0], 0), 1: (f"{prose(76, 30)} then\nand {prose(77, 20)}", 50), 2: (texts[2], 0), 3: ("", 92)}
+
+
+def test_repeated_passages_equal_full_search(spark):
+    draw = np.random.default_rng(9)
+    parts = [prose(200 + i, 12 + 9 * i) for i in range(12)]
+    texts = [" ".join(parts[i] for i in draw.integers(0, len(parts), 6)) for _ in range(60)]
+    seen, want = set(), {}
+    for i, words in enumerate(map(str.split, texts)):
+        windows = [tuple(words[k:k + 50]) for k in range(len(words) - 49)]
+        gone = {k + j for k, window in enumerate(windows) if window in seen for j in range(50)}
+        want[i] = [word for k, word in enumerate(words) if k not in gone]
+        seen.update(windows)
+    got = {r.doc_id: r.clean_text.split() for r in line_alignment.cut_repeated_passages(documents(spark, texts)).collect()}
+    assert got == want
+
+
 def test_near_duplicates_equal_all_pairs(spark, odd_documents):
     base = prose(80, 400).split()
     texts = [" ".join(base[:k] + ["new"] * (k // 40) + base[k + k // 40:]) for k in range(0, 400, 20)]

@@ -1,173 +1,190 @@
-"""Removal of lines that a document repeats from earlier documents, by pairwise alignment.
+"""Removal of passages that a document repeats from earlier documents, wherever in a line they start or end.
 
-Which documents to align follows from shared rare line hashes: every shortest
-run of lines with enough words is hashed, and a run that several documents hold
-links each of them to the first. A linked pair is aligned with patience diff:
-lines that are unique in both and stand in the same order are anchors, and
-equal lines around them extend them to blocks. Blocks with enough words are
-deleted from the later document, and what is left is aligned again, so that
-passages in another order are found too.
+A passage is repeated when a run of at least ``least_words`` words stands in an
+earlier document too. Every such run consists of windows of exactly that many
+words, so the windows that an earlier document holds, laid over one another,
+cover the repeated passages to the word.
 
-Only line hashes are compared; the texts are read once more at the end.
+Few windows need comparing. Each has a mark: the lowest hash among the shorter
+runs of words inside it. Equal windows have equal marks and neighbouring windows
+mostly share theirs, so a text has few marks. Only texts with a mark that another
+text has too are read again, and only their windows with such a mark are compared.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.storage import stored
 
+WORD = re.compile(r"\S+")
+#: Whether a code point is white space; none is from the last entry on.
+IS_SPACE = np.array([chr(i).isspace() for i in range(0x3002)])
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """One hash for each word: a polynomial of its code points, computed for all words at once."""
+    try:  # code points of one byte are the quicker ones
+        points = np.frombuffer(text.encode("latin-1"), dtype=np.uint8)
+        is_space = IS_SPACE.take(points)
+    except UnicodeEncodeError:
+        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        is_space = IS_SPACE.take(points, mode="clip")
+    letters = np.zeros(len(points) + 2, dtype=bool)
+    np.logical_not(is_space, out=letters[1:-1])
+    edges = np.flatnonzero(letters[1:] != letters[:-1])
+    if not len(edges):
+        return np.zeros(0, dtype=np.uint64)
+    lengths = edges[1::2] - edges[::2]
+    starts = np.cumsum(lengths) - lengths
+    powers = np.cumprod(np.full(lengths.max(), 0xA24BAED4963EE407, dtype=np.uint64))
+    places = np.arange(lengths.sum()) - np.repeat(starts, lengths)
+    return np.add.reduceat((points[letters[1:-1]] + np.uint64(1)) * powers.take(places), starts)
+
+
+def over_runs(values: np.ndarray, length: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """``join`` over every run of ``length`` values, by doubling; the two halves of a run may overlap."""
+    size = 1
+    while size < length:
+        step = min(size, length - size)
+        values = join(values[:-step], values[step:])
+        size += step
+    return values
+
+
+def joined_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """One hash for each pair of hashes, in this order."""
+    out = left * np.uint64(0x9E3779B97F4A7C15)
+    out += right
+    out ^= out >> np.uint64(32)
+    return out
+
+
+def in_windows(text: str, least_words: int, *joins: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> list[np.ndarray]:
+    """For each of ``joins``: the hashes of shorter runs joined over every window, one value for each first word.
+
+    ``np.minimum`` gives the marks of the windows and :func:`joined_hash` their hashes.
+    """
+    hashes = word_hashes(text)
+    if len(hashes) < least_words:
+        return [np.zeros(0, dtype=np.int64) for _ in joins]
+    inner = (least_words + 1) // 2
+    runs = over_runs(hashes, inner, joined_hash)
+    return [over_runs(runs, least_words - inner + 1, join).view(np.int64) for join in joins]
+
 
-def line_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and number of words of each line, white space at its ends aside."""
-    lines = text.split("\n")
-    return (np.array([xxhash.xxh64_intdigest(line.strip()) for line in lines], dtype=np.uint64).astype(np.int64),
-            np.array([len(line.split()) for line in lines], dtype=np.int32))
-
-
-def run_hashes(lines: np.ndarray, words: np.ndarray, least_words: int) -> np.ndarray:
-    """Hashes of every shortest run of lines with ``least_words`` words: one per first line that has one."""
-    total = np.concatenate([[0], np.cumsum(words)])
-    ends = np.searchsorted(total, total[:-1] + least_words)
-    starts = np.flatnonzero((ends < len(total)) & (words > 0))
-    return np.array([xxhash.xxh64_intdigest(lines[i:ends[i]].tobytes()) for i in starts],
-                    dtype=np.uint64).astype(np.int64)
-
-
-def patience_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]]:
-    """Blocks of ``later`` (start, end) that patience diff aligns with equal lines of ``earlier``."""
-    place = {line: i for i, line in enumerate(earlier)}
-    in_earlier, in_later = Counter(earlier), Counter(later)
-    unique = [(j, place[line]) for j, line in enumerate(later) if in_later[line] == 1 and in_earlier[line] == 1]
-    if not unique:  # only repeated lines are shared: the first of each will do
-        first = {}
-        for i, line in enumerate(earlier):
-            first.setdefault(line, i)
-        unique = [(j, first[line]) for j, line in enumerate(later) if line in first][:1]
-    # Longest increasing run of places: piles with their smallest tops, and links back.
-    tops: list[int] = []
-    top_pairs: list[int] = []
-    back: list[int] = []
-    for at, (_, i) in enumerate(unique):
-        pile = bisect_left(tops, i)
-        back.append(top_pairs[pile - 1] if pile else -1)
-        if pile == len(tops):
-            tops.append(i)
-            top_pairs.append(at)
+def without_windows(text: str, starts: np.ndarray | None, least_words: int) -> tuple[str, int]:
+    """``text`` without the windows that start at the given words (None: all words), and how many words went.
+
+    A single word at an end of a cut that belongs to a line of other text matches
+    by chance and stays, if enough words are cut without it. Of the white space on
+    both sides of a cut the side with more line breaks stays.
+    """
+    places = [m.span() for m in WORD.finditer(text)]
+    new_line = lambda i: "\n" in text[places[i - 1][1]:places[i][0]]
+    if starts is None:
+        return "", len(places)
+    change = np.zeros(len(places) + 1, dtype=np.int64)
+    np.add.at(change, starts, 1)
+    np.add.at(change, np.asarray(starts) + least_words, -1)
+    gone = np.concatenate([[False], np.cumsum(change[:-1]) > 0, [False]])
+    edges = np.flatnonzero(gone[1:] != gone[:-1]).tolist()
+    kept, done, removed = [], 0, 0
+    for first, end in zip(edges[::2], edges[1::2]):
+        if end - first > least_words and first and new_line(first + 1) and not new_line(first):
+            first += 1
+        if end - first > least_words and end < len(places) and new_line(end - 1) and not new_line(end):
+            end -= 1
+        removed += end - first
+        before = places[first - 1][1] if first else 0
+        after = places[end][0] if end < len(places) else len(text)
+        gaps = text[before:places[first][0]], text[places[end - 1][1]:after]
+        if first and end < len(places):
+            gap = max(gaps, key=lambda g: g.count("\n"))
         else:
-            tops[pile], top_pairs[pile] = i, at
-    anchors, at = [], top_pairs[-1] if top_pairs else -1
-    while at >= 0:
-        anchors.append(unique[at])
-        at = back[at]
-    blocks: list[tuple[int, int]] = []
-    done_later = done_earlier = 0
-    for j, i in reversed(anchors):
-        if j < done_later or i < done_earlier:
-            continue
-        start, before = j, i
-        while start > done_later and before > done_earlier and later[start - 1] == earlier[before - 1]:
-            start, before = start - 1, before - 1
-        end, after = j + 1, i + 1
-        while end < len(later) and after < len(earlier) and later[end] == earlier[after]:
-            end, after = end + 1, after + 1
-        blocks.append((start, end))
-        done_later, done_earlier = end, after
-    return blocks
-
-
-def repeated_lines(earlier: np.ndarray, later: np.ndarray, words: np.ndarray, least_words: int) -> list[int]:
-    """Places of the lines of ``later`` in blocks of at least ``least_words`` words shared with ``earlier``."""
-    known = set(run_hashes(earlier[0], earlier[1], least_words).tolist())
-    old, out = earlier[0].tolist(), []
-    left = [(0, len(later))]  # stretches of the later document that are not decided yet
-    while left:
-        start, end = left.pop()
-        part, part_words = later[start:end], words[start:end]
-        if not known.intersection(run_hashes(part, part_words, least_words).tolist()):
-            continue
-        large = [(a, b) for a, b in patience_blocks(old, part.tolist()) if part_words[a:b].sum() >= least_words]
-        if not large:  # anchors missed the shared run: align it by itself
-            total = np.concatenate([[0], np.cumsum(part_words)])
-            ends = np.searchsorted(total, total[:-1] + least_words)
-            for a in range(len(part)):
-                if ends[a] < len(total) and part_words[a] and \
-                        int(run_hashes(part[a:ends[a]], part_words[a:ends[a]], least_words)[0]) in known:
-                    large = [(a, int(ends[a]))]
-                    break
-        cuts = [0]
-        for a, b in large:
-            out += range(start + a, start + b)
-            cuts += [a, b]
-        cuts.append(end - start)
-        left += [(start + a, start + b) for a, b in zip(cuts[::2], cuts[1::2]) if a < b]
-    return out
+            gap = gaps[1] if first else gaps[0]
+        kept += [text[done:before], gap]
+        done = after
+    return "".join([*kept, text[done:]]), removed
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Lines to delete: ``doc_id, text_hash, lines`` for every document with repeated passages.
+    """What to delete: ``doc_id, text_hash, starts`` for every document with repeated passages.
 
-    ``lines`` holds the places (from 0) of lines in blocks of at least
-    ``least_words`` words that an earlier document (by id) also holds.
+    ``starts`` holds the places (from 0) of the first words of all windows of
+    ``least_words`` words that an earlier document (by id) also holds. It is null
+    when the whole text is a copy of an earlier one.
     """
-    @F.pandas_udf("lines array<long>, words array<int>, runs array<long>")
-    def hashed(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("array<long>")
+    def marked(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
+            yield pd.Series([np.unique(in_windows(text, least_words, np.minimum)[0]) for text in batch], dtype=object)
+
+    @F.pandas_udf("starts array<int>, windows array<long>")
+    def compared(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
             rows = []
-            for text in batch:
-                lines, words = line_hashes(text)
-                rows.append((lines, words, np.unique(run_hashes(lines, words, least_words))))
-            yield pd.DataFrame(rows, columns=["lines", "words", "runs"])
+            for text, shared in zip(*batch):
+                windows, marks = in_windows(text, least_words, joined_hash, np.minimum)
+                starts = np.flatnonzero(np.isin(marks, shared))
+                rows.append((starts.astype(np.int32), windows[starts]))
+            yield pd.DataFrame(rows, columns=["starts", "windows"])
 
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    lined = stored(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"),
-                               hashed(text).alias("h")).select("doc_id", "text_hash", "h.*"), "line-hashes")
-    # The first document with a run; documents are told apart by id and text.
-    runs = lined.select(F.struct("doc_id", "text_hash").alias("doc"), F.explode("runs").alias("run"))
-    firsts = runs.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where(
-        "first != last").select("run", "first")
-    pairs = runs.join(firsts, "run").where("doc != first").select("doc", "first").distinct()
-    lines = lined.select(F.struct("doc_id", "text_hash").alias("doc"), "lines", "words").dropDuplicates(["doc"])
-    aligned = pairs.join(lines, "doc").join(
-        lines.select(F.col("doc").alias("first"), F.col("lines").alias("old_lines"), F.col("words").alias("old_words")),
-        "first")
-
-    @F.pandas_udf("array<int>")
-    def repeated(old_lines: pd.Series, old_words: pd.Series, lines: pd.Series, words: pd.Series) -> pd.Series:
-        return pd.Series([repeated_lines((a, b), c, d, least_words) for a, b, c, d in zip(
-            old_lines, old_words, lines, words)], dtype=object)
-
-    found = aligned.select("doc", F.explode(repeated("old_lines", "old_words", "lines", "words")).alias("line"))
-    return found.groupBy("doc").agg(F.collect_set("line").alias("lines")).select("doc.*", "lines")
+    # Documents are told apart by id and text.
+    given = docs.select(F.struct(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash")).alias("doc"),
+                        text.alias("text"))
+    found = stored(given.select("doc", marked("text").alias("marks")).where(F.size("marks") > 0), "passage-marks")
+    # Copies go on as one: the first document with a text stands for all.
+    texts = found.groupBy("doc.text_hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    copies = found.select("doc").join(
+        texts.where("first != last"), F.col("doc.text_hash") == F.col("text_hash")).where("doc != first").select("doc").distinct()
+    marks = found.join(copies, "doc", "left_anti").dropDuplicates(["doc"]).select("doc", F.explode("marks").alias("mark"))
+    shared = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("mark")
+    suspects = marks.join(shared, "mark").groupBy("doc").agg(F.collect_list("mark").alias("marks"))
+    windows = stored(given.join(suspects, "doc").select("doc", compared("text", "marks").alias("w")).select(
+        "doc", F.explode(F.arrays_zip("w.starts", "w.windows")).alias("w")).select(
+        "doc", F.col("w.starts").alias("start"), F.col("w.windows").alias("window")), "passage-windows")
+    firsts = windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where(
+        "first != last").select("window", "first")
+    later = windows.join(firsts, "window").where("doc != first").groupBy("doc").agg(F.collect_set("start").alias("starts"))
+    return later.unionByName(copies.withColumn("starts", F.lit(None).cast("array<int>"))).select("doc.*", "starts")
 
 
 def cut_repeated_passages(docs: DataFrame, least_words: int = 50, clean_col: str = "clean_text",
-                          removed_col: str = "removed_lines") -> DataFrame:
+                          removed_col: str = "removed_words") -> DataFrame:
     """``docs`` (with ``doc_id`` and ``text``) and what stays of each text without repeated passages.
 
-    Adds ``clean_col`` and ``removed_col``, the number of lines deleted. The first
-    document with a passage keeps it.
+    Adds ``clean_col`` and ``removed_col``, the number of words deleted. The first
+    document with a passage keeps it. Words are what stands between white space;
+    how much white space doesn't count, letter case and punctuation do.
 
     Defined cases: a null or empty text repeats nothing. Rows equal in id and text
     are one document, and rows of one id with different texts come in a fixed
-    order. Passages below ``least_words`` words stay. Other columns stay as they are.
+    order. Passages below ``least_words`` words stay, and so do those that only
+    the document itself repeats. Other columns stay as they are.
     """
+    @F.pandas_udf("text string, words long")
+    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(None, 0) if text is None else without_windows(text, at, least_words)
+                             for text, at in zip(texts, starts)], columns=["text", "words"])
+
     cuts = repeated_passages(docs, least_words).select(
-        F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash"), "lines")
+        F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash"), "starts")
     packed = docs.select(F.struct("*").alias("row"))
     joined = packed.join(cuts, F.col("row.doc_id").eqNullSafe(F.col("cut_id"))
                          & (F.xxhash64(F.coalesce("row.text", F.lit(""))) == F.col("cut_hash")), "left")
-    kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("lines", i)), "\n")
-    return joined.select("row.*", F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(kept).alias(clean_col),
-                         F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias(removed_col))
+    # Only texts with something to cut are handed over.
+    is_cut = F.col("cut_hash").isNotNull()
+    done = joined.select("row", is_cut.alias("is_cut"), cut(F.when(is_cut, F.col("row.text")), "starts").alias("cut"))
+    return done.select("row.*", F.when(F.col("is_cut"), F.col("cut.text")).otherwise(F.col("row.text")).alias(clean_col),
+                       F.col("cut.words").alias(removed_col))
 
 
 def drop_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
@@ -176,9 +193,9 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     A document of which nothing but white space is left is dropped. ``n_chars``,
     where there is one, follows the text.
     """
-    cut = cut_repeated_passages(docs, least_words, "_clean_text", "_removed_lines")
-    left = cut.where((F.col("_removed_lines") == 0) | F.col("_clean_text").rlike(r"\S"))
+    cut = cut_repeated_passages(docs, least_words, "_clean_text", "_removed_words")
+    left = cut.where((F.col("_removed_words") == 0) | F.col("_clean_text").rlike(r"\S"))
     changed = {"text": F.col("_clean_text"), "n_chars": F.when(
-        F.col("_removed_lines") > 0, F.char_length("_clean_text")).otherwise(F.col("n_chars"))
+        F.col("_removed_words") > 0, F.char_length("_clean_text")).otherwise(F.col("n_chars"))
         if "n_chars" in docs.columns else None}
     return left.select(*[changed.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])

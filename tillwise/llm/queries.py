@@ -94,7 +94,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the passages that earlier documents hold, and how many lines went."""
+    """Every document's text without the passages that earlier documents hold, and how many words went."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_alignment.cut_repeated_passages(docs).select(
-        "doc_id", "removed_lines", F.col("clean_text").alias("text"))
+        "doc_id", "removed_words", F.col("clean_text").alias("text"))
