@@ -175,6 +175,11 @@ def test_near_duplicates_equal_all_pairs(spark, odd_documents):
     assert odd.loc[6, "class_id"] == 5 and odd.loc[[0, 1, 2, 4], "links"].eq(0).all()
 
 
+def test_pruning_misses_no_more_pairs_than_the_bands():
+    assert ngram_join.pruning_miss(0.8) <= ngram_join.expected_miss(0.8)
+    assert ngram_join.pruning_miss(0.8, tolerance=1e-4) == pytest.approx(8.6e-4, rel=0.01)
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.component for r in connected_components(edges).collect()} == {0}

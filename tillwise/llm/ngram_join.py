@@ -32,6 +32,8 @@ BANDS, BAND_ROWS = 32, 5
 HASHES = BANDS * BAND_ROWS
 #: MinHash values compared before the next look at the posterior.
 STEP = 16
+#: Posterior probability below which a pair is dropped. At a threshold of 0.8 this loses fewer pairs than the bands do.
+TOLERANCE = 3e-7
 #: Documents of a neighbourhood that one side of a block of pairs holds.
 BLOCK_DOCS = 512
 #: Words whose hashes a worker remembers before it starts afresh.
@@ -176,16 +178,17 @@ def _link_block(threshold: float, tolerance: float, n: int):
     return link
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, tolerance: float = 1e-4,
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, tolerance: float = TOLERANCE,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, class_id, links``.
 
     Two documents are linked when their sets of ``n``-word runs have a Jaccard
     similarity of at least ``threshold``; ``links`` counts a document's partners,
     copies included, and ``class_id`` is the smallest id that it is linked to over
-    any number of steps, or its own. A similar pair is missed with a probability
-    below ``tolerance`` per comparison step, and of about 3 in a million in the
-    choice of candidates (at exactly the threshold; less above it).
+    any number of steps, or its own. With the default values a pair at exactly the
+    threshold is missed with a probability of about 6 in a million: 3 in the choice
+    of candidates (:func:`expected_miss`) and 3 in all steps of their comparison
+    (:func:`pruning_miss`). Above the threshold it is less.
 
     Defined cases: letter case and punctuation don't count. Texts without words,
     null ones among them, are alike to nothing, not even one another. A text
@@ -252,3 +255,14 @@ def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
 def expected_miss(similarity: float) -> float:
     """Probability that a pair of the given similarity shares no band of MinHash values."""
     return math.pow(1 - similarity ** BAND_ROWS, BANDS)
+
+
+def pruning_miss(similarity: float, threshold: float = 0.8, tolerance: float = TOLERANCE) -> float:
+    """Probability that a pair of the given similarity is dropped in any step of the comparison."""
+    step = np.array([math.comb(STEP, m) * similarity ** m * (1 - similarity) ** (STEP - m) for m in range(STEP + 1)])
+    alive, missed = np.ones(1), 0.0  # probability of each number of matches so far
+    for needed in fewest_matches(threshold, tolerance):
+        alive = np.convolve(alive, step)
+        missed += float(alive[:needed].sum())
+        alive[:needed] = 0
+    return missed
