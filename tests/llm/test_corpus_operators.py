@@ -218,6 +218,14 @@ def test_languages_are_told_apart_and_switches_found(spark):
     assert found[2].lang == found[3].lang == "und" and re.fullmatch("und", found[3].lang)
 
 
+def test_texts_in_unknown_scripts_are_not_identified(spark):
+    english, russian = "the garden and the street are not far from the house ", "сад и улица недалеко от дома и там тихо "
+    rows = [(i, english * (1 + i % 4), "en", None, None) for i in range(20)]
+    rows += [(100, russian * 3, None, None, None), (101, english + russian * 4, None, None, None), (102, english * 4 + russian, None, None, None)]
+    kept = {r.doc_id for r in language_spans.keep_identified(spark.createDataFrame(rows, DOCUMENT)).collect()}
+    assert kept == {*range(20), 102}
+
+
 def test_viterbi_equals_full_search():
     draw = np.random.default_rng(0)
     for _ in range(300):

@@ -155,6 +155,7 @@ class SpanLabeler:
         self.model, self.penalty = model, penalty
         self.number: dict[str, int] = {}
         self.scores = np.zeros((1024, len(model.languages)))
+        self.readable = np.zeros(1024, dtype=bool)  # whether any language uses the word's script
 
     def _numbers(self, words: list[str]) -> np.ndarray:
         if len(self.number) > REMEMBERED_WORDS:
@@ -164,7 +165,9 @@ class SpanLabeler:
             at = len(self.number)
             while at + len(new) > len(self.scores):
                 self.scores = np.vstack([self.scores, np.zeros_like(self.scores)])
+                self.readable = np.concatenate([self.readable, np.zeros_like(self.readable)])
             self.scores[at:at + len(new)] = self.model.word_scores(new)
+            self.readable[at:at + len(new)] = [script_of(word) in self.model.scripts for word in new]
             self.number.update(zip(new, range(at, at + len(new))))
         return np.fromiter(map(self.number.__getitem__, words), dtype=np.int64, count=len(words))
 
@@ -174,9 +177,13 @@ class SpanLabeler:
         if not found or not self.model.languages:
             return UNDETERMINED, 0.0, []
         numbers = self._numbers(found)
+        readable = self.readable[numbers]
+        if not readable.any():
+            return UNDETERMINED, 0.0, []
         path = viterbi(self.scores[numbers], self.penalty)
         letters = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        weight = np.bincount(path, weights=letters, minlength=len(self.model.languages))
+        # Letters of a script that no language uses speak for none, but are part of the text.
+        weight = np.bincount(path, weights=letters * readable, minlength=len(self.model.languages))
         main = int(weight.argmax())
         starts = np.flatnonzero(np.diff(path, prepend=-1))
         if len(starts) == 1:
@@ -187,17 +194,18 @@ class SpanLabeler:
                 places = [len(text) * i // len(found) for i in range(len(found))]
             cuts = [0, *[places[i] for i in starts[1:]], len(text)]
             spans = [(a, b, self.model.languages[path[i]]) for a, b, i in zip(cuts, cuts[1:], starts)]
-        return self.model.languages[main], float(weight[main] / weight.sum()), spans
+        return self.model.languages[main], float(weight[main] / letters.sum()), spans
 
 
 def label_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = 12.0,
                     text_col: str = "text", out_col: str = "language") -> DataFrame:
     """``docs`` with a struct ``lang, score, spans`` for every whole text.
 
-    ``lang`` is the language of most letters, ``score`` its share of them, and
-    ``spans`` lists ``start, end, lang`` over the text. A text that is null or
-    holds no letter is ``und`` with score 0 and no span, and so is every text
-    when the model has learned no language. Other columns stay as they are.
+    ``lang`` is the language of most letters, ``score`` its share of all letters, and
+    ``spans`` lists ``start, end, lang`` over the text. Letters of a script that no
+    learned language uses count for no language. A text that is null or holds no
+    other letters is ``und`` with score 0 and no span, and so is every text when
+    the model has learned no language. Other columns stay as they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the training sample
 
