@@ -9,6 +9,7 @@ the joined ids equal those of the whole text.
 from __future__ import annotations
 
 import base64
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -51,6 +52,15 @@ def pieces(text: str, piece_chars: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def _encoded(encoder: tiktoken.Encoding, text: str) -> bytes:
+    return b"".join(encoder.encode_to_numpy(piece, disallowed_special=()).astype("<u4").tobytes()
+                    for piece in pieces(text))
+
+
+def _decoded(by_id: list[bytes], ids: bytes) -> bytes:
+    return b"".join(map(by_id.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+
+
 def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text", out_col: str = "ids") -> DataFrame:
     """``docs`` with the token ids of every whole text, as little-endian 32-bit integers in a binary.
 
@@ -65,9 +75,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text", out_co
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder, _ = _encoding(file_name)
         for batch in texts:
-            yield pd.Series([b"".join(
-                encoder.encode_to_numpy(piece, disallowed_special=()).astype("<u4").tobytes()
-                for piece in pieces(text)) for text in batch], dtype=object)
+            yield pd.Series([_encoded(encoder, text) for text in batch], dtype=object)
 
     return docs.withColumn(out_col, encode(F.coalesce(F.col(text_col).cast("string"), F.lit(""))))
 
@@ -84,12 +92,33 @@ def decode_bytes(encoded: DataFrame, rank_file: str, ids_col: str = "ids", out_c
     def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
         _, by_id = _encoding(file_name)
         for batch in ids:
-            yield pd.Series([b"".join(map(by_id.__getitem__, np.frombuffer(one, dtype="<u4").tolist()))
-                             for one in batch], dtype=object)
+            yield pd.Series([_decoded(by_id, one) for one in batch], dtype=object)
 
     return encoded.withColumn(out_col, decode(ids_col))
 
 
+def round_trip(docs: DataFrame, rank_file: str, text_col: str = "text", out_col: str = "round_trip") -> DataFrame:
+    """``docs`` with a struct ``n_tokens, ids_sha256, decoded_sha256`` for every whole text.
+
+    Texts are encoded as by :func:`encode_texts` and decoded as by :func:`decode_bytes`,
+    both in one worker, which sends back only the digests.
+    """
+    file_name = _ship(docs, rank_file)
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def check(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, by_id = _encoding(file_name)
+        for batch in texts:
+            rows = []
+            for text in batch:
+                ids = _encoded(encoder, text)
+                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(),
+                             hashlib.sha256(_decoded(by_id, ids)).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.withColumn(out_col, check(F.coalesce(F.col(text_col).cast("string"), F.lit(""))))
+
+
 def _ship(df: DataFrame, path: str) -> str:
     """Sends a local file to every executor and returns the name to open it by."""
     df.sparkSession.sparkContext.addFile(path)

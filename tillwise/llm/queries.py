@@ -16,10 +16,12 @@ from tillwise.llm import (
     language_spans,
     line_alignment,
     ngram_join,
+    packing,
     personal_data,
     source_mixing,
     token_files,
     vector_search,
+    whitening,
 )
 from tillwise.session import fresh_work_dir
 from tillwise.sources.tables import read_table
@@ -44,10 +46,7 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_trip_digests(docs: DataFrame) -> DataFrame:
     """Per document: number of ids, digest of the ids and digest of the bytes they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = byte_pair_codec.encode_texts(docs.select("doc_id", "text"), ranks)
-    return byte_pair_codec.decode_bytes(encoded.select("doc_id", "ids"), ranks).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("raw", 256).alias("decoded_sha256"))
+    return byte_pair_codec.round_trip(docs.select("doc_id", "text"), ranks).select("doc_id", "round_trip.*")
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +97,22 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_alignment.cut_repeated_passages(docs).select(
         "doc_id", "removed_words", F.col("clean_text").alias("text"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document and its place in a sequence of 2,048 ids, with the checksum of its ids."""
+    vocabulary, end_id = tokenizer_file("byte_bpe_50k.json"), 0
+    packed = packing.pack_documents(read_table(spark, data_dir, "documents"), vocabulary, end_id, capacity=2048)
+    return packed.select("doc_id", "piece", "start", "length",
+                         token_files.checksum("ids", token_files.id_width(vocabulary, end_id)).alias("ids_crc32"),
+                         "sequence_id", "offset")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the 32 leading principal components of all, each scaled to a variance of one."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", whitening.on_grid("embedding", per_unit=64, shift=1_000_000).alias("grid"))
+    found = whitening.whiten(vectors, components=32)
+    return found.select("*", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+        F.col("explained")[F.col("at")].alias("explained"), "identity_error")

@@ -14,6 +14,7 @@ The format is a folder with two Parquet tables, ``lengths`` (the code) and
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -22,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.storage import stored
@@ -52,7 +53,7 @@ def _tokenizer(file_name: str):
     return tokenizer
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable character that byte-level vocabularies write for each byte."""
     printable = [b for b in range(256) if 33 <= b <= 126 or (b >= 161 and b != 173)]
     others = [b for b in range(256) if b not in printable]
@@ -64,7 +65,7 @@ class WordIds(dict):
 
     def __init__(self, tokenizer, width: str):
         super().__init__()
-        self.tokenizer, self.width, self.letters = tokenizer, width, _byte_letters()
+        self.tokenizer, self.width, self.letters = tokenizer, width, byte_letters()
         self.units: dict[str, bytes] = {}
 
     def _learn(self, new: list[str]) -> None:
@@ -102,6 +103,16 @@ def id_width(tokenizer_file: str, end_id: int) -> str:
     return "<u2" if top < 1 << 16 else "<u4"
 
 
+def checksum(ids: Column | str, width: str) -> Column:
+    """Unsigned CRC-32 of ids given in the format ``width``, taken as little-endian 32-bit integers."""
+
+    @F.pandas_udf("long")
+    def crc(column: pd.Series) -> pd.Series:
+        return pd.Series([zlib.crc32(np.frombuffer(one, dtype=width).astype("<u4").tobytes()) for one in column], dtype="int64")
+
+    return crc(ids)
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id",
              text_col: str = "text") -> DataFrame:
     """``doc_id, ids``: the ids of every whole text and the end id, as little-endian integers of :func:`id_width`."""
