@@ -43,6 +43,13 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.distinct()
 
 
+def valid_customer_sales(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Sales to known customers at their original time, once each: ``line_no, customer_id, quantity, sale_ts``, ``columns``."""
+    sales = raw.where(F.col("customer_id").isNotNull() & (F.col("quantity") > 0) & (F.col("unit_price") > 0))
+    kept = ["line_no", "customer_id", "quantity", *columns]
+    return cols.with_sale_ts(distinct_lines(sales.select(*kept, "invoice_date"))).select(*kept, "sale_ts")
+
+
 def drop_null_keys(lines: DataFrame, key: str = "customer_id") -> DataFrame:
     """Keep lines whose ``key`` is present (lines that name a customer)."""
     return lines.where(F.col(key).isNotNull())

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import classification, clustering, evaluation, features, neighbors, profiling
+from tillwise.operators import classification, clustering, density, evaluation, features, neighbors, profiling
 from tillwise.session import checkpointed, fresh_work_dir
 from tillwise.sources.tables import FEATURE_COLUMNS, read_flower_samples
 
@@ -306,3 +306,10 @@ def classifier_comparison_report(spark, data_dir):
                         ("tree folds", result.tree_folds), ("knn folds", result.knn_folds)):
         log.info("%s:\n%s", name, "\n".join(str(r) for r in table.collect()))
     return result.summary
+
+
+def density_clusters(spark, data_dir):
+    """Clusters of samples that lie within 0.45 cm of many others, and stray samples as noise."""
+    rows = complete(spark, data_dir).select("sample_id", "target", *FEATURE_COLUMNS)
+    found = density.density_clusters(rows, FEATURE_COLUMNS, reach2=0.2025, one_in=50)
+    return found.select("sample_id", "target", "cluster", "is_core")

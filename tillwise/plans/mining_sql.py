@@ -196,3 +196,24 @@ folds AS (SELECT fold, avg(CASE WHEN prediction = target THEN 1.0 ELSE 0.0 END)
           FROM predicted WHERE pick = 1 GROUP BY fold)
 SELECT avg(accuracy) AS mean_accuracy, 2 * stddev_pop(accuracy) AS spread FROM folds
 """
+
+# Density clusters by comparing all samples, and following links to any length.
+DENSITY_CLUSTERS_SQL = """
+with recursive samples as (
+  select sample_id, target, sepal_length as a, sepal_width as b, petal_length as c, petal_width as d from flower_samples
+  where not isnan(sepal_length) and not isnan(sepal_width) and not isnan(petal_length) and not isnan(petal_width)),
+pairs as (
+  select x.sample_id as id, y.sample_id as other from samples x join samples y
+  on (x.a - y.a) * (x.a - y.a) + (x.b - y.b) * (x.b - y.b) + (x.c - y.c) * (x.c - y.c) + (x.d - y.d) * (x.d - y.d) <= 0.2025),
+core as (select id from pairs group by id having 50 * count(*) >= (select count(*) from samples)),
+links as (select id, other from pairs where id in (from core) and other in (from core)),
+reached(id, label) as (
+  select id, id from core
+  union
+  select links.other, min(label) from reached join links on links.id = reached.id
+  where reached.label < links.other group by links.other),
+clusters as (select id, min(label) as cluster from reached group by id),
+placed as (select p.id, min(cluster) as cluster from pairs p join clusters c on p.other = c.id group by p.id)
+select sample_id, target, cluster, sample_id in (from core) as is_core
+from samples left join placed on sample_id = placed.id
+"""

@@ -6,16 +6,18 @@ Every function takes ``(spark, data_dir)``, where ``data_dir`` holds
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import with_sale_ts
-from tillwise.operators import cleaning, customers, olap, star
-from tillwise.session import checkpointed
+from tillwise.operators import asof, cleaning, customers, olap, seasonality, star
+from tillwise.session import checkpointed, fresh_work_dir
 from tillwise.sources.tables import read_invoice_lines
 
+log = logging.getLogger(__name__)
 
 # What every report sums, and the country that it reports by.
 REPORT_COLUMNS = ["customer_id", "country", "quantity", "total_sales"]
@@ -179,3 +181,41 @@ def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_country_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     return olap.top_country_quarters_from_lines(clean_lines(spark, data_dir, [*REPORT_COLUMNS, "shifted_ts"]))
+
+
+def price_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sold line beside the price last charged for its product before it."""
+    raw = read_invoice_lines(spark, data_dir).where(F.col("stock_code").isNotNull() & (F.col("quantity") > 0))
+    lines = cleaning.distinct_lines(raw.select("line_no", "stock_code", "invoice_date", "quantity", "unit_price"))
+    return asof.price_in_force(with_sale_ts(lines))
+
+
+def product_sales(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Sales of known products to known customers, at their original time."""
+    raw = read_invoice_lines(spark, data_dir).where(F.col("stock_code").isNotNull())
+    return cleaning.valid_customer_sales(raw, ["stock_code", *columns])
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's forecast for the last three complete months, beside what was sold in them.
+
+    The forecast for the three months after the last complete one is made in the
+    same way and stored under the checkpoint folder, for the buyers.
+    """
+    units = checkpointed(seasonality.monthly_units(product_sales(spark, data_dir), ["stock_code"]))
+    totals = {r["month"]: r["units"] for r in units.where(F.col("month").isNotNull()).groupBy("month").agg(
+        F.sum("units").alias("units")).collect()}  # one row a month
+    if not totals:
+        return units.select("stock_code", "month", F.lit(0.0).alias("forecast_units"), F.col("units").alias("actual_units"))
+    running = max(totals)
+    path = f"{fresh_work_dir(spark, 'demand-forecast')}/upcoming"
+    seasonality.forecast_units(units, totals, running).write.parquet(path)
+    log.info("forecast for the three months from %s on: %s", running, path)
+    tested = seasonality.forecast_units(units, totals, seasonality.month_after(running, -3))
+    return tested.join(units, ["stock_code", "month"], "left").select(
+        "stock_code", "month", "forecast_units", F.coalesce("units", F.lit(0)).cast("long").alias("actual_units"))
+
+
+def sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a product sold unusually much or little in a country, the common season aside."""
+    return seasonality.sales_anomalies(product_sales(spark, data_dir, ["country"]))

@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import wall_clock_seconds, with_sale_ts
-from tillwise.operators import cleaning, customers, olap
+from tillwise.operators import active_customers, cleaning, customers, olap
+from tillwise.operators.cleaning import valid_customer_sales
 from tillwise.operators.star import StarSchema, key_integrity
 from tillwise.session import fresh_work_dir
 from tillwise.sources import staging, warehouse
+from tillwise.sources.incremental_star import IncrementalStar
 from tillwise.sources.tables import read_invoice_lines, table_path
 from tillwise.streaming import invoice_streams
 
@@ -168,7 +170,7 @@ def invoice_line_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_cutoffs(lines: DataFrame, n_runs: int = 4) -> list[dt.datetime]:
     """Cutoffs that split arrivals into ``n_runs`` runs, the last at the latest arrival."""
     seconds = lines.select(wall_clock_seconds("ingested_at").alias("t"))
-    cuts = seconds.approxQuantile("t", [i / n_runs for i in range(1, n_runs)], 0.01)
+    cuts = seconds.approxQuantile("t", [i / n_runs for i in range(1, n_runs)], 0.01) if n_runs > 1 else []
     latest = lines.agg(F.max("ingested_at")).first()[0]
     stamps = [dt.datetime(1970, 1, 1) + dt.timedelta(seconds=c) for c in cuts]
     return sorted(set(stamps)) + [latest]
@@ -185,6 +187,15 @@ def incremental_line_load(spark: SparkSession, data_dir: str, n_runs: int = 4) -
     return spark.read.parquet(f"{root}/staging")
 
 
+def incremental_star_load(spark: SparkSession, data_dir: str, n_runs: int = 3) -> DataFrame:
+    """Sales of a star loaded in repeated runs, each with the country period, product and day it belongs to."""
+    lines = read_invoice_lines(spark, data_dir)
+    star = IncrementalStar(spark, fresh_work_dir(spark, "incremental-star"))
+    for cutoff in arrival_cutoffs(lines, n_runs):
+        star.load(lines, cutoff)
+    return star.sales_with_dimensions()
+
+
 def _line_files(data_dir: str) -> str:
     """The invoice table as a pattern, which a stream accepts for a single file and for a folder of parts alike."""
     return f"{table_path(data_dir, 'invoice_lines')[:-1]}[t]"
@@ -209,6 +220,22 @@ def stream_country_day_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         "country", "sale_date", "total_sales", "n_lines")
 
 
+def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the table once and return each customer's orders, grouped where they lie within a day of each other."""
+    root = fresh_work_dir(spark, "session-stream")
+    query = invoice_streams.start_customer_sessions(spark, _line_files(data_dir), f"{root}/sessions", f"{root}/checkpoint")
+    query.awaitTermination()
+    return invoice_streams.read_latest_totals(spark, f"{root}/sessions")
+
+
+def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers of the last 30 days for every day and country, answered from stored daily summaries."""
+    sales = valid_customer_sales(read_invoice_lines(spark, data_dir), ["country"])
+    path = f"{fresh_work_dir(spark, 'active-customers')}/daily"
+    active_customers.daily_summaries(sales).write.parquet(path)
+    return active_customers.rolling_active_customers(spark.read.parquet(path))
+
+
 def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods in which each customer's invoices name the same country."""
     raw = read_invoice_lines(spark, data_dir).where(F.col("customer_id").isNotNull())

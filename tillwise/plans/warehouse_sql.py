@@ -65,3 +65,54 @@ SELECT customer_id, first_line_no, country, valid_from, valid_to, next_pos IS NU
        coalesce(next_pos, total + 1) - pos AS n_lines
 FROM runs
 """
+
+# Sales with the country period that holds them, from all lines at once.
+INCREMENTAL_STAR_SQL = """
+with lines as (
+  select distinct line_no, customer_id, country, stock_code, quantity, unit_price,
+         strptime(invoice_date, '%m/%d/%Y %H:%M') as sale_ts
+  from invoice_lines where customer_id is not null),
+marked as (
+  select *, lag(country) over w is distinct from country as opens from lines
+  window w as (partition by customer_id order by sale_ts, line_no)),
+numbered as (
+  select *, sum(opens::int) over (partition by customer_id order by sale_ts, line_no rows unbounded preceding) as period
+  from marked),
+placed as (
+  select *, first_value(line_no) over (partition by customer_id, period order by sale_ts, line_no) as first_line_no
+  from numbered)
+select line_no, customer_id, first_line_no, country, stock_code,
+       cast(strftime(sale_ts, '%Y%m%d') as int) as time_id, quantity,
+       cast(quantity * unit_price as decimal(18,4)) as total_sales
+from placed where quantity > 0 and unit_price > 0
+"""
+
+# Orders of a customer at most a day apart, from all lines at once.
+CUSTOMER_SESSIONS_SQL = """
+with sales as (
+  select distinct line_no, customer_id, invoice_no, country, stock_code, quantity, unit_price,
+         strptime(invoice_date, '%m/%d/%Y %H:%M') as sale_ts
+  from invoice_lines where customer_id is not null and quantity > 0 and unit_price > 0),
+marked as (
+  select *, coalesce(sale_ts - lag(sale_ts) over w > interval 24 hours, true) as opens from sales
+  window w as (partition by customer_id order by sale_ts, line_no)),
+numbered as (
+  select *, sum(opens::int) over (partition by customer_id order by sale_ts, line_no rows unbounded preceding) as session
+  from marked)
+select customer_id, min(sale_ts) as session_start, max(sale_ts) as session_end, count(distinct invoice_no) as n_invoices,
+       count(*) as n_lines, cast(sum(quantity * unit_price) as decimal(38,4)) as total_sales
+from numbered group by customer_id, session
+"""
+
+# Exact number of customers of the last 30 days.
+ACTIVE_CUSTOMERS_SQL = """
+with sales as (
+  select distinct line_no, customer_id, invoice_no, country, stock_code, quantity, unit_price,
+         strptime(invoice_date, '%m/%d/%Y %H:%M') as sale_ts
+  from invoice_lines where customer_id is not null and quantity > 0 and unit_price > 0),
+seen as (select distinct customer_id, country, sale_ts::date as sale_date from sales),
+days as (select unnest(generate_series(min(sale_date), max(sale_date), interval 1 day))::date as day from seen)
+select day, country, count(distinct customer_id) as active_customers
+from days join seen on sale_date between day - 29 and day
+group by grouping sets ((day, country), (day))
+"""

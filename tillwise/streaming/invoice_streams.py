@@ -63,12 +63,7 @@ def country_day_totals(lines: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_lines")))
 
 
-def start_country_day_sales(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                            available_now: bool = True, max_files_per_trigger: int | None = None,
-                            file_glob: str = "*.parquet") -> StreamingQuery:
-    """Keep the complete running totals, written as one snapshot folder per micro-batch."""
-    totals = country_day_totals(read_line_stream(spark, source, max_files_per_trigger, file_glob))
-
+def _start_snapshots(totals: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         # A re-run of a batch after a restart writes a new attempt beside the
         # old one; nothing already written is replaced or removed.
@@ -80,8 +75,17 @@ def start_country_day_sales(spark: SparkSession, source: str, sink: str, checkpo
     return writer.start()
 
 
+def start_country_day_sales(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                            available_now: bool = True, max_files_per_trigger: int | None = None,
+                            file_glob: str = "*.parquet") -> StreamingQuery:
+    """Keep the complete running totals, written as one snapshot folder per micro-batch."""
+    totals = country_day_totals(read_line_stream(spark, source, max_files_per_trigger, file_glob))
+
+    return _start_snapshots(totals, sink, checkpoint, available_now)
+
+
 def read_latest_totals(spark: SparkSession, sink: str) -> DataFrame:
-    """The newest snapshot written by :func:`start_country_day_sales`.
+    """The newest snapshot that a stream of complete results wrote to ``sink``.
 
     Every completed attempt of a batch holds the same totals; one is taken.
     An attempt that failed before committing left no data files, so it is not seen.
@@ -90,3 +94,32 @@ def read_latest_totals(spark: SparkSession, sink: str) -> DataFrame:
     latest = snapshots.groupBy("batch").agg(F.min("attempt").alias("attempt")) \
         .orderBy(F.desc("batch")).limit(1)
     return snapshots.join(F.broadcast(latest), ["batch", "attempt"]).drop("batch", "attempt")
+
+
+def customer_sessions(lines: DataFrame, pause: str = "86401 seconds") -> DataFrame:
+    """Orders of each customer that follow each other without a pause, over valid lines that count once.
+
+    A session ends when nothing follows for ``pause``, the first time too long by a
+    second. There is no watermark: a line counts however late it arrives, and can join
+    two sessions. Invoices are counted by their first line, which keeps no list of
+    invoices for customers who order all the time.
+    """
+    valid = with_sale_ts(lines.where(
+        F.col("customer_id").isNotNull() & (F.col("quantity") > 0) & (F.col("unit_price") > 0)))
+    sales = (F.col("quantity") * F.col("unit_price")).cast("decimal(38,4)")
+    counted = valid.dropDuplicates(["line_no"]).select(
+        "customer_id", "sale_ts", sales.alias("sales"), F.lit(1).alias("lines"), F.lit(0).alias("invoices"))
+    invoices = valid.select("customer_id", "sale_ts", "invoice_no").dropDuplicates().select(
+        "customer_id", "sale_ts", F.lit(0).cast("decimal(38,4)").alias("sales"), F.lit(0).alias("lines"), F.lit(1).alias("invoices"))
+    return counted.unionByName(invoices).groupBy("customer_id", F.session_window("sale_ts", pause)).agg(
+        F.min("sale_ts").alias("session_start"), F.max("sale_ts").alias("session_end"),
+        F.sum("invoices").alias("n_invoices"), F.sum("lines").alias("n_lines"),
+        F.sum("sales").cast("decimal(38,4)").alias("total_sales")).drop("session_window")
+
+
+def start_customer_sessions(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                            available_now: bool = True, max_files_per_trigger: int | None = None,
+                            file_glob: str = "*.parquet") -> StreamingQuery:
+    """Keep all sessions as they stand, written as one snapshot folder per micro-batch."""
+    sessions = customer_sessions(read_line_stream(spark, source, max_files_per_trigger, file_glob))
+    return _start_snapshots(sessions, sink, checkpoint, available_now)
