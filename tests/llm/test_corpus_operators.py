@@ -233,3 +233,43 @@ def test_viterbi_equals_full_search():
         worth = lambda path: sum(scores[i, x] for i, x in enumerate(path)) - 4 * sum(a != b for a, b in zip(path, path[1:]))
         best = max(map(worth, itertools.product(range(3), repeat=len(scores))))
         assert worth(list(language_spans.viterbi(scores, 4.0))) == pytest.approx(best)
+
+
+def test_shard_draws_meet_totals_of_any_size():
+    slots = [0, 7, 10 ** 6, 10 ** 12]
+    draws = source_mixing.shard_draws(slots, 50, 1)
+    assert draws.shape == (50, 4) and draws.min() >= 0 and draws.sum(axis=0).tolist() == slots
+    assert abs(draws[:, 3] / (10 ** 12 / 50) - 1).max() < 1e-3
+
+
+def test_languages_are_undetermined_exactly_without_letters(spark):
+    rows = [(i, text, lang) for i, (text, lang) in enumerate([
+        ("the garden and the river", "en"), ("der Garten und der Fluss", "de"), ("Привет, мир", None),
+        ("² ½ 12 !", None), ("", None), (None, None), ("x² the garden", None)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_spans.learn_languages(docs, F.lit(True))
+    found = {r.doc_id: r.language for r in language_spans.label_languages(docs, model).collect()}
+    assert [found[i].lang for i in (3, 4, 5)] == ["und"] * 3 and found[0].lang == "en" and found[1].lang == "de"
+    assert found[2].lang in ("en", "de") and found[2].score == 0  # letters of a script never learned
+    assert found[6].lang == "en" and found[6].score == 1
+
+
+def test_token_ids_of_marked_letters_equal_the_library_s():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer.encode_special_tokens = True
+    draw = np.random.default_rng(7)
+    letters = list("aehtwjsHTWJSÀéßΣςσ \n.,'12") + ["̌", "̱", "̈", "̊", "́"]
+    texts = ["J̌ H̱ T̈ W̊", *("".join(draw.choice(letters, 12)) for _ in range(5000))]
+    found = token_files.WordIds(tokenizer, "<u2").encode(texts)
+    for text, ids, want in zip(texts, found, tokenizer.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(ids, "<u2").tolist() == want.ids, ascii(text)
+
+
+def test_codes_grow_with_the_number_of_ids():
+    ids = np.arange(1 << 11)
+    lengths = token_files.code_lengths(np.ones(len(ids), dtype=np.int64), 11)
+    assert set(lengths) == {11}
+    payload, checkpoints = token_files.CanonicalCode(ids, lengths).encode(ids)
+    assert (token_files.CanonicalCode(ids, lengths).decode(payload, checkpoints, len(ids)) == ids).all()

@@ -42,6 +42,11 @@ def script_of(word: str) -> str:
     return SCRIPTS[at][1] if at >= 0 else "other"
 
 
+def letters_in(word: str) -> int:
+    """Letters of a word, which may also hold number signs such as ``²``."""
+    return len(word) if word.isalpha() else sum(map(str.isalpha, word))
+
+
 def letter_triples(word: str) -> list[str]:
     padded = f" {word} "
     return [padded[i:i + 3] for i in range(len(padded) - 2)]
@@ -56,6 +61,10 @@ class LanguageModel:
     triples: np.ndarray  # one row for each triple, the last one for triples never seen
     scripts: dict[str, np.ndarray]
 
+    def reads(self, word: str) -> bool:
+        """Whether the word has letters, in a script that a learned language uses."""
+        return script_of(word) in self.scripts and letters_in(word) > 0
+
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-likelihood of lower-case words in every language, each word's best one being 0."""
         row, unseen = self.rows.get, len(self.triples) - 1
@@ -67,7 +76,7 @@ class LanguageModel:
         allowed = np.array([self.scripts.get(script_of(word), anywhere) for word in words])
         scores[~allowed] = -np.inf
         scores = np.maximum(scores - scores.max(axis=1, keepdims=True), -20.0)
-        scores[[script_of(word) not in self.scripts for word in words]] = 0.0
+        scores[[not self.reads(word) for word in words]] = 0.0
         return scores
 
 
@@ -155,7 +164,7 @@ class SpanLabeler:
         self.model, self.penalty = model, penalty
         self.number: dict[str, int] = {}
         self.scores = np.zeros((1024, len(model.languages)))
-        self.readable = np.zeros(1024, dtype=bool)  # whether any language uses the word's script
+        self.letters = np.zeros((1024, 2), dtype=np.int64)  # of each word: all, and those that a language uses
 
     def _numbers(self, words: list[str]) -> np.ndarray:
         if len(self.number) > REMEMBERED_WORDS:
@@ -165,9 +174,9 @@ class SpanLabeler:
             at = len(self.number)
             while at + len(new) > len(self.scores):
                 self.scores = np.vstack([self.scores, np.zeros_like(self.scores)])
-                self.readable = np.concatenate([self.readable, np.zeros_like(self.readable)])
+                self.letters = np.vstack([self.letters, np.zeros_like(self.letters)])
             self.scores[at:at + len(new)] = self.model.word_scores(new)
-            self.readable[at:at + len(new)] = [script_of(word) in self.model.scripts for word in new]
+            self.letters[at:at + len(new)] = [(n, n * self.model.reads(word)) for word, n in zip(new, map(letters_in, new))]
             self.number.update(zip(new, range(at, at + len(new))))
         return np.fromiter(map(self.number.__getitem__, words), dtype=np.int64, count=len(words))
 
@@ -177,13 +186,12 @@ class SpanLabeler:
         if not found or not self.model.languages:
             return UNDETERMINED, 0.0, []
         numbers = self._numbers(found)
-        readable = self.readable[numbers]
-        if not readable.any():
+        letters, readable = self.letters[numbers].T
+        if not letters.any():
             return UNDETERMINED, 0.0, []
         path = viterbi(self.scores[numbers], self.penalty)
-        letters = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         # Letters of a script that no language uses speak for none, but are part of the text.
-        weight = np.bincount(path, weights=letters * readable, minlength=len(self.model.languages))
+        weight = np.bincount(path, weights=readable, minlength=len(self.model.languages))
         main = int(weight.argmax())
         starts = np.flatnonzero(np.diff(path, prepend=-1))
         if len(starts) == 1:
@@ -203,9 +211,10 @@ def label_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float
 
     ``lang`` is the language of most letters, ``score`` its share of all letters, and
     ``spans`` lists ``start, end, lang`` over the text. Letters of a script that no
-    learned language uses count for no language. A text that is null or holds no
-    other letters is ``und`` with score 0 and no span, and so is every text when
-    the model has learned no language. Other columns stay as they are.
+    learned language uses count for no language, so a text of such letters alone gets
+    one of the languages with score 0. A text that is null or has no letter is ``und``
+    with score 0 and no span, and so is every text when the model has learned no
+    language. Other columns stay as they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the training sample
 

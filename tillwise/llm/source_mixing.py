@@ -2,9 +2,9 @@
 
 The words of each source are packed end to end into blocks of fixed length.
 A mix is a sequence of slots dealt over output shards, each slot taking one
-block. How many slots of a shard go to each source is a multinomial draw,
-conditioned on every source's total, so that the mix meets its targets exactly
-and no source is repeated beyond its limit. The running number of a slot within
+block. How many slots of a source go to each shard is a multinomial draw of that
+source's total, so that the mix meets its targets exactly and no source is
+repeated beyond its limit. The running number of a slot within
 its source is mapped through a pseudorandom permutation of that source's block
 numbers, a new one for each pass, and the blocks are joined by number.
 
@@ -65,32 +65,13 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...] = (5
 
 
 def shard_draws(slots: list[int], shards: int, seed: int) -> np.ndarray:
-    """Slots per output shard and source: multinomial draws that add up to ``slots``."""
-    draw, left = np.random.default_rng(seed), np.array(slots, dtype=np.int64)
-    out = np.zeros((shards, len(slots)), dtype=np.int64)
-    for shard in range(shards):
-        n = left.sum() // (shards - shard)
-        # One source after the other: its share of what is left, given all draws before.
-        rest, open_slots = n, left.sum()
-        for i, have in enumerate(left):
-            open_slots -= have
-            take = _hypergeometric(draw, int(have), int(open_slots), int(rest))
-            out[shard, i] = take
-            rest -= take
-        left = left - out[shard]
-    return out
-
-
-def _hypergeometric(draw: np.random.Generator, good: int, bad: int, n: int) -> int:
-    """Successes among ``n`` draws without putting back; by its normal limit beyond a billion."""
-    low, high = max(0, n - bad), min(good, n)
-    if low == high:
-        return low
-    if good + bad < 10 ** 9:
-        return int(draw.hypergeometric(good, bad, n))
-    p, total = good / (good + bad), good + bad
-    spread = math.sqrt(n * p * (1 - p) * (total - n) / (total - 1))
-    return min(high, max(low, round(n * p + spread * draw.standard_normal())))
+    """Slots per output shard (rows) and source (columns): multinomial draws that add up to ``slots``.
+
+    Each slot of a source falls into any shard with equal chance, so every shard's
+    mix is a random draw at the target weights, and totals are met whatever their size.
+    """
+    draw, chance = np.random.default_rng(seed), np.full(shards, 1 / shards)
+    return np.column_stack([draw.multinomial(n, chance) for n in slots]) if slots else np.zeros((shards, 0), dtype=np.int64)
 
 
 def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:

@@ -14,14 +14,16 @@ The format is a folder with two Parquet tables, ``lengths`` (the code) and
 from __future__ import annotations
 
 import re
+import unicodedata
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +36,8 @@ CHECKPOINT_EVERY = 256
 BLOCK_IDS = 1 << 18
 #: Words whose ids a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
+#: Characters of text whose new words are learned in one go.
+LEARN_CHARS = 1 << 20
 
 #: A lower-case word before an ASCII sign or the end; else whatever stands up to the next space.
 #: The tokeniser never joins characters across these places.
@@ -60,39 +64,82 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+class WordEncoder:
+    """Ids of many plain words in one call, for a vocabulary that marks word ends with ``</w>``.
+
+    A line feed stands for the mark. The vocabulary lists every letter with and
+    without the mark before all merges, and merges in order, so its ids are ranks.
+    """
+
+    def __init__(self, tokenizer):
+        byte_of = {letter: byte for byte, letter in byte_letters().items()}
+        ranks, self.ends = {}, np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+        special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+        for token, rank in tokenizer.get_vocab(with_added_tokens=False).items():
+            if token not in special:
+                stem = token.removesuffix("</w>")
+                self.ends[rank] = stem != token
+                ranks[bytes(map(byte_of.__getitem__, stem)) + b"\n" * (stem != token)] = rank
+        self.encoding = tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and where each word's ids end."""
+        ids = self.encoding.encode_to_numpy("".join(f"{word}\n" for word in words), disallowed_special=())
+        return ids, np.flatnonzero(self.ends[ids]) + 1
+
+
 class WordIds(dict):
     """Ids of the words seen so far, as bytes, and of the units they consist of."""
 
     def __init__(self, tokenizer, width: str):
         super().__init__()
-        self.tokenizer, self.width, self.letters = tokenizer, width, byte_letters()
+        self.tokenizer, self.width, self.plain = tokenizer, width, WordEncoder(tokenizer)
         self.units: dict[str, bytes] = {}
 
     def _learn(self, new: list[str]) -> None:
-        """Plain words go straight to the vocabulary's merges; the library prepares all others first."""
-        merge, letters = self.tokenizer.model.tokenize, self.letters
+        """Plain words only need the vocabulary's merges; the library prepares all others first."""
         plain = [u for u in new if PLAIN.fullmatch(u)]
+        if plain:
+            self._remember(plain, *self.plain.encode(plain))
         others = [u for u in new if not PLAIN.fullmatch(u)]
-        ids = [[t.id for t in merge(u if u.isascii() else u.encode().decode("latin-1").translate(letters))]
-               for u in plain]
-        ids += [e.ids for e in self.tokenizer.encode_batch(others, add_special_tokens=False)]
-        joined = np.array([i for one in ids for i in one], dtype=self.width).tobytes()
-        end = 0
-        for unit, one in zip(plain + others, ids):
-            start, end = end, end + len(one) * int(self.width[-1])
-            self.units[unit] = joined[start:end]
+        if others:
+            ids = [e.ids for e in self.tokenizer.encode_batch(others, add_special_tokens=False)]
+            self._remember(others, np.array([i for one in ids for i in one]), np.cumsum([len(one) for one in ids]))
 
-    def encode(self, text: str) -> bytes:
-        # Lower-casing is what the tokeniser does itself; Python alone treats a final sigma apart.
-        words = (text if "Σ" in text else text.lower()).split(" ")
+    def _remember(self, units: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        joined, size, start = ids.astype(self.width).tobytes(), int(self.width[-1]), 0
+        for unit, end in zip(units, (ends * size).tolist()):
+            self.units[unit] = joined[start:end]
+            start = end
+
+    @staticmethod
+    def _words(text: str) -> list[str]:
+        # Lower-casing is what the tokeniser does itself, after composing letters with their marks;
+        # Python alone treats a final sigma apart.
+        lower = text.lower()
+        return (lower if "Σ" not in text and unicodedata.is_normalized("NFC", lower) else text).split(" ")
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text; new words are learned together for about ``LEARN_CHARS`` characters."""
+        held, size = [], 0
+        for text in texts:
+            held.append(self._words(text))
+            size += len(text)
+            if size > LEARN_CHARS:
+                yield from self._encode(held)
+                held, size = [], 0
+        yield from self._encode(held)
+
+    def _encode(self, texts: list[list[str]]) -> Iterator[bytes]:
         for remembered in (self, self.units):
             if len(remembered) > REMEMBERED_WORDS:
                 remembered.clear()
-        new = [w for w in dict.fromkeys(words) if w not in self]
+        new = [w for w in dict.fromkeys(chain.from_iterable(texts)) if w not in self]
         parts = [UNIT.findall(w) for w in new]
         self._learn([u for u in dict.fromkeys(chain.from_iterable(parts)) if u not in self.units])
         self.update(zip(new, [b"".join(map(self.units.__getitem__, part)) for part in parts]))
-        return b"".join(map(self.__getitem__, words))
+        for words in texts:
+            yield b"".join(map(self.__getitem__, words))
 
 
 def id_width(tokenizer_file: str, end_id: int) -> str:
@@ -125,7 +172,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "d
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         words = WordIds(_tokenizer(file_name), width)
         for batch in texts:
-            yield pd.Series([words.encode(text) + end for text in batch], dtype=object)
+            yield pd.Series([ids + end for ids in words.encode(batch)], dtype=object)
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"),
                        encode(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("ids"))
@@ -227,12 +274,13 @@ class CanonicalCode:
 def write_token_files(encoded: DataFrame, path: str, width: str, longest_code: int = 20) -> None:
     """Writes ``doc_id, ids`` rows in ascending ``doc_id`` order as a coded folder at ``path``.
 
-    ``width`` is the number format of the given ids.
+    ``width`` is the number format of the given ids. Codes have at most ``longest_code``
+    bits, or as many as it takes to tell all ids apart with some to spare.
     """
     spark = encoded.sparkSession
     counts = count_ids(encoded, width).toPandas()  # one row per id of the vocabulary
     ids, n = counts["id"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)
-    lengths = code_lengths(n, longest_code)
+    lengths = code_lengths(n, max(longest_code, len(n).bit_length() + 2))
     spark.createDataFrame(pd.DataFrame({"id": ids, "length": lengths}), "id long, length int").coalesce(
         1).write.parquet(f"{path}/lengths")
     shared = spark.sparkContext.broadcast((ids, lengths))  # bounded by the vocabulary
