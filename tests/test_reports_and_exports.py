@@ -151,9 +151,9 @@ def test_one_hot_marks_exactly_the_items(spark, sf_small):
     df = baskets.basket_one_hot(spark, sf_small)
     raw = {r.basket_id: set(x for x in (r["items"] or []) if x is not None)
            for r in spark.read.parquet(f"{sf_small}/grocery_baskets.parquet").collect()}
-    items = [c for c in df.columns if c != "basket_id"]
+    items = {f.name: f.metadata["item"] for f in df.schema.fields if f.name != "basket_id"}
     for r in df.collect():
-        assert {c for c in items if r[c]} == raw[r.basket_id]
+        assert {item for c, item in items.items() if r[c]} == raw[r.basket_id]
 
 
 def test_table_preview_rows(spark, sf_small):
