@@ -89,12 +89,11 @@ class WordEncoder:
 
 
 class WordIds(dict):
-    """Ids of the words seen so far, as bytes, and of the units they consist of."""
+    """Ids, as bytes, of the words seen so far and of the units that others consist of."""
 
     def __init__(self, tokenizer, width: str):
         super().__init__()
         self.tokenizer, self.width, self.plain = tokenizer, width, WordEncoder(tokenizer)
-        self.units: dict[str, bytes] = {}
 
     def _learn(self, new: list[str]) -> None:
         """Plain words only need the vocabulary's merges; the library prepares all others first."""
@@ -109,7 +108,7 @@ class WordIds(dict):
     def _remember(self, units: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
         joined, size, start = ids.astype(self.width).tobytes(), int(self.width[-1]), 0
         for unit, end in zip(units, (ends * size).tolist()):
-            self.units[unit] = joined[start:end]
+            self[unit] = joined[start:end]
             start = end
 
     @staticmethod
@@ -131,13 +130,15 @@ class WordIds(dict):
         yield from self._encode(held)
 
     def _encode(self, texts: list[list[str]]) -> Iterator[bytes]:
-        for remembered in (self, self.units):
-            if len(remembered) > REMEMBERED_WORDS:
-                remembered.clear()
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
         new = [w for w in dict.fromkeys(chain.from_iterable(texts)) if w not in self]
-        parts = [UNIT.findall(w) for w in new]
-        self._learn([u for u in dict.fromkeys(chain.from_iterable(parts)) if u not in self.units])
-        self.update(zip(new, [b"".join(map(self.units.__getitem__, part)) for part in parts]))
+        # Most words are a single unit, and a unit has the same ids wherever it stands.
+        mixed = {w: UNIT.findall(w) for w in new if not PLAIN.fullmatch(w)}
+        units = chain((w for w in new if w not in mixed), chain.from_iterable(mixed.values()))
+        self._learn([u for u in dict.fromkeys(units) if u not in self])
+        for word, parts in mixed.items():
+            self[word] = b"".join(map(self.__getitem__, parts))
         for words in texts:
             yield b"".join(map(self.__getitem__, words))
 
