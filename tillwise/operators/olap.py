@@ -212,7 +212,7 @@ def sales_cube(star: StarSchema) -> DataFrame:
     Lines are summed per invoice first, so the eightfold expansion works on
     invoices and not on lines.
     """
-    facts = star.facts.groupBy("customer_id", "time_id", "invoice_no").agg(F.sum("total_sales").alias("sales"))
+    facts = star.unnumbered_facts.groupBy("customer_id", "time_id", "invoice_no").agg(F.sum("total_sales").alias("sales"))
     invoices = (facts.join(star.customers.select("customer_id", "country"), "customer_id")
                 .join(star.days.select("time_id", "year", "quarter"), "time_id"))
     return invoices.cube("country", "year", "quarter").agg(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import with_sale_ts
-from tillwise.operators import asof, cleaning, customers, olap, seasonality, star
+from tillwise.operators import asof, cleaning, customers, olap, repurchase, seasonality, sequences, star
 from tillwise.session import checkpointed, fresh_work_dir
 from tillwise.sources.tables import read_invoice_lines
 
@@ -219,3 +219,27 @@ def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months in which a product sold unusually much or little in a country, the common season aside."""
     return seasonality.sales_anomalies(product_sales(spark, data_dir, ["country"]))
+
+
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What at least a fifth of the customers buy after what, as patterns over their purchases."""
+    return sequences.purchase_sequences(product_sales(spark, data_dir), min_support=0.2)
+
+
+def customer_repurchase_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each customer was to buy in the last three complete months, beside whether they did.
+
+    All customers are scored in the same way for the three months after the last
+    complete one; these scores are stored under the checkpoint folder, for whoever
+    approaches the customers that may not return.
+    """
+    sales = cleaning.valid_customer_sales(read_invoice_lines(spark, data_dir), ["invoice_no"])
+    monthly = checkpointed(repurchase.monthly_invoices(sales))
+    running = monthly.agg(F.max("month")).first()[0]
+    if running is None:
+        return monthly.select("customer_id", F.lit(0.0).alias("probability"), F.lit(False).alias("bought_again"))
+    path = f"{fresh_work_dir(spark, 'repurchase-forecast')}/upcoming"
+    upcoming = repurchase.repurchase_forecast(monthly.where(F.col("month") < F.lit(running)), running)
+    upcoming.select("customer_id", "probability").write.parquet(path)
+    log.info("scores for the three months from %s on: %s", running, path)
+    return repurchase.repurchase_forecast(monthly, seasonality.month_after(running, -3))
