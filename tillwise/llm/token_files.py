@@ -42,7 +42,8 @@ LEARN_CHARS = 1 << 20
 #: A lower-case word before an ASCII sign or the end; else whatever stands up to the next space.
 #: The tokeniser never joins characters across these places.
 UNIT = re.compile(r"[a-zß-öø-ÿ]++(?=[\x00-@\[-`{-\x7f]|$)|[^ \n]+")
-PLAIN = re.compile(r"[a-zß-öø-ÿ]+")
+#: The lower-case words in a list parted by spaces.
+PLAIN = re.compile(r"(?<![^ ])[a-zß-öø-ÿ]++(?![^ ])")
 
 BLOCK_SCHEMA = ("part int, block int, n_ids long, doc_ids array<long>, doc_sizes array<long>, "
                 "checkpoints array<long>, payload binary")
@@ -95,12 +96,13 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer, self.width, self.plain = tokenizer, width, WordEncoder(tokenizer)
 
-    def _learn(self, new: list[str]) -> None:
+    def _learn(self, units: Iterable[str]) -> None:
         """Plain words only need the vocabulary's merges; the library prepares all others first."""
-        plain = [u for u in new if PLAIN.fullmatch(u)]
+        new = dict.fromkeys(unit for unit in units if unit not in self)
+        plain = PLAIN.findall(" ".join(new))
         if plain:
             self._remember(plain, *self.plain.encode(plain))
-        others = [u for u in new if not PLAIN.fullmatch(u)]
+        others = [unit for unit in new if unit not in self]
         if others:
             ids = [e.ids for e in self.tokenizer.encode_batch(others, add_special_tokens=False)]
             self._remember(others, np.array([i for one in ids for i in one]), np.cumsum([len(one) for one in ids]))
@@ -132,15 +134,20 @@ class WordIds(dict):
     def _encode(self, texts: list[list[str]]) -> Iterator[bytes]:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        new = [w for w in dict.fromkeys(chain.from_iterable(texts)) if w not in self]
+        # Every word is looked up once, and only those not found are gone through again.
+        found = [list(map(self.get, words)) for words in texts]
+        gaps = [[i for i, ids in enumerate(row) if ids is None] for row in found]
+        new = dict.fromkeys(words[i] for words, at in zip(texts, gaps) for i in at)
         # Most words are a single unit, and a unit has the same ids wherever it stands.
-        mixed = {w: UNIT.findall(w) for w in new if not PLAIN.fullmatch(w)}
-        units = chain((w for w in new if w not in mixed), chain.from_iterable(mixed.values()))
-        self._learn([u for u in dict.fromkeys(units) if u not in self])
+        plain = PLAIN.findall(" ".join(new))
+        mixed = {word: UNIT.findall(word) for word in new.keys() - set(plain)}
+        self._learn(chain(plain, chain.from_iterable(mixed.values())))
         for word, parts in mixed.items():
             self[word] = b"".join(map(self.__getitem__, parts))
-        for words in texts:
-            yield b"".join(map(self.__getitem__, words))
+        for words, row, at in zip(texts, found, gaps):
+            for i in at:
+                row[i] = self[words[i]]
+            yield b"".join(row)
 
 
 def id_width(tokenizer_file: str, end_id: int) -> str:
@@ -185,11 +192,10 @@ def count_ids(encoded: DataFrame, width: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_py(), dtype=width))
-                if len(found) > len(total):
-                    total = np.pad(total, (0, len(found) - len(total)))
-                total[:len(found)] += found
+            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=width))
+            if len(found) > len(total):
+                total = np.pad(total, (0, len(found) - len(total)))
+            total[:len(found)] += found
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
