@@ -147,18 +147,37 @@ def test_passages_inside_lines_go_to_the_word(spark):
     assert got == {0: (texts[0], 0), 1: (f"{prose(76, 30)} then\nand {prose(77, 20)}", 50), 2: (texts[2], 0), 3: ("", 92)}
 
 
-def test_repeated_passages_equal_full_search(spark):
+def repeated_words(texts):
+    """For each text, whether each word lies in a window of 50 words that an earlier text holds."""
+    seen, found = set(), []
+    for words in map(str.split, texts):
+        windows = [tuple(words[k:k + 50]) for k in range(len(words) - 49)]
+        found.append({k + j for k, window in enumerate(windows) if window in seen for j in range(50)})
+        seen.update(windows)
+    return found
+
+
+def test_repeated_passages_against_full_search(spark):
+    """Texts of recurring parts in any order: nothing else is cut, and 99 % of what recurs is."""
     draw = np.random.default_rng(9)
     parts = [prose(200 + i, 12 + 9 * i) for i in range(12)]
     texts = [" ".join(parts[i] for i in draw.integers(0, len(parts), 6)) for _ in range(60)]
-    seen, want = set(), {}
-    for i, words in enumerate(map(str.split, texts)):
-        windows = [tuple(words[k:k + 50]) for k in range(len(words) - 49)]
-        gone = {k + j for k, window in enumerate(windows) if window in seen for j in range(50)}
-        want[i] = [word for k, word in enumerate(words) if k not in gone]
-        seen.update(windows)
-    got = {r.doc_id: r.clean_text.split() for r in line_alignment.cut_repeated_passages(documents(spark, texts)).collect()}
-    assert got == want
+    found = line_alignment.repeated_passages(documents(spark, texts)).collect()
+    cut = {r.doc_id: set(range(len(texts[r.doc_id].split()))) if r.blocks is None else
+           {k for b in r.blocks for k in range(b.start, b.end)} for r in found}
+    want = repeated_words(texts)
+    assert all(cut[i] <= want[i] for i in cut)
+    assert sum(map(len, cut.values())) >= 0.99 * sum(map(len, want))
+
+
+def test_passages_of_long_texts_go_whole_wherever_they_stand(spark):
+    draw = np.random.default_rng(10)
+    passages = [prose(300 + i, int(n)) for i, n in enumerate(draw.integers(50, 3000, 25))]
+    first = " ".join(f"{prose(400 + i, 30)} <{i}> {p} <{i}>" for i, p in enumerate(passages))
+    second = " ".join(f"{prose(500 + i, 30)} [{i}] {passages[i]} [{i}]" for i in draw.permutation(25))
+    texts = [first, second, *(f"{prose(600 + i, 20)} ({i}) {p}" for i, p in enumerate(passages))]
+    got = {r.doc_id: r.removed_words for r in line_alignment.cut_repeated_passages(documents(spark, texts)).collect()}
+    assert got == {i: len(words) for i, words in enumerate(repeated_words(texts))}
 
 
 def test_near_duplicates_equal_all_pairs(spark, odd_documents):

@@ -1,19 +1,27 @@
-"""Removal of passages that a document repeats from earlier documents, wherever in a line they start or end.
-
-A passage is repeated when a run of at least ``least_words`` words stands in an
-earlier document too. Every such run consists of windows of exactly that many
-words, so the windows that an earlier document holds, laid over one another,
-cover the repeated passages to the word.
-
-Few windows need comparing. Each has a mark: the lowest hash among the shorter
-runs of words inside it. Equal windows have equal marks and neighbouring windows
-mostly share theirs, so a text has few marks. Only texts with a mark that another
-text has too are read again, and only their windows with such a mark are compared.
+"""Removal of passages that a document repeats from earlier documents, by pairwise alignment.
+
+Passages move between documents without regard to line breaks, so texts are first
+wrapped anew: a line is a run of words, and the words alone decide where lines
+start. Any passage of ``least_words`` words holds at least one whole line, and the
+same ones wherever it stands.
+
+1. Each line links its later documents to the first document that holds it. So does
+   each line together with the words before it or after it, which is rarer.
+2. Linked documents are aligned by patience diff: lines that are unique on both
+   sides and in the same order anchor the alignment, and each grows word by word at
+   both ends. What stays open is aligned again, so passages in another order count.
+3. Aligned blocks of at least ``least_words`` words are deleted from the later document.
+
+Long documents are aligned in sections, which overlap enough to lose no passage.
+A line that many documents share costs each of them one link, never a link to all
+others. What this can miss are a few words where two passages meet that only a
+later document holds side by side.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,6 +34,10 @@ from tillwise.llm.storage import stored
 WORD = re.compile(r"\S+")
 #: Whether a code point is white space; none is from the last entry on.
 IS_SPACE = np.array([chr(i).isspace() for i in range(0x3002)])
+#: Words by which the sections of a long document advance.
+SECTION_WORDS = 1024
+#: Lines held by more than this share of all are looked up in a broadcast table, which so has 10,000 rows at most.
+COMMON_SHARE = 1e-4
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -66,21 +78,96 @@ def joined_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return out
 
 
-def in_windows(text: str, least_words: int, *joins: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> list[np.ndarray]:
-    """For each of ``joins``: the hashes of shorter runs joined over every window, one value for each first word.
+def line_runs(words: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every run of half ``least_words`` words, and for every window of ``least_words`` its lowest one.
 
-    ``np.minimum`` gives the marks of the windows and :func:`joined_hash` their hashes.
+    The runs with the lowest hash of a window are the lines of a text.
     """
-    hashes = word_hashes(text)
-    if len(hashes) < least_words:
-        return [np.zeros(0, dtype=np.int64) for _ in joins]
     inner = (least_words + 1) // 2
-    runs = over_runs(hashes, inner, joined_hash)
-    return [over_runs(runs, least_words - inner + 1, join).view(np.int64) for join in joins]
+    runs = over_runs(words, inner, joined_hash)
+    return runs, over_runs(runs, least_words - inner + 1, np.minimum)
+
 
+def sections(text: str, least_words: int) -> Iterator[tuple[int, np.ndarray, bytes]]:
+    """The sections of a text: place of the first word, hashes of lines and of their surroundings, hashes of words.
 
-def without_windows(text: str, starts: np.ndarray | None, least_words: int) -> tuple[str, int]:
-    """``text`` without the windows that start at the given words (None: all words), and how many words went.
+    A section also holds the words around it that a window with one of its lines can reach.
+    """
+    words = word_hashes(text)
+    if len(words) < least_words:
+        return
+    runs, lowest = line_runs(words, least_words)
+    reach = len(runs) - len(lowest)
+    windows = joined_hash(runs[:len(lowest)], runs[reach:])
+    short = (words >> np.uint64(32)).astype("<u4")
+    for start in range(0, len(lowest), SECTION_WORDS):
+        own = lowest[start:start + SECTION_WORDS]
+        places = start + np.flatnonzero(np.isin(runs[start:start + len(own) + reach], own))
+        keys = np.unique(np.concatenate([
+            own, windows[places[places < len(windows)]], windows[places[places >= reach] - reach]])).view(np.int64)
+        first = max(0, start - least_words)
+        yield first, keys, short[first:start + SECTION_WORDS + 2 * least_words].tobytes()
+
+
+def rising(values: list[int]) -> list[int]:
+    """Places of a longest strictly rising subsequence, by patience sorting."""
+    tops, places, before = [], [], []
+    for i, value in enumerate(values):
+        pile = bisect_left(tops, value)
+        before.append(places[pile - 1] if pile else -1)
+        tops[pile:pile + 1], places[pile:pile + 1] = [value], [i]
+    found, at = [], places[-1] if places else -1
+    while at >= 0:
+        found.append(at)
+        at = before[at]
+    return found[::-1]
+
+
+def common_blocks(earlier: np.ndarray, later: np.ndarray, least_words: int) -> list[tuple[int, int]]:
+    """Start and end in ``later`` of the blocks of at least ``least_words`` words that ``earlier`` holds too.
+
+    Both are arrays of word hashes. Each turn of the patience diff takes the lines
+    still open that are unique on both sides; once there are none, all open lines,
+    each with its first place in ``earlier``.
+    """
+    sides = []
+    for words in (earlier, later):
+        runs, lowest = line_runs(words.astype(np.uint64), least_words)
+        places = np.flatnonzero(np.isin(runs, lowest))
+        sides.append((runs[places], places))
+    (left, left_at), (right, right_at) = sides
+    lines, first, times = np.unique(left, return_index=True, return_counts=True)
+    found = np.minimum(np.searchsorted(lines, right), len(lines) - 1)
+    shared = lines[found] == right
+    right, right_at, found = right[shared], right_at[shared], found[shared]
+    match_at, is_single = left_at[first[found]], times[found] == 1
+    blocks = []
+    while len(right):
+        _, kind, count = np.unique(right, return_inverse=True, return_counts=True)
+        unique = np.flatnonzero(is_single & (count[kind] == 1))
+        anchors = unique if len(unique) else np.arange(len(right))
+        is_open = np.ones(len(right), dtype=bool)
+        for i in anchors[rising(match_at[anchors].tolist())]:
+            if not is_open[i]:
+                continue
+            a, b = int(match_at[i]), int(right_at[i])
+            back = min(a, b)
+            differs = np.flatnonzero(earlier[a - back:a] != later[b - back:b])
+            start = b - back + int(differs[-1]) + 1 if len(differs) else b - back
+            ahead = min(len(earlier) - a, len(later) - b)
+            differs = np.flatnonzero(earlier[a:a + ahead] != later[b:b + ahead])
+            end = b + (int(differs[0]) if len(differs) else ahead)
+            # Lines that reach over an end of the block stay open.
+            is_open &= (right_at < start) | (right_at + (least_words + 1) // 2 > end)
+            is_open[i] = False
+            if end - start >= least_words:
+                blocks.append((start, end))
+        right, right_at, match_at, is_single = (x[is_open] for x in (right, right_at, match_at, is_single))
+    return blocks
+
+
+def without_blocks(text: str, blocks: list | None, least_words: int) -> tuple[str, int]:
+    """``text`` without the given blocks of words (None: all words), and how many words went.
 
     A single word at an end of a cut that belongs to a line of other text matches
     by chance and stays, if enough words are cut without it. Of the white space on
@@ -88,12 +175,11 @@ def without_windows(text: str, starts: np.ndarray | None, least_words: int) -> t
     """
     places = [m.span() for m in WORD.finditer(text)]
     new_line = lambda i: "\n" in text[places[i - 1][1]:places[i][0]]
-    if starts is None:
+    if blocks is None:
         return "", len(places)
-    change = np.zeros(len(places) + 1, dtype=np.int64)
-    np.add.at(change, starts, 1)
-    np.add.at(change, np.asarray(starts) + least_words, -1)
-    gone = np.concatenate([[False], np.cumsum(change[:-1]) > 0, [False]])
+    gone = np.zeros(len(places) + 2, dtype=bool)
+    for block in blocks:
+        gone[block["start"] + 1:block["end"] + 1] = True
     edges = np.flatnonzero(gone[1:] != gone[:-1]).tolist()
     kept, done, removed = [], 0, 0
     for first, end in zip(edges[::2], edges[1::2]):
@@ -115,46 +201,56 @@ def without_windows(text: str, starts: np.ndarray | None, least_words: int) -> t
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """What to delete: ``doc_id, text_hash, starts`` for every document with repeated passages.
+    """What to delete: ``doc_id, text_hash, blocks`` for every document with repeated passages.
 
-    ``starts`` holds the places (from 0) of the first words of all windows of
-    ``least_words`` words that an earlier document (by id) also holds. It is null
-    when the whole text is a copy of an earlier one.
+    ``blocks`` holds ``start`` and ``end`` (exclusive) of each passage, counted in
+    words from 0; they may overlap. It is null when the whole text is a copy of an
+    earlier one.
     """
-    @F.pandas_udf("array<long>")
-    def marked(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("array<struct<start int, keys array<long>, words binary>>")
+    def sectioned(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield pd.Series([np.unique(in_windows(text, least_words, np.minimum)[0]) for text in batch], dtype=object)
-
-    @F.pandas_udf("starts array<int>, windows array<long>")
-    def compared(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for text, shared in zip(*batch):
-                windows, marks = in_windows(text, least_words, joined_hash, np.minimum)
-                starts = np.flatnonzero(np.isin(marks, shared))
-                rows.append((starts.astype(np.int32), windows[starts]))
-            yield pd.DataFrame(rows, columns=["starts", "windows"])
+            yield pd.Series([[dict(zip(("start", "keys", "words"), s)) for s in sections(text, least_words)]
+                             for text in batch], dtype=object)
+
+    @F.pandas_udf("array<struct<start int, end int>>")
+    def aligned(earlier: pd.Series, later: pd.Series, starts: pd.Series) -> pd.Series:
+        return pd.Series([[{"start": at + a, "end": at + b} for a, b in common_blocks(
+            np.frombuffer(left, "<u4"), np.frombuffer(right, "<u4"), least_words)]
+            for left, right, at in zip(earlier, later, starts)], dtype=object)
 
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     # Documents are told apart by id and text.
     given = docs.select(F.struct(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash")).alias("doc"),
                         text.alias("text"))
-    found = stored(given.select("doc", marked("text").alias("marks")).where(F.size("marks") > 0), "passage-marks")
+    parts = stored(given.select("doc", F.explode(sectioned("text")).alias("s")).select(
+        F.struct("doc", "s.start").alias("part"), "s.keys", "s.words"), "passage-sections")
     # Copies go on as one: the first document with a text stands for all.
+    found = parts.where("part.start = 0").select("part.doc")
     texts = found.groupBy("doc.text_hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    copies = found.select("doc").join(
-        texts.where("first != last"), F.col("doc.text_hash") == F.col("text_hash")).where("doc != first").select("doc").distinct()
-    marks = found.join(copies, "doc", "left_anti").dropDuplicates(["doc"]).select("doc", F.explode("marks").alias("mark"))
-    shared = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("mark")
-    suspects = marks.join(shared, "mark").groupBy("doc").agg(F.collect_list("mark").alias("marks"))
-    windows = stored(given.join(suspects, "doc").select("doc", compared("text", "marks").alias("w")).select(
-        "doc", F.explode(F.arrays_zip("w.starts", "w.windows")).alias("w")).select(
-        "doc", F.col("w.starts").alias("start"), F.col("w.windows").alias("window")), "passage-windows")
-    firsts = windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where(
-        "first != last").select("window", "first")
-    later = windows.join(firsts, "window").where("doc != first").groupBy("doc").agg(F.collect_set("start").alias("starts"))
-    return later.unionByName(copies.withColumn("starts", F.lit(None).cast("array<int>"))).select("doc.*", "starts")
+    copies = found.join(texts.where("first != last"), F.col("doc.text_hash") == F.col("text_hash")).where(
+        "doc != first").select("doc").distinct()
+    keys = parts.select("part", F.explode("keys").alias("key"))
+    holders = stored(keys.groupBy("key").agg(F.min("part").alias("first"), F.max("part.doc").alias("last"),
+                                             F.count(F.lit(1)).alias("n")).where("first.doc != last"), "passage-lines")
+    # Common lines are looked up without a shuffle, so none of them fills a task.
+    common = holders.agg(F.sum("n") * COMMON_SHARE).first()[0] or 0
+    looked_up = keys.join(F.broadcast(holders.where(F.col("n") > common).select("key", "first")), "key", "left")
+    links = looked_up.where("first is not null").select("part", "first").unionByName(
+        looked_up.where("first is null").select("part", "key").join(
+            holders.where(F.col("n") <= common).select("key", "first"), "key").select("part", "first"))
+    links = links.where("first.doc != part.doc").distinct().join(
+        copies.select(F.col("doc").alias("copy")), F.col("part.doc") == F.col("copy"), "left_anti")
+    # A first document with very many links meets them in bundles.
+    bundles = links.groupBy("first", F.pmod(F.xxhash64("part"), F.lit(4096)).alias("bundle")).agg(
+        F.collect_list("part").alias("parts"))
+    words = parts.select("part", "words").dropDuplicates(["part"])
+    pairs = bundles.join(words.select(F.col("part").alias("first"), F.col("words").alias("earlier")), "first").select(
+        F.explode("parts").alias("part"), "earlier").join(words, "part")
+    blocks = pairs.select("part.doc", F.explode(aligned("earlier", "words", "part.start")).alias("block"))
+    later = blocks.groupBy("doc").agg(F.collect_set("block").alias("blocks"))
+    return later.unionByName(copies.withColumn("blocks", F.lit(None).cast(later.schema["blocks"].dataType))).select(
+        "doc.*", "blocks")
 
 
 def cut_repeated_passages(docs: DataFrame, least_words: int = 50, clean_col: str = "clean_text",
@@ -171,18 +267,18 @@ def cut_repeated_passages(docs: DataFrame, least_words: int = 50, clean_col: str
     the document itself repeats. Other columns stay as they are.
     """
     @F.pandas_udf("text string, words long")
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(None, 0) if text is None else without_windows(text, at, least_words)
-                             for text, at in zip(texts, starts)], columns=["text", "words"])
+    def cut(texts: pd.Series, blocks: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(None, 0) if text is None else without_blocks(text, at, least_words)
+                             for text, at in zip(texts, blocks)], columns=["text", "words"])
 
     cuts = repeated_passages(docs, least_words).select(
-        F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash"), "starts")
+        F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash"), "blocks")
     packed = docs.select(F.struct("*").alias("row"))
     joined = packed.join(cuts, F.col("row.doc_id").eqNullSafe(F.col("cut_id"))
                          & (F.xxhash64(F.coalesce("row.text", F.lit(""))) == F.col("cut_hash")), "left")
     # Only texts with something to cut are handed over.
     is_cut = F.col("cut_hash").isNotNull()
-    done = joined.select("row", is_cut.alias("is_cut"), cut(F.when(is_cut, F.col("row.text")), "starts").alias("cut"))
+    done = joined.select("row", is_cut.alias("is_cut"), cut(F.when(is_cut, F.col("row.text")), "blocks").alias("cut"))
     return done.select("row.*", F.when(F.col("is_cut"), F.col("cut.text")).otherwise(F.col("row.text")).alias(clean_col),
                        F.col("cut.words").alias(removed_col))
 
