@@ -19,6 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm.components import connected_components
 from tillwise.llm.storage import stored
 
 #: Common words of English, German, French and Spanish running text.
@@ -29,6 +30,8 @@ ANCHORS = (
     "el", "los", "las", "y", "es", "por", "con", "para", "una", "se", "del", "no",
 )
 CHAIN_WORDS = 3
+#: Parts into which the documents of one spot set are dealt when they look up its class.
+SALTS = 8
 
 
 def spot_set(text: Column, anchors: tuple[str, ...] = ANCHORS, chain_words: int = CHAIN_WORDS) -> Column:
@@ -81,10 +84,51 @@ def near_copies(docs: DataFrame, at_least: float = 0.8, id_col: str = "doc_id",
     stand for the smallest document of each set and the counts for how many
     documents share it, so copies are never expanded into pairs. Documents of
     equal sets are copies of one another and are not listed as pairs.
+
+    Defined cases: null texts are empty ones, and all texts without words are
+    copies of one another. Other columns are ignored. No rows give no pairs.
+    """
+    return _similar_sets(stored(_distinct_sets(_spots_of(docs, id_col, text_col)), "spot-sets"), at_least)
+
+
+def near_copy_classes(docs: DataFrame, at_least: float = 0.8, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """``doc_id, class_id, links`` for every document.
+
+    ``links`` is the number of other documents of at least the given likeness, equal
+    sets included. Documents joined by any chain of links form a class, named after
+    its smallest ``doc_id``. The cases are those of :func:`near_copies`; repeated rows
+    count as copies, and an id with several texts gets a row for each.
     """
-    sets = stored(docs.select(F.col(id_col).cast("long").alias("doc_id"), spot_set(F.col(text_col)).alias("spots"))
-                  .groupBy("spots").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
-                  .withColumn("n", F.size("spots")), "spot-sets")
+    found = stored(_spots_of(docs, id_col, text_col).select("doc_id", "spots", F.struct(
+        F.xxhash64("spots").alias("a"), F.xxhash64(F.lit(1), "spots").alias("b")).alias("set_key")), "spots")
+    sets = stored(_distinct_sets(found, "set_key"), "spot-sets")
+    pairs = stored(_similar_sets(sets, at_least), "spot-pairs")
+    classes = connected_components(pairs.select(F.col("left_id").alias("a"), F.col("right_id").alias("b")))
+    side = lambda one, other: pairs.select(F.col(f"{one}_id").alias("node"), F.col(f"{other}_copies").alias("near"))
+    links = side("left", "right").unionByName(side("right", "left")).groupBy("node").agg(F.sum("near").alias("near"))
+    known = sets.select("set_key", "doc_id", "copies").join(classes, F.col("doc_id") == F.col("node"), "left").drop(
+        "node").join(links, F.col("doc_id") == F.col("node"), "left").select(
+        "set_key", F.coalesce("component", "doc_id").alias("class_id"),
+        (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("links"))
+    # The documents of one set are dealt to several tasks.
+    dealt = known.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    rows = found.select("doc_id", "set_key", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt"))
+    return rows.join(dealt, ["set_key", "salt"]).select("doc_id", "class_id", "links")
+
+
+def _spots_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), spot_set(F.col(text_col)).alias("spots"))
+
+
+def _distinct_sets(found: DataFrame, *more: str) -> DataFrame:
+    """Every distinct spot set with its smallest document, number of documents and size."""
+    return found.groupBy("spots", *more).agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")).withColumn(
+        "n", F.size("spots"))
+
+
+def _similar_sets(sets: DataFrame, at_least: float) -> DataFrame:
+    """The pairs that :func:`near_copies` returns, from stored distinct sets."""
     # Each set offers the rarest of its spots: enough that similar sets must share one of them.
     frequency = sets.select(F.explode("spots").alias("spot")).groupBy("spot").agg(F.count(F.lit(1)).alias("sets"))
     spot = sets.select("doc_id", "n", F.explode("spots").alias("spot")).join(frequency, "spot")
