@@ -88,9 +88,11 @@ def line_runs(words: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarr
     return runs, over_runs(runs, least_words - inner + 1, np.minimum)
 
 
-def sections(text: str, least_words: int) -> Iterator[tuple[int, np.ndarray, bytes]]:
-    """The sections of a text: place of the first word, hashes of lines and of their surroundings, hashes of words.
+def sections(text: str, least_words: int) -> Iterator[tuple]:
+    """The sections of a text: place of the first word, lines, lines with the words before and after, hashes of words.
 
+    The three kinds of lines are arrays of hashes, one entry for each line. Where too few words stand
+    beside a line, its own hash takes their place.
     A section also holds the words around it that a window with one of its lines can reach.
     """
     words = word_hashes(text)
@@ -103,10 +105,12 @@ def sections(text: str, least_words: int) -> Iterator[tuple[int, np.ndarray, byt
     for start in range(0, len(lowest), SECTION_WORDS):
         own = lowest[start:start + SECTION_WORDS]
         places = start + np.flatnonzero(np.isin(runs[start:start + len(own) + reach], own))
-        keys = np.unique(np.concatenate([
-            own, windows[places[places < len(windows)]], windows[places[places >= reach] - reach]])).view(np.int64)
+        line = runs[places]
+        after = np.where(places < len(windows), windows.take(places, mode="clip"), line)
+        before = np.where(places >= reach, windows.take(places - reach, mode="clip"), line)
+        single = np.unique(joined_hash(before, after), return_index=True)[1]
         first = max(0, start - least_words)
-        yield first, keys, short[first:start + SECTION_WORDS + 2 * least_words].tobytes()
+        yield first, *(x[single].view(np.int64) for x in (line, before, after)), short[first:start + SECTION_WORDS + 2 * least_words].tobytes()
 
 
 def rising(values: list[int]) -> list[int]:
@@ -200,6 +204,17 @@ def without_blocks(text: str, blocks: list | None, least_words: int) -> tuple[st
     return "".join([*kept, text[done:]]), removed
 
 
+def look_up(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """``rows`` joined by ``key`` to a stored ``table`` with one row per key and ``n``, how many rows have the key.
+
+    Common keys are looked up without a shuffle, so none of them fills a task.
+    """
+    common = (table.agg(F.sum("n")).first()[0] or 0) * COMMON_SHARE
+    found = rows.join(F.broadcast(table.where(F.col("n") > common)), "key", "left")
+    return found.where("n is not null").unionByName(
+        found.where("n is null").select(*rows.columns).join(table.where(F.col("n") <= common), "key"))
+
+
 def repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """What to delete: ``doc_id, text_hash, blocks`` for every document with repeated passages.
 
@@ -207,10 +222,10 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str = "doc
     words from 0; they may overlap. It is null when the whole text is a copy of an
     earlier one.
     """
-    @F.pandas_udf("array<struct<start int, keys array<long>, words binary>>")
+    @F.pandas_udf("array<struct<start int, line array<long>, before array<long>, after array<long>, words binary>>")
     def sectioned(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield pd.Series([[dict(zip(("start", "keys", "words"), s)) for s in sections(text, least_words)]
+            yield pd.Series([[dict(zip(("start", "line", "before", "after", "words"), s)) for s in sections(text, least_words)]
                              for text in batch], dtype=object)
 
     @F.pandas_udf("array<struct<start int, end int>>")
@@ -224,27 +239,31 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str = "doc
     given = docs.select(F.struct(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash")).alias("doc"),
                         text.alias("text"))
     parts = stored(given.select("doc", F.explode(sectioned("text")).alias("s")).select(
-        F.struct("doc", "s.start").alias("part"), "s.keys", "s.words"), "passage-sections")
+        F.struct("doc", "s.start").alias("part"), F.arrays_zip("s.line", "s.before", "s.after").alias("lines"), "s.words"),
+        "passage-sections", compression="zstd")
     # Copies go on as one: the first document with a text stands for all.
     found = parts.where("part.start = 0").select("part.doc")
     texts = found.groupBy("doc.text_hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
     copies = found.join(texts.where("first != last"), F.col("doc.text_hash") == F.col("text_hash")).where(
         "doc != first").select("doc").distinct()
-    keys = parts.select("part", F.explode("keys").alias("key"))
+    lines = parts.select("part", F.explode("lines").alias("l"))
+    who = F.xxhash64("part.doc")
+    shared = stored(lines.groupBy(F.col("l.line").alias("key")).agg(
+        F.min(who).alias("one"), F.max(who).alias("other"), F.count(F.lit(1)).alias("n")).where("one != other").select(
+        "key", "n"), "passage-lines")
+    keys = stored(look_up(lines.select("part", "l.before", "l.after", F.col("l.line").alias("key")), shared).select(
+        "part", F.explode(F.array_distinct(F.array("key", "before", "after"))).alias("key")), "passage-keys")
     holders = stored(keys.groupBy("key").agg(F.min("part").alias("first"), F.max("part.doc").alias("last"),
-                                             F.count(F.lit(1)).alias("n")).where("first.doc != last"), "passage-lines")
-    # Common lines are looked up without a shuffle, so none of them fills a task.
-    common = holders.agg(F.sum("n") * COMMON_SHARE).first()[0] or 0
-    looked_up = keys.join(F.broadcast(holders.where(F.col("n") > common).select("key", "first")), "key", "left")
-    links = looked_up.where("first is not null").select("part", "first").unionByName(
-        looked_up.where("first is null").select("part", "key").join(
-            holders.where(F.col("n") <= common).select("key", "first"), "key").select("part", "first"))
+                                             F.count(F.lit(1)).alias("n")).where("first.doc != last").select(
+        "key", "first", "n"), "passage-holders")
+    links = look_up(keys, holders).select("part", "first")
     links = links.where("first.doc != part.doc").distinct().join(
         copies.select(F.col("doc").alias("copy")), F.col("part.doc") == F.col("copy"), "left_anti")
     # A first document with very many links meets them in bundles.
-    bundles = links.groupBy("first", F.pmod(F.xxhash64("part"), F.lit(4096)).alias("bundle")).agg(
-        F.collect_list("part").alias("parts"))
-    words = parts.select("part", "words").dropDuplicates(["part"])
+    bundles = stored(links.groupBy("first", F.pmod(F.xxhash64("part"), F.lit(4096)).alias("bundle")).agg(
+        F.collect_list("part").alias("parts")), "passage-links")
+    linked = bundles.select(F.explode(F.array_append("parts", F.col("first"))).alias("part")).distinct()
+    words = stored(parts.select("part", "words").join(linked, "part", "left_semi").dropDuplicates(["part"]), "passage-words")
     pairs = bundles.join(words.select(F.col("part").alias("first"), F.col("words").alias("earlier")), "first").select(
         F.explode("parts").alias("part"), "earlier").join(words, "part")
     blocks = pairs.select("part.doc", F.explode(aligned("earlier", "words", "part.start")).alias("block"))
