@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tillwise.operators import density
 from tillwise.plans import baskets, mining, retail
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -42,3 +43,9 @@ def test_day_dimension_is_broadcast_in_star_join(spark, sf_small, capsys):
 def test_copies_are_removed_by_hashing(spark, sf_small, capsys):
     plan = _plan(retail.valid_sales(spark, sf_small), capsys)
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_density_clusters_send_no_table_to_every_machine(spark, capsys):
+    points = spark.range(50).selectExpr("id AS sample_id", "id / 10D AS x")
+    plan = _plan(density.density_clusters(points, ["x"], 0.04, 20), capsys)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -2,7 +2,9 @@
 
 Rows at the same point are one point with a weight. Points lie in cells as wide as
 the reach, so a point's neighbours are in its own cell or the ones around it, and
-an equi-join on cells finds them. For linking, core points lie in finer cells
+an equi-join on cells finds them. Both sides of that join are shuffled: measurements
+compress so well that a table judged by its file size looks small enough to be sent
+whole to every machine. For linking, core points lie in finer cells
 whose corners are within reach of each other: the points of such a cell belong
 together at once, and only links between cells are left to follow.
 """
@@ -15,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.session import checkpointed
+from tillwise.session import checkpointed, spread
 
 
 def _cells(features: Sequence[str], side: float) -> dict[str, Column]:
@@ -28,14 +30,14 @@ def _within_reach(left: DataFrame, right: DataFrame, features: Sequence[str], re
     cells = _cells(features, math.sqrt(reach2) * (1 + 1e-9))
     theirs = right.select(*[F.col(c).alias(f"other_{c}") for c in right.columns],
                           *[cell.alias(name) for name, cell in cells.items()])
-    around = left
+    around = spread(left, *features)
     for name, cell in cells.items():
         around = around.withColumn(name, F.explode(F.sequence(cell - 1, cell + 1)))
     distance2 = None
     for f in features:
         d = F.col(f) - F.col(f"other_{f}")
         distance2 = d * d if distance2 is None else distance2 + d * d
-    return around.join(theirs, list(cells)).where(distance2 <= reach2).drop(*cells)
+    return around.join(theirs.hint("merge"), list(cells)).where(distance2 <= reach2).drop(*cells)
 
 
 def smallest_linked(links: DataFrame) -> DataFrame:
@@ -70,15 +72,15 @@ def density_clusters(rows: DataFrame, features: Sequence[str], reach2: float, on
     crowd = _within_reach(points, points.select(*features, "weight"), features, reach2).groupBy("point").agg(
         F.sum("other_weight").alias("neighbours"))
     fine = F.concat_ws(",", *[c.cast("string") for c in _cells(features, math.sqrt(reach2 / len(features)) * (1 - 1e-9)).values()])
-    points = points.join(crowd, "point").select("point", *features, (F.col("neighbours") * one_in >= n).alias("is_core"))
+    points = points.join(crowd.hint("merge"), "point").select("point", *features, (F.col("neighbours") * one_in >= n).alias("is_core"))
     points = checkpointed(points.withColumn("fine", fine))
     core = points.where("is_core")
     nodes = core.groupBy("fine").agg(F.min("point").alias("node"))
-    core = checkpointed(core.join(nodes, "fine").select(*features, "node"))
+    core = checkpointed(core.join(nodes.hint("merge"), "fine").select(*features, "node"))
     links = checkpointed(_within_reach(core, core, features, reach2).select(
         "node", F.col("other_node").alias("other")).distinct())
-    clusters = core.join(smallest_linked(links), "node").select(*features, "label")
+    clusters = core.join(smallest_linked(links).hint("merge"), "node").select(*features, "label")
     # A core point has only points of its own cluster within reach, so one rule serves all points.
     placed = _within_reach(points, clusters, features, reach2).groupBy("point").agg(F.min("other_label").alias("cluster"))
-    found = points.join(placed, "point", "left").select(*features, "cluster", "is_core")
-    return rows.join(found, list(features))
+    found = points.join(placed.hint("merge"), "point", "left").select(*features, "cluster", "is_core")
+    return rows.join(found.hint("merge"), list(features))
