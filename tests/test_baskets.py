@@ -98,3 +98,11 @@ def test_golden_rules(spark):
     assert math.isclose(r.jaccard, 0.46666666666666673, rel_tol=1e-12)
     assert math.isclose(r.certainty, 0.278846153846154, rel_tol=1e-12)
     assert math.isclose(r.kulczynski, 0.6581196581196582, rel_tol=1e-12)
+
+
+def test_baskets_are_cut_to_items_with_a_frequent_partner(spark):
+    # Made-up baskets: a and b are often together; c is frequent, but never beside the same item twice.
+    baskets = _frame(spark, [["a", "b", "c"], ["b", "a"], ["c", "d"], ["c", "e"], ["a"], []])
+    single = spark.createDataFrame([("a",), ("b",), ("c",)], "item string")
+    found = sorted(tuple(sorted(r["items"])) for r in ops.linked_items(baskets, single, 2).collect())
+    assert found == [("a", "b"), ("a", "b")]

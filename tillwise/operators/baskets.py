@@ -1,9 +1,10 @@
 """Market-basket mining: frequent itemsets, association rules and their measures.
 
-Frequent itemsets come from MLlib's parallel FP-growth. Two things are added
+Frequent itemsets come from MLlib's parallel FP-growth. Three things are added
 around it: the support threshold is turned into an exact integer basket count
-(so an itemset exactly at the threshold is never lost to rounding), and rules
-are generated from every split of every frequent itemset, multi-item
+(so an itemset exactly at the threshold is never lost to rounding), baskets are
+first cut to the items that can be part of a frequent itemset (FP-growth keeps
+its trees in memory, and large baskets make them grow), and rules are generated from every split of every frequent itemset, multi-item
 consequents included, by joining each side back to the itemset counts.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import safe_ratio
+from tillwise.session import checkpointed, spread
 
 # Items of the synthetic basket generator, in the order they are listed.
 GENERATOR_ITEMS = ["Milk", "Bread", "Butter", "Eggs", "Cheese", "Yogurt", "Apple", "Banana", "Coffee", "Tea"]
@@ -51,6 +53,31 @@ class ItemsetResult:
         self.min_count = min_count
 
 
+def _pairs() -> Column:
+    """Every pair of the sorted ``items``, one row each."""
+    return F.explode(F.expr("""flatten(transform(items, (x, i) ->
+        transform(slice(items, i + 2, size(items)), y -> struct(x AS first, y AS second))))""")).alias("pair")
+
+
+def linked_items(baskets: DataFrame, single: DataFrame, min_count: int) -> DataFrame:
+    """Baskets cut to the items that stand in them beside a partner they are often bought with.
+
+    ``single`` lists the frequent items. All pairs of a frequent itemset are
+    frequent, so a basket that holds the itemset keeps all of it. Baskets
+    without such a pair are left out.
+    """
+    # The number is given before the items become rows, so that a basket's items share it.
+    numbered = spread(baskets).select(F.monotonically_increasing_id().alias("basket"), "items")
+    held = (numbered.select("basket", F.explode("items").alias("item"))
+            .join(single.select("item"), "item")
+            .groupBy("basket").agg(F.array_sort(F.collect_list("item")).alias("items")).where(F.size("items") > 1))
+    held = checkpointed(held)
+    frequent = held.select(_pairs()).groupBy("pair").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)
+    linked = held.select("basket", _pairs()).join(checkpointed(frequent.select("pair")), "pair")
+    return (linked.select("basket", F.explode(F.array("pair.first", "pair.second")).alias("item"))
+            .groupBy("basket").agg(F.collect_set("item").alias("items")).select("items"))
+
+
 def frequent_itemsets(baskets: DataFrame, min_support: float = 0.2, items_col: str = "items",
                       num_partitions: int | None = None) -> ItemsetResult:
     """Every itemset contained in at least ``min_support`` of the baskets.
@@ -63,13 +90,19 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.2, items_col: s
     if n == 0:
         return ItemsetResult(baskets.sparkSession.createDataFrame([], schema), 0, 1)
     min_count = min_count_for(min_support, n)
-    growth = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n, minConfidence=1.0)
-    if num_partitions:
-        growth = growth.setNumPartitions(num_partitions)
-    found = growth.fit(clean).freqItemsets
-    itemsets = (found.where(F.col("freq") >= min_count)
-                .select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"),
-                        (F.col("freq") / F.lit(float(n))).alias("support")))
+    single = checkpointed(clean.select(F.explode("items").alias("item")).groupBy("item").agg(
+        F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count))
+    found = single.select(F.array("item").alias("items"), "freq")
+    linked = checkpointed(linked_items(clean, single, min_count))
+    n_linked = linked.count()
+    if n_linked:
+        growth = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n_linked, minConfidence=1.0)
+        if num_partitions:
+            growth = growth.setNumPartitions(num_partitions)
+        larger = growth.fit(linked).freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= min_count))
+        found = found.unionByName(larger)
+    itemsets = found.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"),
+                            (F.col("freq") / F.lit(float(n))).alias("support"))
     return ItemsetResult(itemsets, n, min_count)
 
 
