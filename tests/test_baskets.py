@@ -106,3 +106,27 @@ def test_baskets_are_cut_to_items_with_a_frequent_partner(spark):
     single = spark.createDataFrame([("a",), ("b",), ("c",)], "item string")
     found = sorted(tuple(sorted(r["items"])) for r in ops.linked_items(baskets, single, 2).collect())
     assert found == [("a", "b"), ("a", "b")]
+
+
+def test_larger_itemsets_come_from_items_with_two_partners(spark):
+    # Made-up baskets: a delivery charge is bought with everything, and a, b and c are often together.
+    together = [["a", "b", "c", "delivery"]] * 3
+    alone = [["delivery", x] for x in "abcde"] * 2 + [["delivery", "d", "e"]] + [["delivery", "a", "d", "e"]]
+    baskets = _frame(spark, together + alone)
+    sorted_baskets = baskets.selectExpr("array_sort(items) as items")
+    pairs = ops.frequent_pairs(sorted_baskets, 3)
+    assert {(r.pair.first, r.pair.second): r.freq for r in pairs.collect()} == {
+        ("a", "b"): 3, ("a", "c"): 3, ("b", "c"): 3, ("a", "delivery"): 6, ("b", "delivery"): 5, ("c", "delivery"): 5,
+        ("d", "delivery"): 4, ("delivery", "e"): 4}
+    cut = [tuple(sorted(r["items"])) for r in ops.clustered_items(sorted_baskets, pairs).collect()]
+    assert cut == [("a", "b", "c", "delivery")] * 3
+    found = {tuple(r["items"]): r.freq for r in ops.frequent_itemsets(baskets, 0.2).itemsets.collect()}
+    assert found["a", "b", "c", "delivery"] == 3 and found["a", "b", "c"] == 3 and found["a", "delivery"] == 6
+    assert not any("d" in items and len(items) > 2 for items in found)
+
+
+def test_pairs_of_baskets_are_not_shuffled(spark):
+    baskets = _frame(spark, [["a", "b", "c"]] * 4)
+    single = baskets.selectExpr("explode(items) as item").distinct()
+    plan = ops.linked_items(baskets, single, 2)._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan

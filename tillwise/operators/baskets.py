@@ -2,10 +2,11 @@
 
 Frequent itemsets come from MLlib's parallel FP-growth. Three things are added
 around it: the support threshold is turned into an exact integer basket count
-(so an itemset exactly at the threshold is never lost to rounding), baskets are
-first cut to the items that can be part of a frequent itemset (FP-growth keeps
-its trees in memory, and large baskets make them grow), and rules are generated from every split of every frequent itemset, multi-item
-consequents included, by joining each side back to the itemset counts.
+(so an itemset exactly at the threshold is never lost to rounding), pairs are
+counted by an aggregation, so that FP-growth, which keeps its trees in memory,
+gets only the items that can be part of a larger itemset, and rules are generated
+from every split of every frequent itemset, multi-item consequents included, by
+joining each side back to the itemset counts.
 """
 
 from __future__ import annotations
@@ -59,6 +60,11 @@ def _pairs() -> Column:
         transform(slice(items, i + 2, size(items)), y -> struct(x AS first, y AS second))))""")).alias("pair")
 
 
+def frequent_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
+    """Pairs of items that stand together in at least ``min_count`` of the baskets, whose ``items`` are sorted."""
+    return baskets.select(_pairs()).groupBy("pair").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)
+
+
 def linked_items(baskets: DataFrame, single: DataFrame, min_count: int) -> DataFrame:
     """Baskets cut to the items that stand in them beside a partner they are often bought with.
 
@@ -72,12 +78,31 @@ def linked_items(baskets: DataFrame, single: DataFrame, min_count: int) -> DataF
             .join(single.select("item"), "item")
             .groupBy("basket").agg(F.array_sort(F.collect_list("item")).alias("items")).where(F.size("items") > 1))
     held = checkpointed(held)
-    frequent = held.select(_pairs()).groupBy("pair").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)
-    linked = held.select("basket", _pairs()).join(checkpointed(frequent.select("pair")), "pair")
+    # The support threshold bounds the number of frequent pairs, so every task can hold them; otherwise all
+    # pairs of all baskets would be shuffled, the most common pair to one task.
+    frequent = F.broadcast(checkpointed(frequent_pairs(held, min_count).select("pair")))
+    linked = held.select("basket", _pairs()).join(frequent, "pair")
     return (linked.select("basket", F.explode(F.array("pair.first", "pair.second")).alias("item"))
             .groupBy("basket").agg(F.collect_set("item").alias("items")).select("items"))
 
 
+def clustered_items(linked: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Baskets cut to the items that can be part of a frequent itemset of three or more.
+
+    In a basket that holds such an itemset, each of its items stands beside two
+    or more partners from ``pairs``, the frequent ones. An item bought with
+    everything, such as a delivery charge, has many partners in a basket, but
+    they have only that one; such baskets are left out.
+    """
+    numbered = linked.select(F.monotonically_increasing_id().alias("basket"), "items")
+    held = (numbered.select("basket", _pairs()).join(F.broadcast(pairs.select("pair")), "pair")
+            .select("basket", F.explode(F.array(F.struct(F.col("pair.first").alias("item"), F.col("pair.second").alias("partner")),
+                                                F.struct(F.col("pair.second").alias("item"), F.col("pair.first").alias("partner"))))
+                    .alias("link")).select("basket", "link.*"))
+    return (held.groupBy("basket", "item").agg(F.count(F.lit(1)).alias("partners")).where("partners > 1")
+            .groupBy("basket").agg(F.collect_list("item").alias("items")).where(F.size("items") > 2).select("items"))
+
+
 def frequent_itemsets(baskets: DataFrame, min_support: float = 0.2, items_col: str = "items",
                       num_partitions: int | None = None) -> ItemsetResult:
     """Every itemset contained in at least ``min_support`` of the baskets.
@@ -93,13 +118,16 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.2, items_col: s
     single = checkpointed(clean.select(F.explode("items").alias("item")).groupBy("item").agg(
         F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count))
     found = single.select(F.array("item").alias("items"), "freq")
-    linked = checkpointed(linked_items(clean, single, min_count))
-    n_linked = linked.count()
-    if n_linked:
-        growth = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n_linked, minConfidence=1.0)
+    linked = checkpointed(linked_items(clean, single, min_count).select(F.array_sort("items").alias("items")))
+    pairs = checkpointed(frequent_pairs(linked, min_count))
+    found = found.unionByName(pairs.select(F.array("pair.first", "pair.second").alias("items"), "freq"))
+    clustered = checkpointed(spread(clustered_items(linked, pairs)))
+    n_clustered = clustered.count()
+    if n_clustered >= min_count:
+        growth = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n_clustered, minConfidence=1.0)
         if num_partitions:
             growth = growth.setNumPartitions(num_partitions)
-        larger = growth.fit(linked).freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= min_count))
+        larger = growth.fit(clustered).freqItemsets.where((F.size("items") > 2) & (F.col("freq") >= min_count))
         found = found.unionByName(larger)
     itemsets = found.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"),
                             (F.col("freq") / F.lit(float(n))).alias("support"))
