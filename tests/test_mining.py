@@ -92,6 +92,20 @@ def test_neighbours_with_outliers_and_a_dense_cluster(spark):
     assert pairs < 0.1 * len(asked) * len(train)
 
 
+def test_known_distance_keeps_a_query_to_the_cells_around_it(spark):
+    # Made-up readings on a grid: each point repeats often enough to answer its own query.
+    grid = [(6 * (20 * x + y) + i, float(x), float(y), x % 3) for x in range(20) for y in range(20) for i in range(6)]
+    rows = spark.createDataFrame(grid, "sample_id long, x double, y double, target int")
+    _, levels = neighbors.split_into_cells(rows, ["x", "y"])
+    points = rows.selectExpr("x as q_x", "y as q_y").distinct()
+    known = neighbors.cells_in_reach(points.selectExpr("*", "0D as _within"), levels, ["x", "y"], k=5)
+    assert known.count() == len(grid) / 6
+    start = neighbors.nearest_cells(points, levels, ["x", "y"], k=5)
+    assert start.join(levels[-1], "_cell").where("q_x between lo_x and hi_x and q_y between lo_y and hi_y").count() == len(grid) / 6
+    found = neighbors.knn_neighbours(rows, rows, ["x", "y"]).collect()
+    assert len(found) == 5 * len(grid) / 6 and all(r.distance2 == 0 for r in found)
+
+
 def test_neighbours_when_fewer_than_k_rows_are_eligible(spark):
     rows = spark.createDataFrame([(1, 0.0, 0, 1), (2, 1.0, 0, 2), (3, 2.0, 1, 2)],
                                  "sample_id long, x double, target int, fold int")

@@ -13,20 +13,23 @@ Training rows are then cut into cells, level by level: a cell with more than
 regions get small cells and outliers share large ones. Every level keeps one
 row per cell: its tight bounding box and its number of rows.
 
-A query walks down these levels by equi-joins on the parent cell. The farthest
-corners of the boxes it has reached bound the distance of its k-th neighbour,
-and cells whose box starts beyond that bound are left out. Only the rows of the
-last cells that remain are compared with the query.
+A query first walks down to the nearest small cell that holds k rows. The k-th
+nearest of these bounds the distance of its k-th neighbour; the bound is 0 where
+the query's own point repeats often enough. Then it walks down again, by
+equi-joins on the parent cell, into the cells whose box starts within that bound.
+The farthest corners of the boxes it has reached tighten the bound further, which
+matters to outliers. Only the rows of the last cells that remain are compared
+with the query.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.session import checkpointed
+from tillwise.session import checkpointed, spread
 
 # Cells with more training rows than this are split further.
 CELL_ROWS = 32
@@ -34,6 +37,8 @@ CELL_ROWS = 32
 CUT_SHARES = [i / 8 for i in range(1, 8)]
 # Nearest cells that an approximate search follows at each level.
 BEAM_CELLS = 8
+# Levels of cells that are small enough for every task to hold: a cell has at most 15 parts.
+SMALL_LEVELS = 4
 
 
 def _dist2(features: Sequence[str], left: str, right: str) -> Column:
@@ -109,7 +114,7 @@ def split_into_cells(train: DataFrame, features: Sequence[str],
             F.when(F.col("_axis").isNull(), F.col("_cell")).otherwise(child).alias("_cell"))
 
 
-def _box_distances(features: Sequence[str]) -> tuple[Column, Column]:
+def _box_distances(features: Sequence[str], box: Callable[[str], Column] = F.col) -> tuple[Column, Column]:
     """Squared distances from a query to the nearest and the farthest place of a cell's box.
 
     Terms are summed in the order of :func:`_dist2`, so rounding can't put a
@@ -117,20 +122,53 @@ def _box_distances(features: Sequence[str]) -> tuple[Column, Column]:
     """
     near = far = None
     for f in features:
-        q, lo, hi = F.col(f"q_{f}"), F.col(f"lo_{f}"), F.col(f"hi_{f}")
+        q, lo, hi = F.col(f"q_{f}"), box(f"lo_{f}"), box(f"hi_{f}")
         gap, reach = F.greatest(lo - q, q - hi, F.lit(0.0)), F.greatest(F.abs(q - lo), F.abs(q - hi))
         near = gap * gap if near is None else near + gap * gap
         far = reach * reach if far is None else far + reach * reach
     return near, far
 
 
+def _small(levels: Sequence[DataFrame]) -> list[DataFrame]:
+    """The levels, the upper ones marked for a join that leaves the queries where they are."""
+    return [F.broadcast(level) if depth < SMALL_LEVELS else level for depth, level in enumerate(levels)]
+
+
+def nearest_cells(queries: DataFrame, levels: Sequence[DataFrame], features: Sequence[str], k: int,
+                  group_col: str | None = None) -> DataFrame:
+    """Queries with ``_cell``, a cell near them that holds k rows of groups other than theirs.
+
+    Every level leads to the nearest such part; where no part has k rows, the larger cell stays.
+    """
+    def rows(part: Column) -> Column:
+        if not group_col:
+            return part["_rows"]
+        return part["_rows"] - F.coalesce(F.try_element_at(part["_group_rows"], F.col("q_group")), F.lit(0))
+
+    def measured(part: Column) -> Column:
+        near, far = _box_distances(features, part.getItem)
+        return F.struct(near.alias("near"), far.alias("far"), part["_cell"].alias("cell"))
+
+    parts = [level.groupBy(F.col("_parent").alias("_cell")).agg(
+        F.collect_list(F.struct(*[c for c in level.columns if c != "_parent"])).alias("_parts")) for level in levels]
+    at = queries.withColumn("_cell", F.lit(""))
+    for level in _small(parts):
+        best = F.array_min(F.transform(F.filter("_parts", lambda part: rows(part) >= k), measured))
+        at = at.join(level, "_cell", "left").select(*queries.columns, F.coalesce(best["cell"], "_cell").alias("_cell"))
+    return at
+
+
 def cells_in_reach(queries: DataFrame, levels: Sequence[DataFrame], features: Sequence[str], k: int,
                    group_col: str | None = None, exact: bool = True) -> DataFrame:
     """The last cells that can hold one of the k nearest rows of each query point.
 
-    ``queries`` has columns ``q_<feature>`` (and ``q_group``). ``exact=False``
-    follows only the nearest few cells of each level that hold k rows together.
+    ``queries`` has columns ``q_<feature>`` (and ``q_group``), and may have
+    ``_within``, a squared distance within which k rows are known to lie.
+    ``exact=False`` follows only the nearest few cells of each level that hold k
+    rows together.
     """
+    if "_within" not in queries.columns:
+        queries = queries.withColumn("_within", F.lit(float("inf")))
     keys = [f"q_{f}" for f in features] + (["q_group"] if group_col else [])
     near, far = _box_distances(features)
     by_query = Window.partitionBy(*keys)
@@ -140,9 +178,10 @@ def cells_in_reach(queries: DataFrame, levels: Sequence[DataFrame], features: Se
     rows = F.col("_rows")
     if group_col:
         rows = rows - F.coalesce(F.try_element_at("_group_rows", F.col("q_group")), F.lit(0))
-    for level in levels:
+    for level in _small(levels):
         found = reached.join(level, "_parent").select(
-            *keys, "_cell", rows.alias("_rows"), near.alias("_near"), far.alias("_far")).where("_rows > 0")
+            *keys, "_within", "_cell", rows.alias("_rows"), near.alias("_near"), far.alias("_far")).where(
+            "_rows > 0 and _near <= _within")
         enough = F.when(F.sum("_rows").over(so_far) >= k, F.col("_far"))
         found = (found.withColumn("_enough", enough).withColumn("_bound", F.min("_enough").over(by_query))
                  .where(F.col("_bound").isNull() | (F.col("_near") <= F.col("_bound"))))
@@ -151,7 +190,7 @@ def cells_in_reach(queries: DataFrame, levels: Sequence[DataFrame], features: Se
             found = (found.withColumn("_place", F.row_number().over(nearest_first))
                      .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
                      .where((F.col("_place") <= BEAM_CELLS) | (F.col("_before") < k)))
-        reached = found.select(*keys, F.col("_cell").alias("_parent"))
+        reached = found.select(*keys, F.least("_within", "_bound").alias("_within"), F.col("_cell").alias("_parent"))
     return reached.withColumnRenamed("_parent", "_cell")
 
 
@@ -174,11 +213,21 @@ def knn_neighbours(train: DataFrame, queries: DataFrame, features: Sequence[str]
     keys = points.columns
     members = rows.select("_cell", "_tid", "_tlabel", *[F.col(f).alias(f"t_{f}") for f in features],
                           *([F.col(group_col).alias("t_group")] if group_col else []))
-    pairs = (cells_in_reach(checkpointed(points), levels, features, k, group_col, exact)
-             .join(members, "_cell").where(F.col("q_group") != F.col("t_group") if group_col else F.lit(True))
-             .select(*keys, "_tid", "_tlabel", _dist2(features, "q_", "t_").alias("_d2")))
+    other_group = F.col("q_group") != F.col("t_group") if group_col else F.lit(True)
     rank = Window.partitionBy(*keys).orderBy("_d2", "_tid")
-    nearest = pairs.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= k)
+
+    def nearest_in(cells: DataFrame) -> DataFrame:
+        """The k nearest rows in each query's cells."""
+        pairs = (cells.join(members, "_cell").where(other_group)
+                 .select(*keys, "_tid", "_tlabel", _dist2(features, "q_", "t_").alias("_d2")))
+        return pairs.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= k)
+
+    points = checkpointed(spread(points))
+    if exact:
+        closest = nearest_in(nearest_cells(points, levels, features, k, group_col)).where(F.col("_rank") == k)
+        points = checkpointed(spread(points.join(closest.select(*keys, F.col("_d2").alias("_within")), keys, "left")
+                                     .fillna(float("inf"), "_within")))
+    nearest = nearest_in(cells_in_reach(points, levels, features, k, group_col, exact))
     return nearest.select(*[F.col(f"q_{f}").alias(f) for f in features],
                           *([F.col("q_group").alias(group_col)] if group_col else []),
                           F.col("_tid").alias("neighbour_id"), F.col("_tlabel").alias("neighbour_label"),
