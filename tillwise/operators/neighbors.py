@@ -218,7 +218,8 @@ def knn_neighbours(train: DataFrame, queries: DataFrame, features: Sequence[str]
 
     def nearest_in(cells: DataFrame) -> DataFrame:
         """The k nearest rows in each query's cells."""
-        pairs = (cells.join(members, "_cell").where(other_group)
+        # Few cells make many pairs, so they are dealt over all tasks.
+        pairs = (spread(cells, "_cell").join(members, "_cell").where(other_group)
                  .select(*keys, "_tid", "_tlabel", _dist2(features, "q_", "t_").alias("_d2")))
         return pairs.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= k)
 
