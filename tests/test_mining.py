@@ -106,6 +106,29 @@ def test_known_distance_keeps_a_query_to_the_cells_around_it(spark):
     assert len(found) == 5 * len(grid) / 6 and all(r.distance2 == 0 for r in found)
 
 
+def test_search_within_known_distances_gathers_no_rows_per_query(spark):
+    rows = spark.createDataFrame([(i, float(i), i % 3) for i in range(2000)], "sample_id long, x double, target int")
+    _, levels = neighbors.split_into_cells(rows, ["x"])
+    points = rows.selectExpr("x as q_x", "4D as _within")
+    reached = neighbors.cells_in_reach(points, levels, ["x"], k=5)
+    assert "Window" not in reached._jdf.queryExecution().toString()
+    near = reached.join(levels[-1], "_cell").where("greatest(lo_x - q_x, q_x - hi_x, 0) <= 2").count()
+    assert near == reached.count() >= 2000
+
+
+def test_crowded_cell_is_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "QUERIES_AT_ONCE", 10)
+    train = spark.createDataFrame([(1, 0.0, 0), (2, 5.0, 1), (3, 5.0, 1), (4, float("inf"), 2)],
+                                  "sample_id long, x double, target int")
+    asked = spark.createDataFrame([(i / 10,) for i in range(50)], "x double")
+    found = {}
+    for r in neighbors.knn_neighbours(train, asked, ["x"], k=2).collect():
+        found.setdefault(r.x, []).append((r.distance2, r.neighbour_id))
+    points = {1: 0.0, 2: 5.0, 3: 5.0, 4: float("inf")}
+    assert {x: sorted(near) for x, near in found.items()} == {
+        i / 10: sorted(((i / 10 - at) * (i / 10 - at), n) for n, at in points.items())[:2] for i in range(50)}
+
+
 def test_neighbours_when_fewer_than_k_rows_are_eligible(spark):
     rows = spark.createDataFrame([(1, 0.0, 0, 1), (2, 1.0, 0, 2), (3, 2.0, 1, 2)],
                                  "sample_id long, x double, target int, fold int")

@@ -8,8 +8,8 @@ Work is cut down before any pairing:
   map-side before shuffling, so a point repeated a million times costs k rows).
 * Queries are answered once per distinct test point and joined back.
 
-Training rows are then cut into cells, level by level: a cell with more than
-``CELL_ROWS`` rows is split at the quantiles of its widest feature, so dense
+Training rows are then cut into cells, level by level: a cell with too many
+rows is split at the quantiles of its widest feature, so dense
 regions get small cells and outliers share large ones. Every level keeps one
 row per cell: its tight bounding box and its number of rows.
 
@@ -17,22 +17,29 @@ A query first walks down to the nearest small cell that holds k rows. The k-th
 nearest of these bounds the distance of its k-th neighbour; the bound is 0 where
 the query's own point repeats often enough. Then it walks down again, by
 equi-joins on the parent cell, into the cells whose box starts within that bound.
-The farthest corners of the boxes it has reached tighten the bound further, which
-matters to outliers. Only the rows of the last cells that remain are compared
-with the query.
+Only the rows of the last cells that remain are compared with the query. The
+queries of a cell meet its rows together, as arrays, so that neither the pairs
+nor the rows of a cell are ever shuffled once per query.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.session import checkpointed, spread
 
 # Cells with more training rows than this are split further.
 CELL_ROWS = 32
+# The same where bounds are known: a query then reaches few cells, and larger ones cost less to compare.
+BOUNDED_CELL_ROWS = 256
+# Queries that meet a cell's rows at once; a cell with more is dealt over several tasks.
+QUERIES_AT_ONCE = 4096
 # Shares of a cell's rows at which it is cut.
 CUT_SHARES = [i / 8 for i in range(1, 8)]
 # Nearest cells that an approximate search follows at each level.
@@ -41,14 +48,6 @@ BEAM_CELLS = 8
 SMALL_LEVELS = 4
 
 
-def _dist2(features: Sequence[str], left: str, right: str) -> Column:
-    total = None
-    for f in features:
-        d = F.col(f"{left}{f}") - F.col(f"{right}{f}")
-        total = d * d if total is None else total + d * d
-    return total
-
-
 def reduce_training(train: DataFrame, features: Sequence[str], k: int, id_col: str, label_col: str,
                     group_col: str | None = None) -> DataFrame:
     """Keep the k smallest ids per distinct point (and group, when given)."""
@@ -89,10 +88,10 @@ def _cells(rows: DataFrame, features: Sequence[str], group_col: str | None) -> D
 
 
 def split_into_cells(train: DataFrame, features: Sequence[str],
-                     group_col: str | None = None) -> tuple[DataFrame, list[DataFrame]]:
+                     group_col: str | None = None, cell_rows: int = CELL_ROWS) -> tuple[DataFrame, list[DataFrame]]:
     """Training rows with their last cell, and the cells of every level from the top.
 
-    A cell splits while it holds more than ``CELL_ROWS`` rows and two different
+    A cell splits while it holds more than ``cell_rows`` rows and two different
     points; the loop ends when no such cell is left.
     """
     rows = train.select("*", F.lit("").alias("_parent"), F.lit("all").alias("_cell"))
@@ -104,7 +103,7 @@ def split_into_cells(train: DataFrame, features: Sequence[str],
         level = checkpointed(_cells(rows, features, group_col))
         levels.append(level.drop("_axis", "_cuts"))
         several_points = F.greatest(*[F.col(f"hi_{f}") > F.col(f"lo_{f}") for f in features], F.lit(False))
-        crowded = level.where((F.col("_rows") > CELL_ROWS) & several_points).select("_cell", "_axis", "_cuts")
+        crowded = level.where((F.col("_rows") > cell_rows) & several_points).select("_cell", "_axis", "_cuts")
         if crowded.isEmpty():
             return rows.drop("_parent"), levels
         value = F.coalesce(*[F.when(F.col("_axis") == i, F.col(f)) for i, f in enumerate(features)])
@@ -117,8 +116,8 @@ def split_into_cells(train: DataFrame, features: Sequence[str],
 def _box_distances(features: Sequence[str], box: Callable[[str], Column] = F.col) -> tuple[Column, Column]:
     """Squared distances from a query to the nearest and the farthest place of a cell's box.
 
-    Terms are summed in the order of :func:`_dist2`, so rounding can't put a
-    row nearer than its box.
+    Terms are summed in the order of :func:`nearest_rows`, so rounding can't put
+    a row nearer than its box.
     """
     near = far = None
     for f in features:
@@ -139,6 +138,7 @@ def nearest_cells(queries: DataFrame, levels: Sequence[DataFrame], features: Seq
     """Queries with ``_cell``, a cell near them that holds k rows of groups other than theirs.
 
     Every level leads to the nearest such part; where no part has k rows, the larger cell stays.
+    ``_within`` is the squared distance to the farthest place of these cells, within which k rows lie.
     """
     def rows(part: Column) -> Column:
         if not group_col:
@@ -151,10 +151,12 @@ def nearest_cells(queries: DataFrame, levels: Sequence[DataFrame], features: Seq
 
     parts = [level.groupBy(F.col("_parent").alias("_cell")).agg(
         F.collect_list(F.struct(*[c for c in level.columns if c != "_parent"])).alias("_parts")) for level in levels]
-    at = queries.withColumn("_cell", F.lit(""))
+    at = queries.withColumns({"_cell": F.lit(""), "_within": F.lit(float("inf"))})
     for level in _small(parts):
         best = F.array_min(F.transform(F.filter("_parts", lambda part: rows(part) >= k), measured))
-        at = at.join(level, "_cell", "left").select(*queries.columns, F.coalesce(best["cell"], "_cell").alias("_cell"))
+        at = at.join(level, "_cell", "left").withColumn("_best", best).select(
+            *queries.columns, F.coalesce("_best.cell", "_cell").alias("_cell"),
+            F.least("_within", "_best.far").alias("_within"))
     return at
 
 
@@ -163,10 +165,12 @@ def cells_in_reach(queries: DataFrame, levels: Sequence[DataFrame], features: Se
     """The last cells that can hold one of the k nearest rows of each query point.
 
     ``queries`` has columns ``q_<feature>`` (and ``q_group``), and may have
-    ``_within``, a squared distance within which k rows are known to lie.
-    ``exact=False`` follows only the nearest few cells of each level that hold k
-    rows together.
+    ``_within``, a squared distance within which k rows are known to lie. Without
+    it, the farthest corners of the boxes that a query has reached bound the
+    distance. ``exact=False`` follows only the nearest few cells of each level that
+    hold k rows together.
     """
+    bounded = exact and "_within" in queries.columns
     if "_within" not in queries.columns:
         queries = queries.withColumn("_within", F.lit(float("inf")))
     keys = [f"q_{f}" for f in features] + (["q_group"] if group_col else [])
@@ -182,6 +186,9 @@ def cells_in_reach(queries: DataFrame, levels: Sequence[DataFrame], features: Se
         found = reached.join(level, "_parent").select(
             *keys, "_within", "_cell", rows.alias("_rows"), near.alias("_near"), far.alias("_far")).where(
             "_rows > 0 and _near <= _within")
+        if bounded:
+            reached = found.select(*keys, "_within", F.col("_cell").alias("_parent"))
+            continue
         enough = F.when(F.sum("_rows").over(so_far) >= k, F.col("_far"))
         found = (found.withColumn("_enough", enough).withColumn("_bound", F.min("_enough").over(by_query))
                  .where(F.col("_bound").isNull() | (F.col("_near") <= F.col("_bound"))))
@@ -194,6 +201,52 @@ def cells_in_reach(queries: DataFrame, levels: Sequence[DataFrame], features: Se
     return reached.withColumnRenamed("_parent", "_cell")
 
 
+def nearest_rows(queries: pa.Table, members: pa.Table, features: Sequence[str],
+                 k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k nearest members of every query: places of query and member, and squared distance.
+
+    Members come in id order, so that ties go to the smaller id. A query with
+    ``q_group`` sees only members of other groups.
+    """
+    shape = queries.num_rows, members.num_rows
+    squares = np.zeros(shape)
+    for f in features:
+        gap = np.subtract.outer(queries[f"q_{f}"].to_numpy(), members[f"t_{f}"].to_numpy())
+        squares += gap * gap
+    # Infinite distances stay behind all others, but before members that don't count.
+    np.fmin(squares, np.finfo("float64").max, out=squares)
+    if "q_group" in queries.column_names:
+        squares[np.equal.outer(queries["q_group"].to_numpy(), members["t_group"].to_numpy())] = np.inf
+    asked, places, distances = np.arange(shape[0]), [], []
+    for _ in range(min(k, shape[1])):
+        places.append(squares.argmin(axis=1))
+        distances.append(squares[asked, places[-1]])
+        squares[asked, places[-1]] = np.inf
+    if not places:
+        return asked[:0], asked[:0], squares[:0, :0].ravel()
+    found = np.concatenate(distances)
+    real = np.isfinite(found)
+    return np.tile(asked, len(places))[real], np.concatenate(places)[real], found[real]
+
+
+def _meet(cells: DataFrame, members: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table],
+          schema: StructType) -> DataFrame:
+    """``compare`` applied to the queries of each cell and the cell's members.
+
+    Queries of a crowded cell are dealt over several tasks, each with all its members.
+    """
+    cells = checkpointed(cells)
+    parts = cells.groupBy("_cell").agg(F.ceil(F.count(F.lit(1)) / QUERIES_AT_ONCE).alias("_parts"))
+    keys = [c for c in cells.columns if c != "_cell"]
+    asked = cells.join(parts, "_cell").select(*cells.columns, F.pmod(F.xxhash64(*keys), "_parts").alias("_part"))
+    held = members.join(parts, "_cell").select(
+        *members.columns, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1)).alias("_part"))
+    # Few rows make many comparisons, so they are dealt over all tasks.
+    place = ["_cell", "_part"]
+    return (spread(asked, *place).groupBy(*place).cogroup(spread(held, *place).groupBy(*place))
+            .applyInArrow(compare, schema))
+
+
 def knn_neighbours(train: DataFrame, queries: DataFrame, features: Sequence[str], k: int = 5,
                    id_col: str = "sample_id", label_col: str = "target", group_col: str | None = None,
                    exact: bool = True) -> DataFrame:
@@ -207,28 +260,41 @@ def knn_neighbours(train: DataFrame, queries: DataFrame, features: Sequence[str]
     """
     reduced = (reduce_training(train, features, k, id_col, label_col, group_col)
                .withColumnsRenamed({id_col: "_tid", label_col: "_tlabel"}))
-    rows, levels = split_into_cells(reduced, features, group_col)
+    rows, levels = split_into_cells(reduced, features, group_col, BOUNDED_CELL_ROWS if exact else CELL_ROWS)
     points = queries.select(*[F.col(f).alias(f"q_{f}") for f in features],
                             *([F.col(group_col).alias("q_group")] if group_col else [])).distinct()
     keys = points.columns
     members = rows.select("_cell", "_tid", "_tlabel", *[F.col(f).alias(f"t_{f}") for f in features],
                           *([F.col(group_col).alias("t_group")] if group_col else []))
-    other_group = F.col("q_group") != F.col("t_group") if group_col else F.lit(True)
-    rank = Window.partitionBy(*keys).orderBy("_d2", "_tid")
-
-    def nearest_in(cells: DataFrame) -> DataFrame:
-        """The k nearest rows in each query's cells."""
-        # Few cells make many pairs, so they are dealt over all tasks.
-        pairs = (spread(cells, "_cell").join(members, "_cell").where(other_group)
-                 .select(*keys, "_tid", "_tlabel", _dist2(features, "q_", "t_").alias("_d2")))
-        return pairs.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= k)
+    known = points.schema.add("_within", "double")
+
+    def bounded(asked: pa.Table, held: pa.Table) -> pa.Table:
+        """Queries with the distance of their k-th nearest row in the cell, if that is less than was known."""
+        within = asked["_within"].to_numpy().copy()
+        query, _, distance = nearest_rows(asked, held.sort_by("_tid"), features, k)
+        full = np.bincount(query, minlength=len(within)) >= k
+        last = np.zeros(len(within))
+        np.maximum.at(last, query, distance)
+        within[full] = np.minimum(within, last)[full]
+        return asked.select(keys).append_column("_within", pa.array(within))
+
+    def compared(asked: pa.Table, held: pa.Table) -> pa.Table:
+        """The k nearest rows in the cell that lie within each query's bound."""
+        held = held.sort_by("_tid")
+        query, member, distance = nearest_rows(asked, held, features, k)
+        near = distance <= asked["_within"].to_numpy()[query]
+        found = asked.select(keys).take(pa.array(query[near]))
+        for name in ("_tid", "_tlabel"):
+            found = found.append_column(name, held[name].take(pa.array(member[near])))
+        return found.append_column("_d2", pa.array(distance[near]))
 
     points = checkpointed(spread(points))
     if exact:
-        closest = nearest_in(nearest_cells(points, levels, features, k, group_col)).where(F.col("_rank") == k)
-        points = checkpointed(spread(points.join(closest.select(*keys, F.col("_d2").alias("_within")), keys, "left")
-                                     .fillna(float("inf"), "_within")))
-    nearest = nearest_in(cells_in_reach(points, levels, features, k, group_col, exact))
+        points = _meet(nearest_cells(points, levels, features, k, group_col), members, bounded, known)
+    pairs = _meet(cells_in_reach(points, levels, features, k, group_col, exact), members, compared,
+                  StructType([*points.select(*keys).schema, *members.select("_tid", "_tlabel").schema]).add("_d2", "double"))
+    rank = Window.partitionBy(*keys).orderBy("_d2", "_tid")
+    nearest = pairs.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= k)
     return nearest.select(*[F.col(f"q_{f}").alias(f) for f in features],
                           *([F.col("q_group").alias(group_col)] if group_col else []),
                           F.col("_tid").alias("neighbour_id"), F.col("_tlabel").alias("neighbour_label"),
