@@ -71,3 +71,14 @@ def test_a_table_without_rows(spark, sf_small, tmp_path, job):
     read_invoice_lines(spark, sf_small).where("false").write.parquet(str(tmp_path / "invoice_lines.parquet"))
     found = job(spark, str(tmp_path)).collect()
     assert all(not value for row in found for value in row if isinstance(value, (int, float)))
+
+
+def test_each_sale_time_text_is_read_once(spark):
+    # Made-up lines: many share a minute, one text is no time, and the latest time is of no known customer.
+    raw = spark.range(1000).selectExpr("IF(id = 7, NULL, id) AS customer_id", """CASE WHEN id = 7 THEN '6/3/2011 9:00'
+        WHEN id = 8 THEN 'soon' ELSE concat('6/', id % 2 + 1, '/2011 10:00') END AS invoice_date""")
+    times = {r.invoice_date: r.sale_ts for r in cleaning.sale_times(raw).collect()}
+    assert cleaning.sale_times(raw).count() == 3
+    assert times == {"6/1/2011 10:00": dt.datetime(2011, 6, 1, 10), "6/2/2011 10:00": dt.datetime(2011, 6, 2, 10), "soon": None}
+    shifted = cleaning.shifted_customer_lines(raw, "2025-08-12 00:00:00")
+    assert shifted.agg({"shifted_ts": "max"}).first()[0] == dt.datetime(2025, 8, 12)

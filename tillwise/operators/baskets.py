@@ -54,15 +54,16 @@ class ItemsetResult:
         self.min_count = min_count
 
 
-def _pairs() -> Column:
-    """Every pair of the sorted ``items``, one row each."""
-    return F.explode(F.expr("""flatten(transform(items, (x, i) ->
-        transform(slice(items, i + 2, size(items)), y -> struct(x AS first, y AS second))))""")).alias("pair")
+def _pairs(baskets: DataFrame, *keys: str) -> DataFrame:
+    """Every pair of the sorted ``items``, one row each: ``keys``, ``first``, ``second``."""
+    firsts = baskets.select(*keys, "items", F.posexplode("items").alias("_place", "first"))
+    return firsts.select(*keys, "first", F.explode(F.expr("slice(items, _place + 2, size(items))")).alias("second"))
 
 
 def frequent_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
     """Pairs of items that stand together in at least ``min_count`` of the baskets, whose ``items`` are sorted."""
-    return baskets.select(_pairs()).groupBy("pair").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)
+    counts = _pairs(baskets).groupBy("first", "second").agg(F.count(F.lit(1)).alias("freq"))
+    return counts.where(F.col("freq") >= min_count).select(F.struct("first", "second").alias("pair"), "freq")
 
 
 def linked_items(baskets: DataFrame, single: DataFrame, min_count: int) -> DataFrame:
@@ -70,19 +71,21 @@ def linked_items(baskets: DataFrame, single: DataFrame, min_count: int) -> DataF
 
     ``single`` lists the frequent items. All pairs of a frequent itemset are
     frequent, so a basket that holds the itemset keeps all of it. Baskets
-    without such a pair are left out.
+    without such a pair are left out. Pairs are made of numbers that stand for
+    the items, which are cheaper to count than text.
     """
+    numbers = F.broadcast(checkpointed(single.select("item", F.monotonically_increasing_id().alias("number"))))
     # The number is given before the items become rows, so that a basket's items share it.
     numbered = spread(baskets).select(F.monotonically_increasing_id().alias("basket"), "items")
     held = (numbered.select("basket", F.explode("items").alias("item"))
-            .join(single.select("item"), "item")
-            .groupBy("basket").agg(F.array_sort(F.collect_list("item")).alias("items")).where(F.size("items") > 1))
+            .join(numbers, "item")
+            .groupBy("basket").agg(F.array_sort(F.collect_list("number")).alias("items")).where(F.size("items") > 1))
     held = checkpointed(held)
     # The support threshold bounds the number of frequent pairs, so every task can hold them; otherwise all
     # pairs of all baskets would be shuffled, the most common pair to one task.
-    frequent = F.broadcast(checkpointed(frequent_pairs(held, min_count).select("pair")))
-    linked = held.select("basket", _pairs()).join(frequent, "pair")
-    return (linked.select("basket", F.explode(F.array("pair.first", "pair.second")).alias("item"))
+    frequent = F.broadcast(checkpointed(frequent_pairs(held, min_count).select("pair.*")))
+    linked = _pairs(held, "basket").join(frequent, ["first", "second"])
+    return (linked.select("basket", F.explode(F.array("first", "second")).alias("number")).join(numbers, "number")
             .groupBy("basket").agg(F.collect_set("item").alias("items")).select("items"))
 
 
@@ -95,10 +98,8 @@ def clustered_items(linked: DataFrame, pairs: DataFrame) -> DataFrame:
     they have only that one; such baskets are left out.
     """
     numbered = linked.select(F.monotonically_increasing_id().alias("basket"), "items")
-    held = (numbered.select("basket", _pairs()).join(F.broadcast(pairs.select("pair")), "pair")
-            .select("basket", F.explode(F.array(F.struct(F.col("pair.first").alias("item"), F.col("pair.second").alias("partner")),
-                                                F.struct(F.col("pair.second").alias("item"), F.col("pair.first").alias("partner"))))
-                    .alias("link")).select("basket", "link.*"))
+    held = (_pairs(numbered, "basket").join(F.broadcast(pairs.select("pair.*")), ["first", "second"])
+            .select("basket", F.explode(F.array("first", "second")).alias("item")))
     return (held.groupBy("basket", "item").agg(F.count(F.lit(1)).alias("partners")).where("partners > 1")
             .groupBy("basket").agg(F.collect_list("item").alias("items")).where(F.size("items") > 2).select("items"))
 

@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import columns as cols
-from tillwise.functions.columns import parse_sale_ts
 
 # The reporting window ends at this time; all customer lines are shifted onto it.
 DEFAULT_TARGET = "2025-08-12 00:00:00"
@@ -85,13 +84,23 @@ def shift_offset(lines: DataFrame, target: str = DEFAULT_TARGET, ts_col: str = "
     return F.lit(target_ts - latest)
 
 
+def sale_times(raw: DataFrame) -> DataFrame:
+    """The different sale times of customer lines, as text and parsed.
+
+    Many lines share the minute of their sale, and reading the time from its text
+    costs far more than comparing texts, so each different text is read once.
+    """
+    return with_sale_ts(drop_null_keys(raw).select("invoice_date").distinct())
+
+
 def rebase_dates(lines: DataFrame, target: str = DEFAULT_TARGET, ts_col: str = "sale_ts",
-                 out_col: str = "shifted_ts") -> DataFrame:
+                 out_col: str = "shifted_ts", times: DataFrame | None = None) -> DataFrame:
     """Shift ``ts_col`` by one exact duration so its maximum becomes ``target``.
 
     The duration keeps the time of day, so one source day can span two dates.
+    ``times`` may name a shorter table with the same values of ``ts_col``.
     """
-    return lines.withColumn(out_col, F.col(ts_col) + shift_offset(lines, target, ts_col))
+    return lines.withColumn(out_col, F.col(ts_col) + shift_offset(lines if times is None else times, target, ts_col))
 
 
 def year_before(target: str) -> str:
@@ -134,7 +143,7 @@ VALID_SALES_COLUMNS = [
 
 def shifted_customer_lines(raw: DataFrame, target: str = DEFAULT_TARGET) -> DataFrame:
     """Customer lines (copies not yet collapsed) with ``sale_ts`` and ``shifted_ts``."""
-    return rebase_dates(with_sale_ts(drop_null_keys(raw)), target)
+    return rebase_dates(with_sale_ts(drop_null_keys(raw)), target, times=sale_times(raw))
 
 
 def valid_sales(raw: DataFrame, target: str = DEFAULT_TARGET,
@@ -161,7 +170,7 @@ def etl_audit(raw: DataFrame, target: str = DEFAULT_TARGET) -> DataFrame:
         F.first("invoice_date").alias("invoice_date"),
         F.first("quantity").alias("quantity"),
         F.first("unit_price").alias("unit_price")))
-    offset = shift_offset(with_sale_ts(drop_null_keys(raw.select("customer_id", "invoice_date"))), target)
+    offset = shift_offset(sale_times(raw), target)
     shifted = F.col("sale_ts") + offset
     has_customer = F.col("customer_id").isNotNull()
     windowed = has_customer & in_window(shifted, year_before(target), target)
@@ -177,8 +186,7 @@ def etl_audit(raw: DataFrame, target: str = DEFAULT_TARGET) -> DataFrame:
 
 def date_range(raw: DataFrame, target: str = DEFAULT_TARGET) -> DataFrame:
     """Latest original customer sale time, and first and last shifted dates of clean lines."""
-    latest = raw.where(F.col("customer_id").isNotNull()).agg(
-        F.max(parse_sale_ts("invoice_date")).alias("source_max"))
+    latest = sale_times(raw).agg(F.max("sale_ts").alias("source_max"))
     dates = valid_sales(raw, target, columns=["shifted_ts"]).agg(
         F.min(F.to_date("shifted_ts")).alias("first_date"),
         F.max(F.to_date("shifted_ts")).alias("last_date"))
