@@ -167,3 +167,16 @@ def test_codes_with_a_long_common_prefix_spread_over_buckets(spark):
     assert len(sizes) == 10 and max(sizes) < 600
     numbered = numbering.gapless_number(codes, ["stock_code"], "n", n_buckets=10).orderBy("stock_code").collect()
     assert [r.n for r in numbered] == list(range(1, 2001))
+
+
+def test_only_repeated_lines_are_shuffled_whole(spark, capsys, monkeypatch):
+    # Made-up lines: 5 comes three times, and two lines have no number.
+    raw = spark.createDataFrame([(i, f"text {i}") for i in (1, 2, 3, 4, 5, 5, 5, None, None)], "line_no bigint, description string")
+    expected = [(None, "text None"), *((i, f"text {i}") for i in range(1, 6))]
+    found = staging.one_per_line(raw)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+    monkeypatch.setattr(staging, "MOST_REPEATED", 0)
+    assert sorted(map(tuple, staging.one_per_line(raw).collect()), key=str) == sorted(expected, key=str)
