@@ -180,3 +180,16 @@ def test_only_repeated_lines_are_shuffled_whole(spark, capsys, monkeypatch):
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
     monkeypatch.setattr(staging, "MOST_REPEATED", 0)
     assert sorted(map(tuple, staging.one_per_line(raw).collect()), key=str) == sorted(expected, key=str)
+
+
+def test_lines_stored_before_are_found_by_number_alone(spark, capsys, monkeypatch):
+    # Made-up lines: 3 to 5 are stored already, one line has no number.
+    arrived = spark.createDataFrame([(i, f"text {i}") for i in (1, 2, 3, 4, 5, None)], "line_no bigint, description string")
+    stored = spark.range(3, 9).withColumnRenamed("id", "line_no")
+    found = staging.not_stored(arrived, arrived, stored)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert {r.line_no for r in found.collect()} == {1, 2, None} and found.count() == 3
+    monkeypatch.setattr(staging, "MOST_REPEATED", 0)
+    assert {r.line_no for r in staging.not_stored(arrived, arrived, stored).collect()} == {1, 2, None}
